@@ -9,6 +9,9 @@ workspace (see :mod:`panelcast.workspace`).
 
 from __future__ import annotations
 
+import logging
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,14 +23,23 @@ from panelcast.operators.opponent import (opponent_strength, opponent_strength_p
 from panelcast.operators.schedule import (schedule_conflicts as conflicts,
                                           team_week_first_game as first_game,
                                           with_game_context)
+from panelcast.plans import app
+from panelcast.plans import attribution as attr
+from panelcast.plans import evaluation as ev
 from panelcast.plans import features as feat
-from panelcast.schema import (DEFAULT_SEASONS, MATRIX_COLUMNS, SCHEDULE_COLUMNS,
+from panelcast.plans import profile as prof
+from panelcast.plans import scoring as sc
+from panelcast.schema import (DEFAULT_SEASONS, DEFAULT_TEST_SEASON, MATRIX_COLUMNS, SCHEDULE_COLUMNS,
                               STATS_COLUMNS, STATS_ROW_KEYS, STATS_SCHEMA, cast_to)
+from panelcast.sources.models import load_tree_nodes
+from panelcast.sources.requests import load_card_requests
 from panelcast.sources.schedules import clean_schedules, ingest_schedules
 from panelcast.sources.stats import clean_stats, ingest_stats
 from panelcast.sources.tables import table_path
 from panelcast.workspace import Workspace
 
+log = logging.getLogger(__name__)
+
 
 # ---------------------------------------------------------------- inputs
 
@@ -47,6 +59,30 @@ def feature_matrix(spark: SparkSession, data_dir: str, keep_source_order: bool =
                                leak_free=leak_free, keep_source_order=keep_source_order)
 
 
+_STORED: set[tuple[str, str]] = set()
+_STORE_LOCK = threading.Lock()
+
+
+def stored_matrix(spark: SparkSession, data_dir: str, leak_free: bool = False,
+                  rebuild: bool = False) -> DataFrame:
+    """The feature matrix as stored in the workspace, built once per application.
+
+    Downstream jobs (training, scoring, attribution, the app lookups) read the
+    stored matrix as the feature job leaves it, rather than re-planning the
+    whole feature lineage inside every query. The first use in an application,
+    or ``rebuild``, (re)writes it from the raw tables.
+    """
+    ws = Workspace.for_dataset(spark, data_dir)
+    path = ws.matrix_table("feature_matrix_leak_free" if leak_free else "feature_matrix")
+    key = (spark.sparkContext.applicationId, path)
+    with _STORE_LOCK:
+        if rebuild or key not in _STORED:
+            feat.write_matrix(feature_matrix(spark, data_dir, keep_source_order=True,
+                                             leak_free=leak_free), path)
+            _STORED.add(key)
+    return feat.read_matrix(spark, path, keep_source_order=True)
+
+
 def cohort_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.receiver_rows(stats_table(spark, data_dir))
 
@@ -139,21 +175,14 @@ def schedule_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the matrix, replace the stored copy, report shape and preview."""
-    ws = Workspace.for_dataset(spark, data_dir)
-    path = ws.matrix_table()
-    feat.write_matrix(feature_matrix(spark, data_dir, keep_source_order=True), path)
-    stored = feat.read_matrix(spark, path, keep_source_order=True)
+    stored = stored_matrix(spark, data_dir, rebuild=True)
     feat.report_matrix(stored)
     return stored.select(*MATRIX_COLUMNS)
 
 
 def feature_build_leak_free(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matrix with opponent strength from earlier weeks only, stored separately."""
-    ws = Workspace.for_dataset(spark, data_dir)
-    path = ws.matrix_table("feature_matrix_leak_free")
-    feat.write_matrix(feature_matrix(spark, data_dir, keep_source_order=True, leak_free=True),
-                      path)
-    return feat.read_matrix(spark, path)
+    return stored_matrix(spark, data_dir, leak_free=True, rebuild=True).select(*MATRIX_COLUMNS)
 
 
 def feature_preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,4 +194,140 @@ def matrix_drop_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feat.design_matrix(feature_matrix(spark, data_dir))
+    return feat.design_matrix(stored_matrix(spark, data_dir))
+
+
+# ---------------------------------------------------------------- holdout evaluation
+
+def split_summary(spark: SparkSession, data_dir: str,
+                  test_season: int = DEFAULT_TEST_SEASON) -> DataFrame:
+    return ev.split_summary(stored_matrix(spark, data_dir), test_season)
+
+
+def baseline_holdout_error(spark: SparkSession, data_dir: str,
+                           test_season: int = DEFAULT_TEST_SEASON) -> DataFrame:
+    return ev.baseline_holdout_error(stored_matrix(spark, data_dir), test_season)
+
+
+def holdout_error_by_week(spark: SparkSession, data_dir: str,
+                          test_season: int = DEFAULT_TEST_SEASON) -> DataFrame:
+    return ev.holdout_error_by_week(stored_matrix(spark, data_dir), test_season)
+
+
+def holdout_report_text(spark: SparkSession, data_dir: str,
+                        test_season: int = DEFAULT_TEST_SEASON) -> DataFrame:
+    return ev.holdout_report_text(stored_matrix(spark, data_dir), test_season)
+
+
+def table_row_counts(spark: SparkSession, data_dir: str,
+                     test_season: int = DEFAULT_TEST_SEASON) -> DataFrame:
+    return prof.table_row_counts(stats_table(spark, data_dir), schedules_table(spark, data_dir),
+                                 stored_matrix(spark, data_dir), test_season)
+
+
+def stats_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = cast_to(spark.read.parquet(table_path(data_dir, "weekly_stats")), STATS_SCHEMA)
+    return prof.stats_quality_profile(raw)
+
+
+# ---------------------------------------------------------------- tree ensembles
+
+def tree_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load_tree_nodes(spark, table_path(data_dir, "tree_nodes"))
+
+
+def tree_ensemble_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sc.score_models(stored_matrix(spark, data_dir), tree_nodes(spark, data_dir))
+
+
+def given_model_holdout_error(spark: SparkSession, data_dir: str,
+                              test_season: int = DEFAULT_TEST_SEASON) -> DataFrame:
+    return sc.given_model_holdout_error(stored_matrix(spark, data_dir),
+                                        tree_nodes(spark, data_dir), test_season)
+
+
+def tree_holdout_error_curve(spark: SparkSession, data_dir: str,
+                             test_season: int = DEFAULT_TEST_SEASON) -> DataFrame:
+    return sc.holdout_error_curve(stored_matrix(spark, data_dir), tree_nodes(spark, data_dir),
+                                  test_season)
+
+
+# ---------------------------------------------------------------- attribution
+
+def tree_shapley_contributions(spark: SparkSession, data_dir: str,
+                               season: int = attr.DEFAULT_SEASON,
+                               model_name: str = attr.SERVED_MODEL) -> DataFrame:
+    return attr.season_contributions(stored_matrix(spark, data_dir),
+                                     tree_nodes(spark, data_dir), season, model_name)
+
+
+def attribution_importance(spark: SparkSession, data_dir: str,
+                           season: int = attr.DEFAULT_SEASON,
+                           model_name: str = attr.SERVED_MODEL) -> DataFrame:
+    return attr.importance(tree_shapley_contributions(spark, data_dir, season, model_name))
+
+
+def attribution_value_pairs(spark: SparkSession, data_dir: str,
+                            season: int = attr.DEFAULT_SEASON,
+                            model_name: str = attr.SERVED_MODEL) -> DataFrame:
+    long = attr.checkpointed_contributions(stored_matrix(spark, data_dir),
+                                           tree_nodes(spark, data_dir), season, model_name)
+    return attr.value_pairs(long, attr.importance(long))
+
+
+def attribution_dependence_summary(spark: SparkSession, data_dir: str,
+                                   season: int = attr.DEFAULT_SEASON,
+                                   model_name: str = attr.SERVED_MODEL) -> DataFrame:
+    long = tree_shapley_contributions(spark, data_dir, season, model_name)
+    return attr.dependence_summary(long)
+
+
+def attribution_waterfall_steps(spark: SparkSession, data_dir: str,
+                                model_name: str = attr.SERVED_MODEL) -> DataFrame:
+    long = app.card_contributions(card_requests(spark, data_dir),
+                                  stored_matrix(spark, data_dir),
+                                  tree_nodes(spark, data_dir), model_name)
+    return attr.waterfall_steps(long)
+
+
+# ---------------------------------------------------------------- app lookups
+
+def card_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load_card_requests(spark, table_path(data_dir, "card_requests"))
+
+
+def player_name_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    return app.player_names(stored_matrix(spark, data_dir))
+
+
+def player_seasons_desc(spark: SparkSession, data_dir: str) -> DataFrame:
+    return app.seasons_desc(stored_matrix(spark, data_dir))
+
+
+def player_season_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return app.season_weeks(stored_matrix(spark, data_dir))
+
+
+def matchup_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    return app.matchup_labels(stored_matrix(spark, data_dir))
+
+
+def player_game_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
+    requests = card_requests(spark, data_dir)
+    matrix = stored_matrix(spark, data_dir)
+    missing = app.unmatched_requests(requests, matrix).count()
+    if missing:
+        log.warning("%d drill-down requests matched no game", missing)
+    return app.drilldown(requests, matrix)
+
+
+def player_season_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return app.season_history(card_requests(spark, data_dir),
+                              stored_matrix(spark, data_dir))
+
+
+def game_card_batch(spark: SparkSession, data_dir: str,
+                    model_name: str = app.SERVED_MODEL) -> DataFrame:
+    return app.game_cards(card_requests(spark, data_dir),
+                          stored_matrix(spark, data_dir),
+                          tree_nodes(spark, data_dir), model_name)

@@ -73,10 +73,14 @@ def build_features(stats: DataFrame, schedules: DataFrame, seasons=DEFAULT_SEASO
     return matrix if keep_source_order else matrix.select(*MATRIX_COLUMNS)
 
 
-def write_matrix(matrix: DataFrame, path: str) -> None:
-    """Replace the stored matrix, partitioned by season."""
-    (matrix.repartition("season")
-     .write.mode("overwrite").partitionBy("season").parquet(path))
+def write_matrix(matrix: DataFrame, path: str, max_records_per_file: int = 2_000_000) -> None:
+    """Replace the stored matrix, partitioned by season.
+
+    Each task writes its own rows' seasons from the existing partitioning, so a
+    season is spread over many files instead of being funnelled into one task.
+    """
+    (matrix.write.mode("overwrite").option("maxRecordsPerFile", max_records_per_file)
+     .partitionBy("season").parquet(path))
 
 
 def read_matrix(spark: SparkSession, path: str, keep_source_order: bool = False) -> DataFrame:

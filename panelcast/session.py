@@ -35,3 +35,34 @@ def build_session(master: str | None = None, app_name: str = "panelcast",
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("WARN")
     return spark
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``panelcast`` importable in executor Python workers (once per application).
+
+    The Arrow-batched model stages run library code on executors; the package
+    is zipped on the driver and distributed with ``SparkContext.addPyFile``.
+    Executors that already have the package installed are unaffected.
+    """
+    import os
+    import tempfile
+    import zipfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="panelcast-pyfiles-")
+    archive = os.path.join(folder, "panelcast.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for base, _, files in os.walk(root):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(base, name)
+                    zf.write(full, os.path.join("panelcast", os.path.relpath(full, root)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)

@@ -25,12 +25,14 @@ def land_seasons(raw: DataFrame, schema: list[tuple[str, T.DataType]], required:
     Values are carried unchanged (NaN stays NaN, repeats stay repeated); listed
     columns are cast to their table types and extra columns ride along. The
     check runs before anything is written, so a bad input leaves the old table.
+    Rows are written from the scan's own partitioning (no shuffle), each task
+    writing files for the seasons it holds.
     """
     check_columns(raw, schema, required)
     landed = (cast_to(raw, schema, nan_to_null=False, keep_extra=True)
               .where(F.col("season").isin(list(seasons))))
-    (landed.repartition("season")
-     .write.mode("overwrite").partitionBy("season").parquet(path))
+    (landed.write.mode("overwrite").option("maxRecordsPerFile", 2_000_000)
+     .partitionBy("season").parquet(path))
     count = read_landed(raw.sparkSession, path, schema).count()
     log.info("landed %s: %d rows at %s", name, count, path)
     return count

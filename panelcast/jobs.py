@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelcast.operators import history as hist
+from panelcast.operators import models as mdl
 from panelcast.operators.cohort import receiver_cohort
 from panelcast.operators.opponent import (opponent_strength, opponent_strength_prior_weeks,
                                           with_opponent_strength)
@@ -29,6 +30,7 @@ from panelcast.plans import evaluation as ev
 from panelcast.plans import features as feat
 from panelcast.plans import profile as prof
 from panelcast.plans import scoring as sc
+from panelcast.plans import training as tr
 from panelcast.schema import (DEFAULT_SEASONS, DEFAULT_TEST_SEASON, MATRIX_COLUMNS, SCHEDULE_COLUMNS,
                               STATS_COLUMNS, STATS_ROW_KEYS, STATS_SCHEMA, cast_to)
 from panelcast.sources.models import load_tree_nodes
@@ -331,3 +333,133 @@ def game_card_batch(spark: SparkSession, data_dir: str,
     return app.game_cards(card_requests(spark, data_dir),
                           stored_matrix(spark, data_dir),
                           tree_nodes(spark, data_dir), model_name)
+
+
+# ---------------------------------------------------------------- training
+
+def _training_inputs(spark: SparkSession, data_dir: str, test_season: int):
+    ws = Workspace.for_dataset(spark, data_dir)
+    return ws, tr.prepare_split(stored_matrix(spark, data_dir), test_season)
+
+
+def ridge_fit(spark: SparkSession, data_dir: str,
+              test_season: int = DEFAULT_TEST_SEASON, alpha: float = 1.0) -> DataFrame:
+    """Fit ridge on the training seasons, save it, and list its 17 coefficients."""
+    ws, split = _training_inputs(spark, data_dir, test_season)
+    try:
+        model = tr.fit_ridge(split, ws, alpha)
+    finally:
+        split.release()
+    return mdl.ridge_terms(model, spark)
+
+
+def ridge_holdout_eval(spark: SparkSession, data_dir: str,
+                       test_season: int = DEFAULT_TEST_SEASON) -> DataFrame:
+    ws, split = _training_inputs(spark, data_dir, test_season)
+    try:
+        row = tr.ridge_error(tr.fit_ridge(split, ws), split)
+    finally:
+        split.release()
+    return spark.createDataFrame([(row["model"], row["n_test"], row["mae"], row["rmse"])],
+                                 "model string, n_test bigint, mae double, rmse double")
+
+
+def boosted_trees_fit(spark: SparkSession, data_dir: str,
+                      test_season: int = DEFAULT_TEST_SEASON) -> DataFrame:
+    """Fit the default boosted trees, record the per-tree holdout curve, export the nodes."""
+    ws, split = _training_inputs(spark, data_dir, test_season)
+    try:
+        nodes = tr.boosted_fit_outputs(split, ws)
+        path = ws.path("tables", "boosted_default_nodes")
+        nodes.write.mode("overwrite").parquet(path)
+    finally:
+        split.release()
+    return spark.read.parquet(path)
+
+
+def boosted_param_search(spark: SparkSession, data_dir: str,
+                         test_season: int = DEFAULT_TEST_SEASON, n_trials: int = 50,
+                         parallel_trials: int | None = None) -> DataFrame:
+    """Seeded 50-trial search scored on the holdout MAE; resumes finished trials."""
+    ws, split = _training_inputs(spark, data_dir, test_season)
+    try:
+        trials = tr.param_search(split, ws, n_trials, parallel_trials=parallel_trials)
+        rows = trials.collect()
+    finally:
+        split.release()
+    return spark.createDataFrame(rows, trials.schema)
+
+
+def tuned_model_refit(spark: SparkSession, data_dir: str,
+                      test_season: int = DEFAULT_TEST_SEASON, n_trials: int = 50) -> DataFrame:
+    ws, split = _training_inputs(spark, data_dir, test_season)
+    try:
+        trials = tr.param_search(split, ws, n_trials)
+        settings, err = tr.tuned_refit(split, ws, trials)
+    finally:
+        split.release()
+    row = (err["model"], settings["n_estimators"], settings["max_depth"],
+           settings["learning_rate"], settings["subsample"], settings["colsample_bytree"],
+           settings["min_child_weight"], err["n_test"], err["mae"], err["rmse"])
+    return spark.createDataFrame([row], (
+        "model string, n_estimators int, max_depth int, learning_rate double, subsample double, "
+        "colsample_bytree double, min_child_weight int, n_test bigint, mae double, rmse double"))
+
+
+def model_training_run(spark: SparkSession, data_dir: str,
+                       test_season: int = DEFAULT_TEST_SEASON,
+                       experiment: str = tr.EXPERIMENT) -> DataFrame:
+    """The training script end to end over the stored matrix; returns the four models' errors."""
+    ws = Workspace.for_dataset(spark, data_dir)
+    out, _ = tr.training_run(stored_matrix(spark, data_dir), ws, test_season, experiment)
+    return out
+
+
+def training_run_log(spark: SparkSession, data_dir: str,
+                     test_season: int = DEFAULT_TEST_SEASON,
+                     experiment: str = tr.EXPERIMENT) -> DataFrame:
+    """Run the training script and return the rows it appended to the run table."""
+    ws = Workspace.for_dataset(spark, data_dir)
+    _, run_id = tr.training_run(stored_matrix(spark, data_dir), ws, test_season, experiment)
+    return tr.read_runs(spark, ws, run_id)
+
+
+def _holdout_predictions(spark: SparkSession, data_dir: str, test_season: int) -> DataFrame:
+    ws, split = _training_inputs(spark, data_dir, test_season)
+    try:
+        ridge = tr.fit_ridge(split, ws)
+    finally:
+        split.release()
+    return sc.holdout_predictions(stored_matrix(spark, data_dir), tree_nodes(spark, data_dir),
+                                  ridge, test_season)
+
+
+def holdout_prediction_table(spark: SparkSession, data_dir: str,
+                             test_season: int = DEFAULT_TEST_SEASON) -> DataFrame:
+    return _holdout_predictions(spark, data_dir, test_season)
+
+
+def model_comparison(spark: SparkSession, data_dir: str,
+                     test_season: int = DEFAULT_TEST_SEASON) -> DataFrame:
+    return sc.model_comparison(_holdout_predictions(spark, data_dir, test_season))
+
+
+def season_attribution_report(spark: SparkSession, data_dir: str,
+                              season: int = attr.DEFAULT_SEASON,
+                              model_name: str = attr.SERVED_MODEL) -> DataFrame:
+    """Explain a season with the served model; store the long contributions and dot-plot pairs.
+
+    Contributions are computed once (checkpointed), written in long form, and
+    both summaries read that one result.
+    """
+    ws = Workspace.for_dataset(spark, data_dir)
+    long = attr.checkpointed_contributions(stored_matrix(spark, data_dir),
+                                           tree_nodes(spark, data_dir), season, model_name)
+    ranks = attr.importance(long)
+    long.write.mode("overwrite").parquet(ws.path("tables", f"contributions_{season}_{model_name}"))
+    attr.value_pairs(long, ranks).write.mode("overwrite").parquet(
+        ws.path("tables", f"dot_plot_pairs_{season}_{model_name}"))
+    n_rows = long.where(F.col("feature") == attr.MODEL_INPUTS[0]).count()
+    log.info("explained %d rows of season %d with %s", n_rows, season, model_name)
+    return ranks.select("feature", "importance", "rank",
+                        F.lit(n_rows).cast(T.LongType()).alias("n_rows"))

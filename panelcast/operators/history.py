@@ -25,10 +25,21 @@ ENTITY = "player_id"
 EXPANDING = {"yards_season_avg": "receiving_yards", "targets_season_avg": "targets"}
 
 
+# Row values that break ties between different rows published at the same time;
+# rows equal in all of them are exact repeats and interchangeable.
+TIE_BREAK = ["team", "opponent_team", "receiving_yards", "targets", "receptions",
+             "target_share", "wopr", "receiving_epa"]
+
+
 def chronological_order() -> list[Column]:
-    """Season, then week with missing weeks last, then feed publication time."""
-    return [F.col("season").asc_nulls_last(), F.col("week").asc_nulls_last(),
-            F.col("updated_at").asc_nulls_last()]
+    """Season, week (missing last), publication time, then the row's own values.
+
+    The value tie-break makes the order total, so lagged features never depend
+    on how tied rows happen to be partitioned.
+    """
+    return ([F.col("season").asc_nulls_last(), F.col("week").asc_nulls_last(),
+             F.col("updated_at").asc_nulls_last()]
+            + [F.col(c).asc_nulls_last() for c in TIE_BREAK])
 
 
 def entity_window(entity: str = ENTITY, order: Sequence[Column] | None = None):

@@ -73,6 +73,10 @@ def season_history(requests: DataFrame, matrix: DataFrame) -> DataFrame:
     order = [F.col("week").asc(), F.col("player_id").asc()]
     if SOURCE_UPDATED_AT in matrix.columns:
         order.append(F.col(SOURCE_UPDATED_AT).asc())
+    # Exact repeats of a source row tie on all of the above; break the tie on the
+    # values shown so the numbering is deterministic.
+    order += [F.col(c).asc() for c in ("opponent_team", "receiving_yards_roll3",
+                                       "receiving_yards_roll5", "receiving_yards")]
     w = Window.partitionBy("request_id").orderBy(*order)
     return rows.select(
         "request_id", F.row_number().over(w).cast(T.IntegerType()).alias("position"),

@@ -1,8 +1,9 @@
--- The 25-column receiver feature matrix, written independently of the Spark plan.
+-- The 25-column receiver feature matrix, written independently of the Spark plan,
+-- with the source row's publication time as a 26th column for ordering.
 -- NaN is tested through its text form: DuckDB may fold isnan() from Parquet statistics.
 WITH stats AS (
   SELECT player_id, player_name, position, season, week, season_type, team, opponent_team,
-         targets, receptions, updated_at,
+         targets, receptions, CAST(updated_at AT TIME ZONE 'UTC' AS TIMESTAMP) AS updated_at,
          CASE WHEN CAST(receiving_yards AS VARCHAR) IN ('nan', '-nan') THEN NULL ELSE receiving_yards END AS receiving_yards,
          CASE WHEN CAST(receiving_epa AS VARCHAR) IN ('nan', '-nan') THEN NULL ELSE receiving_epa END AS receiving_epa,
          CASE WHEN CAST(target_share AS VARCHAR) IN ('nan', '-nan') THEN NULL ELSE target_share END AS target_share,
@@ -36,7 +37,8 @@ WITH stats AS (
     avg(targets) OVER wall AS targets_season_avg
   FROM cohort
   WHERE player_id IS NOT NULL
-  WINDOW w AS (PARTITION BY player_id ORDER BY season, week NULLS LAST, updated_at),
+  WINDOW w AS (PARTITION BY player_id ORDER BY season, week NULLS LAST, updated_at,
+                            team NULLS LAST, opponent_team NULLS LAST, receiving_yards NULLS LAST, targets NULLS LAST, receptions NULLS LAST, target_share NULLS LAST, wopr NULLS LAST, receiving_epa NULLS LAST),
          w3 AS (w ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING),
          w5 AS (w ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING),
          wall AS (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
@@ -63,7 +65,7 @@ SELECT h.player_id, h.player_name, h.season, h.week, h.team, h.opponent_team,
        g.total_line,
        CASE WHEN g.is_home = 1 THEN (g.total_line - g.spread_line) / 2
             ELSE (g.total_line + g.spread_line) / 2 END AS team_implied_total,
-       h.receiving_yards
+       h.receiving_yards, h.updated_at AS source_updated_at
 FROM history h
 LEFT JOIN strength s ON h.season = s.season AND h.opponent_team = s.opponent_team
 LEFT JOIN first_game g ON h.season = g.season AND h.week = g.week AND h.team = g.team

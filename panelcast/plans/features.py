@@ -112,6 +112,8 @@ def preview(matrix: DataFrame, n: int = 5) -> DataFrame:
     order = [F.col("player_id").asc(), F.col("season").asc(), F.col("week").asc()]
     if SOURCE_UPDATED_AT in matrix.columns:
         order.append(F.col(SOURCE_UPDATED_AT).asc())
+    # Rows tied on all of the above are told apart by their own values.
+    order += [F.col(c).asc() for c in MATRIX_COLUMNS if c not in ("player_id", "season", "week")]
     top = matrix.orderBy(*order).limit(n)
     w = Window.orderBy(*order)
     return top.select(F.row_number().over(w).cast(T.IntegerType()).alias("position"),

@@ -463,3 +463,46 @@ def season_attribution_report(spark: SparkSession, data_dir: str,
     log.info("explained %d rows of season %d with %s", n_rows, season, model_name)
     return ranks.select("feature", "importance", "rank",
                         F.lit(n_rows).cast(T.LongType()).alias("n_rows"))
+
+
+# ---------------------------------------------------------------- streams
+
+def stats_stream_land(spark: SparkSession, data_dir: str, seasons=DEFAULT_SEASONS) -> DataFrame:
+    """Land the stats feed as a stream (exactly once, resumable) and return the table."""
+    from panelcast.streaming.landing import land_stats_stream
+    ws = Workspace.for_dataset(spark, data_dir)
+    return land_stats_stream(spark, table_path(data_dir, "weekly_stats"),
+                             ws.stream_path("stats_land", "table"),
+                             ws.stream_path("stats_land", "checkpoint"), seasons)
+
+
+def schedules_stream_land(spark: SparkSession, data_dir: str,
+                          seasons=DEFAULT_SEASONS) -> DataFrame:
+    from panelcast.streaming.landing import land_schedules_stream
+    ws = Workspace.for_dataset(spark, data_dir)
+    return land_schedules_stream(spark, table_path(data_dir, "schedules"),
+                                 ws.stream_path("schedules_land", "table"),
+                                 ws.stream_path("schedules_land", "checkpoint"), seasons)
+
+
+def card_request_stream(spark: SparkSession, data_dir: str,
+                        model_name: str = app.SERVED_MODEL) -> DataFrame:
+    """Answer the request feed as a stream; each request id is answered once."""
+    from panelcast.streaming.cards import read_cards, serve_cards
+    ws = Workspace.for_dataset(spark, data_dir)
+    table = ws.stream_path("cards", "table")
+    serve_cards(spark, table_path(data_dir, "card_requests"), stored_matrix(spark, data_dir),
+                tree_nodes(spark, data_dir), table, ws.stream_path("cards", "checkpoint"),
+                model_name)
+    return read_cards(spark, table)
+
+
+def feature_stream_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the matrix current from the streamed stats feed and return it."""
+    from panelcast.streaming.refresh import read_refreshed, refresh_features
+    ws = Workspace.for_dataset(spark, data_dir)
+    matrix = ws.stream_path("feature_refresh", "matrix")
+    refresh_features(spark, table_path(data_dir, "weekly_stats"), schedules_table(spark, data_dir),
+                     ws.stream_path("feature_refresh", "raw"), matrix,
+                     ws.stream_path("feature_refresh", "checkpoint"))
+    return read_refreshed(spark, matrix)

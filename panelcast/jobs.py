@@ -58,7 +58,8 @@ def feature_matrix(spark: SparkSession, data_dir: str, keep_source_order: bool =
                    leak_free: bool = False) -> DataFrame:
     """The feature matrix as a lazy plan over the dataset's raw tables."""
     return feat.build_features(stats_table(spark, data_dir), schedules_table(spark, data_dir),
-                               leak_free=leak_free, keep_source_order=keep_source_order)
+                               leak_free=leak_free, keep_source_order=keep_source_order,
+                               hot_threshold=hist.HOT_ENTITY_ROWS)
 
 
 _STORED: set[tuple[str, str]] = set()
@@ -129,17 +130,18 @@ def required_metrics_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def player_game_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = hist.game_index(cohort_rows(spark, data_dir))
+    out = hist.game_index(cohort_rows(spark, data_dir), hot_threshold=hist.HOT_ENTITY_ROWS)
     return out.select(*STATS_ROW_KEYS, "game_index")
 
 
 def prior_game_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = hist.previous_values(cohort_rows(spark, data_dir))
+    out = hist.previous_values(cohort_rows(spark, data_dir),
+                               hot_threshold=hist.HOT_ENTITY_ROWS)
     return out.select(*STATS_ROW_KEYS, *[f"prev_{m}" for m in hist.ROLLED_METRICS])
 
 
 def rolling_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = hist.rolling_history(cohort_rows(spark, data_dir))
+    out = hist.rolling_history(cohort_rows(spark, data_dir), hot_threshold=hist.HOT_ENTITY_ROWS)
     return out.select(*STATS_ROW_KEYS, *hist.history_columns())
 
 

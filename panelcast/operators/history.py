@@ -22,6 +22,8 @@ from pyspark.sql import types as T
 from panelcast.schema import ROLL_WINDOWS, ROLLED_METRICS
 
 ENTITY = "player_id"
+# Entities with more rows than this are scanned in pieces rather than in one task.
+HOT_ENTITY_ROWS = 1_000_000
 EXPANDING = {"yards_season_avg": "receiving_yards", "targets_season_avg": "targets"}
 
 
@@ -70,22 +72,42 @@ def _split_unkeyed(df: DataFrame, entity: str):
 
 
 def game_index(df: DataFrame, entity: str = ENTITY,
-               order: Sequence[Column] | None = None) -> DataFrame:
+               order: Sequence[Column] | None = None,
+               hot_threshold: int | None = None) -> DataFrame:
     """1-based position of each keyed row in its entity's chronological history."""
     keyed, _ = _split_unkeyed(df, entity)
     w = entity_window(entity, order)
-    return keyed.withColumn("game_index", F.row_number().over(w).cast(T.LongType()))
+    if hot_threshold is None:
+        return keyed.withColumn("game_index", F.row_number().over(w).cast(T.LongType()))
+    ordinary, split = _split_hot(keyed, entity, order, hot_threshold, ROLLED_METRICS)
+    plain = ordinary.withColumn("game_index", F.row_number().over(w).cast(T.LongType()))
+    return plain.unionByName(split.select(*plain.columns))
+
+
+def _split_hot(keyed: DataFrame, entity: str, order, threshold: int, metrics):
+    from panelcast.operators.ordered_scan import hot_entities, split_scan
+    hot = hot_entities(keyed, entity, threshold).select(entity)
+    ordinary = keyed.join(hot, entity, "left_anti")
+    heavy = keyed.join(hot, entity, "left_semi")
+    split = split_scan(heavy, metrics, ROLL_WINDOWS, EXPANDING, entity,
+                       list(order or chronological_order()), max(1, threshold),
+                       extra_outputs=True)
+    return ordinary, split
 
 
 def previous_values(df: DataFrame, metrics: Sequence[str] = ROLLED_METRICS,
                     entity: str = ENTITY, order: Sequence[Column] | None = None,
-                    prefix: str = "prev_") -> DataFrame:
+                    prefix: str = "prev_", hot_threshold: int | None = None) -> DataFrame:
     """Each keyed row gets the metrics of its entity's immediately preceding row."""
     keyed, _ = _split_unkeyed(df, entity)
     w = entity_window(entity, order)
-    return keyed.select(
-        "*", *[F.lag(F.col(m).cast(T.DoubleType())).over(w).alias(f"{prefix}{m}")
-               for m in metrics])
+    lagged = [F.lag(F.col(m).cast(T.DoubleType())).over(w).alias(f"{prefix}{m}")
+              for m in metrics]
+    if hot_threshold is None:
+        return keyed.select("*", *lagged)
+    ordinary, split = _split_hot(keyed, entity, order, hot_threshold, metrics)
+    plain = ordinary.select("*", *lagged)
+    return plain.unionByName(split.select(*plain.columns))
 
 
 def rolling_history(df: DataFrame, metrics: Sequence[str] = ROLLED_METRICS,

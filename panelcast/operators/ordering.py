@@ -3,14 +3,14 @@
 A window with no partition key sorts everything in a single task. Instead the
 rows are range-partitioned and sorted by Spark, each row takes its partition
 index and in-partition offset from ``monotonically_increasing_id`` (partition
-index in the upper 31 bits), and partition sizes are prefix-summed over a table
-with one row per partition. The sorted rows are checkpointed first so the ids
+index in the upper 31 bits), and partition sizes (one row per partition) are
+prefix-summed into offsets. The sorted rows are checkpointed first so the ids
 cannot change if a task is recomputed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,12 +24,14 @@ def global_positions(df: DataFrame, order: list[Column], name: str = "position")
     ids = checkpointed(df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()))
     part = F.shiftright(F.col("_mid"), LOCAL_BITS)
     local = F.col("_mid").bitwiseAND(F.lit((1 << LOCAL_BITS) - 1))
-    sizes = ids.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select(
-        "_part",
-        F.coalesce(F.sum("_n").over(Window.orderBy("_part")
-                                    .rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)).alias("_offset"))
+    # One row per partition: small by construction, prefix-summed on the driver.
+    sizes = sorted(ids.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
+                   .collect())
+    running, table = 0, []
+    for row in sizes:
+        table.append((int(row["_part"]), running))
+        running += int(row["_n"])
+    offsets = df.sparkSession.createDataFrame(table or [(0, 0)], "_part long, _offset long")
     joined = ids.join(F.broadcast(offsets), part == F.col("_part"))
     pos = (F.col("_offset") + local + 1).cast(T.IntegerType())
     return joined.select(*[F.col(c) for c in df.columns], pos.alias(name))

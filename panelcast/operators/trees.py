@@ -29,7 +29,8 @@ from panelcast.session import ship_package
 
 MAX_NODES_PER_CHUNK = 2_000_000
 ROW_BLOCK = 2048
-SHAP_CELLS = 4_000_000
+SHAP_CELLS = 1_000_000
+TABLE_CELLS = 20_000_000
 
 
 class ModelError(ValueError):
@@ -99,6 +100,9 @@ class CompiledTrees:
         known, the cover fraction ``z_j`` otherwise. Its Shapley value for
         feature i is ``v (o_i - z_i) * integral_0^1 prod_{j != i} (z_j (1-t) + o_j t) dt``,
         integrated exactly by Gauss-Legendre quadrature with ceil(D/2) points.
+        The indicators are 0 or 1, so each leaf's terms depend only on which
+        path conditions a row meets: when 2^D patterns are few they are tabulated
+        once and each row gathers its pattern's terms.
         """
         n = X.shape[0]
         L, D = self.path_feat.shape
@@ -109,36 +113,67 @@ class CompiledTrees:
         if D == 0:
             pred[:] = self.leaf_value.sum()
             return phi, pred
-        m = max(1, math.ceil(D / 2))
-        nodes, wq = np.polynomial.legendre.leggauss(m)
-        t = (nodes + 1.0) / 2.0
-        wq = wq / 2.0
         pad = self.path_feat < 0
         feat = np.where(pad, 0, self.path_feat)
         onehot = np.zeros((L * D, n_inputs), dtype=np.float64)
         flat = self.path_feat.reshape(-1)
         keep = flat >= 0
         onehot[np.nonzero(keep)[0], flat[keep]] = 1.0
-        z = self.path_z
-        block = max(1, SHAP_CELLS // max(1, L * D * m))
+        table = self._pattern_table() if L * (2 ** D) * D <= TABLE_CELLS else None
+        leaves = np.arange(L)
+        weights = (1 << np.arange(D)).astype(np.int64)
+        block = max(1, SHAP_CELLS // max(1, L * D * (1 if table is not None else 3)))
         for s in range(0, n, block):
             xb = X[s:s + block]
             b = xb.shape[0]
             xv = xb[:, feat]                                   # (b, L, D)
             o = ((xv > self.path_lo) & (xv <= self.path_hi)) | pad
-            o = o.astype(np.float64)
-            pred[s:s + b] = (self.leaf_value * np.prod(o, axis=2)).sum(axis=1)
-            fac = z[None, :, :, None] * (1.0 - t) + o[..., None] * t   # (b, L, D, m)
-            before = np.ones_like(fac)
-            after = np.ones_like(fac)
-            if D > 1:
-                before[:, :, 1:, :] = np.cumprod(fac[:, :, :-1, :], axis=2)
-                after[:, :, :-1, :] = np.cumprod(fac[:, :, :0:-1, :], axis=2)[:, :, ::-1, :]
-            integral = (before * after) @ wq                   # (b, L, D)
-            contrib = self.leaf_value[None, :, None] * (o - z[None]) * integral
-            phi[s:s + b] = contrib.reshape(b, L * D) @ onehot
+            if table is not None:
+                code = o.astype(np.int64) @ weights             # (b, L)
+                pred[s:s + b] = (code == (1 << D) - 1).astype(np.float64) @ self.leaf_value
+                terms = table[leaves[None, :], code]            # (b, L, D)
+            else:
+                of = o.astype(np.float64)
+                pred[s:s + b] = (self.leaf_value * np.prod(of, axis=2)).sum(axis=1)
+                terms = self._quadrature_terms(of)
+            phi[s:s + b] = terms.reshape(b, L * D) @ onehot
         return phi, pred
 
+    def _quadrature(self):
+        D = self.path_feat.shape[1]
+        m = max(1, math.ceil(D / 2))
+        nodes, wq = np.polynomial.legendre.leggauss(m)
+        return (nodes + 1.0) / 2.0, wq / 2.0
+
+    def _quadrature_terms(self, o: np.ndarray) -> np.ndarray:
+        """Shapley terms v (o_k - z_k) * integral for indicator arrays o (..., L, D)."""
+        t, wq = self._quadrature()
+        z = self.path_z
+        D = z.shape[1]
+        fac = z[..., None] * (1.0 - t) + o[..., None] * t          # (..., L, D, m)
+        before = np.ones_like(fac)
+        after = np.ones_like(fac)
+        if D > 1:
+            before[..., 1:, :] = np.cumprod(fac[..., :-1, :], axis=-2)
+            after[..., :-1, :] = np.cumprod(fac[..., :0:-1, :], axis=-2)[..., ::-1, :]
+        integral = (before * after) @ wq                            # (..., L, D)
+        return self.leaf_value[:, None] * (o - z) * integral
+
+    def _pattern_table(self) -> np.ndarray:
+        """(L, 2^D, D) Shapley terms for every pattern of met path conditions."""
+        cached = getattr(self, "_table", None)
+        if cached is not None:
+            return cached
+        L, D = self.path_feat.shape
+        codes = np.arange(2 ** D)
+        bits = ((codes[:, None] >> np.arange(D)) & 1).astype(np.float64)   # (C, D)
+        table = np.empty((L, 2 ** D, D))
+        for c in codes:
+            o = np.broadcast_to(bits[c], (L, D))
+            table[:, c, :] = self._quadrature_terms(o)
+        self._table = table
+        return table
+
 
 def compile_trees(nodes: pd.DataFrame, inputs: Sequence[str] = MODEL_INPUTS,
                   name: str = "") -> CompiledTrees:

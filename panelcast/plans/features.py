@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -106,18 +106,19 @@ def preview(matrix: DataFrame, n: int = 5) -> DataFrame:
     """The first ``n`` rows in player order, numbered by ``position``.
 
     Needs ``source_updated_at`` beside the matrix to order ties like the source.
-    ``orderBy(...).limit(n)`` plans as a top-n: each task keeps n rows, so the
-    numbering window only ever sees n rows.
+    ``orderBy(...).limit(n)`` plans as a top-n (each task keeps n rows); the n
+    survivors are numbered by sorting them as one small array.
     """
-    order = [F.col("player_id").asc(), F.col("season").asc(), F.col("week").asc()]
+    keys = ["player_id", "season", "week"]
     if SOURCE_UPDATED_AT in matrix.columns:
-        order.append(F.col(SOURCE_UPDATED_AT).asc())
+        keys.append(SOURCE_UPDATED_AT)
     # Rows tied on all of the above are told apart by their own values.
-    order += [F.col(c).asc() for c in MATRIX_COLUMNS if c not in ("player_id", "season", "week")]
-    top = matrix.orderBy(*order).limit(n)
-    w = Window.orderBy(*order)
-    return top.select(F.row_number().over(w).cast(T.IntegerType()).alias("position"),
-                      *MATRIX_COLUMNS)
+    keys += [c for c in MATRIX_COLUMNS if c not in ("player_id", "season", "week")]
+    top = matrix.orderBy(*[F.col(c).asc() for c in keys]).limit(n)
+    rows = top.agg(F.sort_array(F.collect_list(F.struct(*keys))).alias("_rows"))
+    numbered = rows.select(F.posexplode("_rows").alias("_p", "_r"))
+    return numbered.select((F.col("_p") + 1).cast(T.IntegerType()).alias("position"),
+                           *[F.col(f"_r.{c}").alias(c) for c in MATRIX_COLUMNS])
 
 
 def design_matrix(matrix: DataFrame, keys=ROW_KEYS) -> DataFrame:

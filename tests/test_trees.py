@@ -144,3 +144,15 @@ def test_spark_stages_match_kernels_and_chunks_add_up(spark):
     y = X[:, 0] * 10
     assert curve["sum(sse)"].iloc[-1] == pytest.approx(((y - expected) ** 2).sum())
     assert curve["sum(n)"].iloc[0] == 40
+
+
+def test_quadrature_fallback_matches_table(monkeypatch):
+    rng = np.random.default_rng(11)
+    names = [f"x{i}" for i in range(5)]
+    nodes = random_tree_nodes(rng, n_trees=4, depth=5, n_inputs=5)
+    X = rng.uniform(0, 1, size=(30, 5))
+    table_phi, table_pred = trees.compile_trees(nodes, names, "r").shapley(X, 5)
+    monkeypatch.setattr(trees, "TABLE_CELLS", 0)
+    quad_phi, quad_pred = trees.compile_trees(nodes, names, "r").shapley(X, 5)
+    np.testing.assert_allclose(quad_phi, table_phi, atol=1e-10)
+    np.testing.assert_allclose(quad_pred, table_pred, atol=1e-10)

@@ -2,8 +2,16 @@
 -- with the source row's publication time as a 26th column for ordering.
 -- NaN is tested through its text form: DuckDB may fold isnan() from Parquet statistics.
 WITH stats AS (
-  SELECT player_id, player_name, position, season, week, season_type, team, opponent_team,
-         targets, receptions, CAST(updated_at AT TIME ZONE 'UTC' AS TIMESTAMP) AS updated_at,
+  SELECT player_id, player_name, player_display_name, position, position_group, season, week,
+         season_type, team, opponent_team, targets, receptions, receiving_tds, carries,
+         CASE WHEN CAST(receiving_air_yards AS VARCHAR) IN ('nan', '-nan') THEN NULL
+              ELSE receiving_air_yards END AS receiving_air_yards,
+         CASE WHEN CAST(receiving_yards_after_catch AS VARCHAR) IN ('nan', '-nan') THEN NULL
+              ELSE receiving_yards_after_catch END AS receiving_yards_after_catch,
+         CASE WHEN CAST(rushing_yards AS VARCHAR) IN ('nan', '-nan') THEN NULL
+              ELSE rushing_yards END AS rushing_yards,
+         CASE WHEN CAST(fantasy_points_ppr AS VARCHAR) IN ('nan', '-nan') THEN NULL
+              ELSE fantasy_points_ppr END AS fantasy_points_ppr, CAST(updated_at AT TIME ZONE 'UTC' AS TIMESTAMP) AS updated_at,
          CASE WHEN CAST(receiving_yards AS VARCHAR) IN ('nan', '-nan') THEN NULL ELSE receiving_yards END AS receiving_yards,
          CASE WHEN CAST(receiving_epa AS VARCHAR) IN ('nan', '-nan') THEN NULL ELSE receiving_epa END AS receiving_epa,
          CASE WHEN CAST(target_share AS VARCHAR) IN ('nan', '-nan') THEN NULL ELSE target_share END AS target_share,
@@ -38,7 +46,7 @@ WITH stats AS (
   FROM cohort
   WHERE player_id IS NOT NULL
   WINDOW w AS (PARTITION BY player_id ORDER BY season, week NULLS LAST, updated_at,
-                            team NULLS LAST, opponent_team NULLS LAST, receiving_yards NULLS LAST, targets NULLS LAST, receptions NULLS LAST, target_share NULLS LAST, wopr NULLS LAST, receiving_epa NULLS LAST),
+                            team NULLS LAST, opponent_team NULLS LAST, receiving_yards NULLS LAST, targets NULLS LAST, receptions NULLS LAST, target_share NULLS LAST, wopr NULLS LAST, receiving_epa NULLS LAST, player_name NULLS LAST, player_display_name NULLS LAST, position NULLS LAST, position_group NULLS LAST, season_type NULLS LAST, receiving_tds NULLS LAST, receiving_air_yards NULLS LAST, receiving_yards_after_catch NULLS LAST, air_yards_share NULLS LAST, carries NULLS LAST, rushing_yards NULLS LAST, fantasy_points_ppr NULLS LAST),
          w3 AS (w ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING),
          w5 AS (w ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING),
          wall AS (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)

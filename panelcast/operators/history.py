@@ -85,14 +85,15 @@ def game_index(df: DataFrame, entity: str = ENTITY,
         return keyed.withColumn("game_index", F.row_number().over(w).cast(T.LongType()))
     ordinary, split = _split_hot(keyed, entity, order, hot_threshold, ROLLED_METRICS)
     plain = ordinary.withColumn("game_index", F.row_number().over(w).cast(T.LongType()))
-    return plain.unionByName(split.select(*plain.columns))
+    return plain if split is None else plain.unionByName(split.select(*plain.columns))
 
 
 def _split_hot(keyed: DataFrame, entity: str, order, threshold: int, metrics):
-    from panelcast.operators.ordered_scan import hot_entities, split_scan
-    hot = hot_entities(keyed, entity, threshold).select(entity)
-    ordinary = keyed.join(hot, entity, "left_anti")
-    heavy = keyed.join(hot, entity, "left_semi")
+    from panelcast.operators.ordered_scan import partition_hot, split_scan
+    parts = partition_hot(keyed, entity, threshold)
+    if parts is None:
+        return keyed, None
+    ordinary, heavy = parts
     split = split_scan(heavy, metrics, ROLL_WINDOWS, EXPANDING, entity,
                        list(order or chronological_order()), max(1, threshold),
                        extra_outputs=True)
@@ -111,7 +112,7 @@ def previous_values(df: DataFrame, metrics: Sequence[str] = ROLLED_METRICS,
         return keyed.select("*", *lagged)
     ordinary, split = _split_hot(keyed, entity, order, hot_threshold, metrics)
     plain = ordinary.select("*", *lagged)
-    return plain.unionByName(split.select(*plain.columns))
+    return plain if split is None else plain.unionByName(split.select(*plain.columns))
 
 
 def rolling_history(df: DataFrame, metrics: Sequence[str] = ROLLED_METRICS,

@@ -142,16 +142,37 @@ def split_scan(df: DataFrame, metrics: Sequence[str], windows: Sequence[int],
     return joined.select(*[F.col(c) for c in base_cols], *out)
 
 
+MAX_LISTED_KEYS = 1000
+
+
+def partition_hot(keyed: DataFrame, entity: str, threshold: int):
+    """(ordinary rows, hot rows), or None when no entity exceeds ``threshold``.
+
+    The hot ids are collected: there are at most rows / threshold of them. A
+    short list becomes a pushed-down ``isin`` filter; a long one a broadcast join.
+    """
+    keys = [r[0] for r in hot_entities(keyed, entity, threshold).select(entity).collect()]
+    if not keys:
+        return None
+    if len(keys) <= MAX_LISTED_KEYS:
+        hot = F.col(entity).isin(keys)
+        return keyed.where(~hot), keyed.where(hot)
+    table = keyed.sparkSession.createDataFrame([(k,) for k in keys], [entity])
+    return (keyed.join(F.broadcast(table), entity, "left_anti"),
+            keyed.join(F.broadcast(table), entity, "left_semi"))
+
+
 def split_hot_history(keyed: DataFrame, metrics: Sequence[str], windows: Sequence[int],
                       expanding: dict[str, str], entity: str, order: Sequence[Column] | None,
                       threshold: int) -> DataFrame:
     """Single windows for ordinary entities, the split scan for entities over ``threshold``."""
     from panelcast.operators.history import _history_exprs, chronological_order, entity_window
     order = list(order or chronological_order())
-    hot = hot_entities(keyed, entity, threshold).select(entity)
-    ordinary = keyed.join(hot, entity, "left_anti")
-    heavy = keyed.join(hot, entity, "left_semi")
     w = entity_window(entity, order)
+    parts = partition_hot(keyed, entity, threshold)
+    if parts is None:
+        return keyed.select("*", *_history_exprs(w, metrics, windows, expanding))
+    ordinary, heavy = parts
     plain = ordinary.select("*", *_history_exprs(w, metrics, windows, expanding))
     split = split_scan(heavy, metrics, windows, expanding, entity, order,
                        rows_per_piece=max(1, threshold))

@@ -18,6 +18,7 @@ from panelcast.operators import trees
 from panelcast.operators.ordering import global_positions
 from panelcast.plans.features import SOURCE_UPDATED_AT
 from panelcast.schema import MODEL_INPUTS, ROW_KEYS
+from panelcast.workspace import checkpointed
 
 log = logging.getLogger(__name__)
 
@@ -127,6 +128,11 @@ def game_cards(requests: DataFrame, matrix: DataFrame, nodes: DataFrame,
 
 def card_contributions(requests: DataFrame, matrix: DataFrame, nodes: DataFrame,
                        model_name: str = SERVED_MODEL) -> DataFrame:
-    """Long-form Shapley contributions of each found request's chosen game."""
+    """Long-form Shapley contributions of each found request's chosen game.
+
+    The chosen rows (one per found request) are checkpointed first, so the
+    attribution and step windows plan over a short lineage.
+    """
     from panelcast.plans.attribution import contributions
-    return contributions(chosen_rows(requests, matrix), nodes, model_name, keys=["request_id"])
+    chosen = checkpointed(chosen_rows(requests, matrix).drop(SOURCE_UPDATED_AT))
+    return contributions(chosen, nodes, model_name, keys=["request_id"])

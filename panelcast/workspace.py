@@ -17,6 +17,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 WORKSPACE_CONF = "spark.panelcast.workspace"
+# Bumped when a stream's output logic changes: a stream resumed on state written
+# by different logic would keep the old rows.
+STREAM_LAYOUT = "v2"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
@@ -96,7 +99,7 @@ class Workspace:
         return self.path("models", name)
 
     def stream_path(self, name: str, part: str) -> str:
-        return self.path("streams", name, part)
+        return self.path("streams", f"{name}-{STREAM_LAYOUT}", part)
 
 
 def checkpointed(df: DataFrame) -> DataFrame:

@@ -61,7 +61,7 @@ _COHORT = f"""cohort AS (
 )"""
 
 _ORDER = ("PARTITION BY player_id ORDER BY season, week NULLS LAST, updated_at, "
-          "team NULLS LAST, opponent_team NULLS LAST, receiving_yards NULLS LAST, targets NULLS LAST, receptions NULLS LAST, target_share NULLS LAST, wopr NULLS LAST, receiving_epa NULLS LAST, player_name NULLS LAST, player_display_name NULLS LAST, position NULLS LAST, position_group NULLS LAST, season_type NULLS LAST, receiving_tds NULLS LAST, receiving_air_yards NULLS LAST, receiving_yards_after_catch NULLS LAST, air_yards_share NULLS LAST, carries NULLS LAST, rushing_yards NULLS LAST, fantasy_points_ppr NULLS LAST")
+          "team NULLS LAST, opponent_team NULLS LAST, receiving_yards NULLS LAST, targets NULLS LAST, receptions NULLS LAST, target_share NULLS LAST, wopr NULLS LAST, receiving_epa NULLS LAST, player_name NULLS LAST")
 
 
 def _with_matrix(body: str) -> str:

@@ -27,21 +27,19 @@ HOT_ENTITY_ROWS = 1_000_000
 EXPANDING = {"yards_season_avg": "receiving_yards", "targets_season_avg": "targets"}
 
 
-# Row values that break ties between different rows published at the same time;
-# rows equal in all of them are exact repeats and interchangeable.
+# Row values that break ties between rows published at the same time. Rows equal
+# in all of them are interchangeable: no feature and no output column can tell
+# which comes first, so the columns left out need not be read.
 TIE_BREAK = ["team", "opponent_team", "receiving_yards", "targets", "receptions",
-             "target_share", "wopr", "receiving_epa", "player_name", "player_display_name",
-             "position", "position_group", "season_type", "receiving_tds",
-             "receiving_air_yards", "receiving_yards_after_catch", "air_yards_share",
-             "carries", "rushing_yards", "fantasy_points_ppr"]
+             "target_share", "wopr", "receiving_epa", "player_name"]
 
 
 def chronological_order() -> list[Column]:
     """Season, week (missing last), publication time, then the row's own values.
 
-    The value tie-break covers every other feed column, so the order is total:
-    rows it cannot tell apart are exact repeats, and lagged features never
-    depend on how tied rows happen to be partitioned.
+    The value tie-break makes the order total up to rows that are
+    interchangeable, so lagged features never depend on how tied rows happen
+    to be partitioned.
     """
     return ([F.col("season").asc_nulls_last(), F.col("week").asc_nulls_last(),
              F.col("updated_at").asc_nulls_last()]

@@ -75,21 +75,8 @@ def split_scan(df: DataFrame, metrics: Sequence[str], windows: Sequence[int],
     ranged = checkpointed(ranged.withColumn("_piece", F.spark_partition_id()))
 
     w = Window.partitionBy("_piece", entity).orderBy(*order)
-    local = [F.row_number().over(w).alias("_i")]
-    for m in metrics:
-        v = F.col(m).cast(T.DoubleType())
-        for k in windows:
-            frame = w.rowsBetween(-k, -1)
-            local += [F.coalesce(F.sum(v).over(frame), F.lit(0.0)).alias(f"_s_{m}_{k}"),
-                      F.count(v).over(frame).alias(f"_c_{m}_{k}")]
-        if extra_outputs:
-            local.append(F.lag(v).over(w).alias(f"_lag_{m}"))
-    for name, m in expanding.items():
-        v = F.col(m).cast(T.DoubleType())
-        frame = w.rowsBetween(Window.unboundedPreceding, -1)
-        local += [F.coalesce(F.sum(v).over(frame), F.lit(0.0)).alias(f"_es_{name}"),
-                  F.count(v).over(frame).alias(f"_ec_{name}")]
-    scanned = ranged.select("*", *local)
+    scanned = ranged.select("*", *local_columns(w, metrics, windows, expanding,
+                                                extra_outputs))
 
     # One row per (piece, entity): size, totals, and the last rows' values.
     tail_w = Window.partitionBy("_piece", entity).orderBy(F.col("_i").desc())
@@ -119,6 +106,35 @@ def split_scan(df: DataFrame, metrics: Sequence[str], windows: Sequence[int],
                      halo_len).alias("_halo")).drop("_all")
 
     joined = scanned.join(carry, ["_piece", entity], "left")
+    return combine(joined, base_cols, metrics, windows, expanding, extra_outputs)
+
+
+def local_columns(w, metrics, windows, expanding, extra_outputs=False) -> list[Column]:
+    """Row number, frame sums and counts, and lags within one window partition."""
+    local = [F.row_number().over(w).alias("_i")]
+    for m in metrics:
+        v = F.col(m).cast(T.DoubleType())
+        for k in windows:
+            frame = w.rowsBetween(-k, -1)
+            local += [F.coalesce(F.sum(v).over(frame), F.lit(0.0)).alias(f"_s_{m}_{k}"),
+                      F.count(v).over(frame).alias(f"_c_{m}_{k}")]
+        if extra_outputs:
+            local.append(F.lag(v).over(w).alias(f"_lag_{m}"))
+    for name, m in expanding.items():
+        v = F.col(m).cast(T.DoubleType())
+        frame = w.rowsBetween(Window.unboundedPreceding, -1)
+        local += [F.coalesce(F.sum(v).over(frame), F.lit(0.0)).alias(f"_es_{name}"),
+                  F.count(v).over(frame).alias(f"_ec_{name}")]
+    return local
+
+
+def combine(joined: DataFrame, base_cols, metrics, windows, expanding,
+            extra_outputs=False) -> DataFrame:
+    """Final features from local window values and the carry of earlier rows.
+
+    The carry columns are ``_n_prev`` (rows before), ``_ps_*``/``_pc_*`` (sums
+    and counts before) and ``_halo`` (the last rows before, oldest first).
+    """
     i = F.col("_i")
     halo = F.col("_halo")
     out = []
@@ -177,3 +193,87 @@ def split_hot_history(keyed: DataFrame, metrics: Sequence[str], windows: Sequenc
     split = split_scan(heavy, metrics, windows, expanding, entity, order,
                        rows_per_piece=max(1, threshold))
     return plain.unionByName(split.select(*plain.columns))
+
+
+def tail_type(df: DataFrame, vals: Sequence[str]) -> T.ArrayType:
+    fields = [T.StructField("_i", T.IntegerType(), False)]
+    fields += [T.StructField(v, df.schema[v].dataType, True) for v in vals]
+    return T.ArrayType(T.StructType(fields), False)
+
+
+def carried_history(rows: DataFrame, carry: DataFrame | None, metrics: Sequence[str],
+                    windows: Sequence[int], expanding: dict[str, str], entity: str,
+                    order: Sequence[Column]) -> DataFrame:
+    """History features of ``rows`` continuing from a per-entity carry of earlier rows.
+
+    ``carry`` has one row per entity: ``_n0`` rows before, ``_s0_{name}`` and
+    ``_c0_{name}`` sums and counts of each expanding metric, and ``_tail0`` the
+    last rows before (oldest first). Entities without a carry start fresh.
+    """
+    halo_len = max(list(windows) + [1])
+    vals = sorted(set(metrics) | set(expanding.values()))
+    w = Window.partitionBy(entity).orderBy(*order)
+    scanned = rows.select("*", *local_columns(w, metrics, windows, expanding))
+    empty = F.array().cast(tail_type(rows, vals))
+    if carry is None:
+        joined = scanned.select("*", F.lit(0).cast(T.LongType()).alias("_n_prev"),
+                                *[F.lit(0.0).alias(f"_ps_{n}") for n in expanding],
+                                *[F.lit(0).cast(T.LongType()).alias(f"_pc_{n}")
+                                  for n in expanding],
+                                empty.alias("_halo"))
+    else:
+        c = carry.select(
+            entity, F.col("_n0").alias("_n_prev"),
+            *[F.col(f"_s0_{n}").alias(f"_ps_{n}") for n in expanding],
+            *[F.col(f"_c0_{n}").alias(f"_pc_{n}") for n in expanding],
+            F.slice("_tail0", F.greatest(F.size("_tail0") - halo_len + 1, F.lit(1)),
+                    halo_len).alias("_halo"))
+        joined = scanned.join(c, entity, "left").select(
+            *scanned.columns,
+            F.coalesce("_n_prev", F.lit(0)).cast(T.LongType()).alias("_n_prev"),
+            *[F.coalesce(f"_ps_{n}", F.lit(0.0)).alias(f"_ps_{n}") for n in expanding],
+            *[F.coalesce(f"_pc_{n}", F.lit(0)).cast(T.LongType()).alias(f"_pc_{n}")
+              for n in expanding],
+            F.coalesce(F.col("_halo"), empty).alias("_halo"))
+    return combine(joined, rows.columns, metrics, windows, expanding)
+
+
+def advance_carry(rows: DataFrame, carry: DataFrame | None, metrics: Sequence[str],
+                  windows: Sequence[int], expanding: dict[str, str], entity: str,
+                  order: Sequence[Column]) -> DataFrame:
+    """The carry after ``rows``: earlier carry plus these rows' counts, sums and last rows.
+
+    Only the last few rows of each entity are collected (a bounded group).
+    """
+    halo_len = max(list(windows) + [1])
+    vals = sorted(set(metrics) | set(expanding.values()))
+    chrono = Window.partitionBy(entity).orderBy(*order)
+    ranked = rows.select(entity, *vals, F.row_number().over(chrono).alias("_i"))
+    last = Window.partitionBy(entity).orderBy(F.col("_i").desc())
+    tails = (ranked.withColumn("_j", F.row_number().over(last)).where(F.col("_j") <= halo_len)
+             .groupBy(entity).agg(F.sort_array(F.collect_list(F.struct("_i", *vals)))
+                                  .alias("_tail")))
+    totals = rows.groupBy(entity).agg(
+        F.count(F.lit(1)).cast(T.LongType()).alias("_n"),
+        *[F.coalesce(F.sum(F.col(m).cast(T.DoubleType())), F.lit(0.0)).alias(f"_s_{n}")
+          for n, m in expanding.items()],
+        *[F.count(F.col(m)).cast(T.LongType()).alias(f"_c_{n}") for n, m in expanding.items()])
+    new = totals.join(tails, entity)
+    if carry is None:
+        return new.select(entity, F.col("_n").alias("_n0"),
+                          *[F.col(f"_s_{n}").alias(f"_s0_{n}") for n in expanding],
+                          *[F.col(f"_c_{n}").alias(f"_c0_{n}") for n in expanding],
+                          F.col("_tail").alias("_tail0"))
+    both = carry.join(new, entity, "full")
+    empty = F.array().cast(tail_type(rows, vals))
+    merged = F.concat(F.coalesce("_tail0", empty), F.coalesce("_tail", empty))
+    return both.select(
+        entity,
+        (F.coalesce("_n0", F.lit(0)) + F.coalesce("_n", F.lit(0))).cast(T.LongType())
+        .alias("_n0"),
+        *[(F.coalesce(f"_s0_{n}", F.lit(0.0)) + F.coalesce(f"_s_{n}", F.lit(0.0)))
+          .alias(f"_s0_{n}") for n in expanding],
+        *[(F.coalesce(f"_c0_{n}", F.lit(0)) + F.coalesce(f"_c_{n}", F.lit(0)))
+          .cast(T.LongType()).alias(f"_c0_{n}") for n in expanding],
+        F.slice(merged, F.greatest(F.size(merged) - halo_len + 1, F.lit(1)), halo_len)
+        .alias("_tail0"))

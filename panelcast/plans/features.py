@@ -40,16 +40,23 @@ def receiver_rows(stats: DataFrame, seasons=DEFAULT_SEASONS) -> DataFrame:
 
 
 def feature_frame(stats: DataFrame, schedules: DataFrame, seasons=DEFAULT_SEASONS,
-                  leak_free: bool = False, hot_threshold: int | None = None) -> DataFrame:
+                  leak_free: bool = False, hot_threshold: int | None = None,
+                  carry: DataFrame | None = None) -> DataFrame:
     """Every cohort row with its 25 matrix columns before the complete-case drop.
 
     Rows without a player id keep null history. With ``leak_free`` opponent
-    strength uses only the opponent's earlier weeks of the season.
+    strength uses only the opponent's earlier weeks of the season. With
+    ``carry`` (per-player state after all earlier seasons, see
+    :func:`panelcast.operators.ordered_scan.advance_carry`) ``stats`` holds
+    only later seasons and history continues from the carry.
     """
     check_columns(stats, STATS_SCHEMA, STATS_REQUIRED)
     check_columns(schedules, SCHEDULE_SCHEMA, SCHEDULE_REQUIRED)
     cohort = receiver_rows(stats, seasons)
-    history = rolling_history(cohort, keep_unkeyed=True, hot_threshold=hot_threshold)
+    if carry is None:
+        history = rolling_history(cohort, keep_unkeyed=True, hot_threshold=hot_threshold)
+    else:
+        history = continued_history(cohort, carry)
     if leak_free:
         strength = opponent_strength_prior_weeks(cohort)
         enriched = history.join(strength, ["season", "opponent_team", "week"], "left")
@@ -60,15 +67,29 @@ def feature_frame(stats: DataFrame, schedules: DataFrame, seasons=DEFAULT_SEASON
                          F.col("updated_at").alias(SOURCE_UPDATED_AT))
 
 
+def continued_history(cohort: DataFrame, carry: DataFrame) -> DataFrame:
+    """History of ``cohort`` rows continuing from a per-player carry; unkeyed rows get nulls."""
+    from panelcast.operators.history import (EXPANDING, ROLLED_METRICS, chronological_order,
+                                             history_columns)
+    from panelcast.operators.ordered_scan import carried_history
+    keyed = cohort.where(F.col("player_id").isNotNull())
+    unkeyed = cohort.where(F.col("player_id").isNull())
+    out = carried_history(keyed, carry, ROLLED_METRICS, (3, 5), EXPANDING, "player_id",
+                          chronological_order())
+    return out.unionByName(unkeyed.select(
+        "*", *[F.lit(None).cast(T.DoubleType()).alias(c) for c in history_columns()]))
+
+
 def build_features(stats: DataFrame, schedules: DataFrame, seasons=DEFAULT_SEASONS,
                    leak_free: bool = False, keep_source_order: bool = False,
-                   hot_threshold: int | None = None) -> DataFrame:
+                   hot_threshold: int | None = None,
+                   carry: DataFrame | None = None) -> DataFrame:
     """The feature matrix: one complete row per receiver-game, repeats kept.
 
     With ``keep_source_order`` the source row's ``updated_at`` rides along as
     ``source_updated_at`` for ordering; it is not a matrix column.
     """
-    frame = feature_frame(stats, schedules, seasons, leak_free, hot_threshold)
+    frame = feature_frame(stats, schedules, seasons, leak_free, hot_threshold, carry)
     matrix = frame.na.drop(subset=MATRIX_COLUMNS)
     return matrix if keep_source_order else matrix.select(*MATRIX_COLUMNS)
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 WORKSPACE_CONF = "spark.panelcast.workspace"
 # Bumped when a stream's output logic changes: a stream resumed on state written
 # by different logic would keep the old rows.
-STREAM_LAYOUT = "v2"
+STREAM_LAYOUT = "v3"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 

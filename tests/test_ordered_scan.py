@@ -42,3 +42,22 @@ def test_feature_matrix_with_hot_split(spark, data_root):
     plain = feat.build_features(stats, schedules)
     split = feat.build_features(stats, schedules, hot_threshold=500)
     assert_same_rows(spark_rows(split), spark_rows(plain))
+
+
+def test_carried_history_equals_full_windows(spark, data_root):
+    from panelcast.operators.ordered_scan import advance_carry, carried_history
+    cohort = jobs.cohort_rows(spark, os.path.join(data_root, "odd"))
+    keyed = cohort.where(F.col("player_id").isNotNull())
+    order = hist.chronological_order()
+    args = (hist.ROLLED_METRICS, (3, 5), hist.EXPANDING, "player_id", order)
+    # Carry through 2021 built in two steps, then history of 2022 onward.
+    carry = advance_carry(keyed.where("season <= 2020"), None, *args)
+    carry = advance_carry(keyed.where("season = 2021"), carry, *args)
+    got = carried_history(keyed.where("season >= 2022"), carry, *args)
+    cols = KEYS + hist.history_columns()
+    want = hist.rolling_history(cohort).where("season >= 2022")
+    assert_same_rows(spark_rows(got.select(*cols)), spark_rows(want.select(*cols)))
+    fresh = carried_history(keyed.where("season <= 2021"), None, *args)
+    assert_same_rows(spark_rows(fresh.select(*cols)),
+                     spark_rows(hist.rolling_history(cohort).where("season <= 2021")
+                                .select(*cols)))

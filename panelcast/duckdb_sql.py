@@ -130,6 +130,13 @@ SELECT w.season, w.opponent_team, w.week,
           AND c.week < w.week) AS opp_yards_allowed_per_game
 FROM weeks w"""
 
+OPPONENT_STRENGTH_PER_GAME_SQL = f"""WITH {_COHORT}, games AS (
+  SELECT season, opponent_team, week, sum(receiving_yards) AS total
+  FROM cohort_rows WHERE week IS NOT NULL GROUP BY season, opponent_team, week)
+SELECT season, opponent_team, CAST(count(total) AS BIGINT) AS games,
+       avg(total) AS yards_allowed_per_game
+FROM games GROUP BY season, opponent_team"""
+
 _FIRST_GAME = """listings AS (
   SELECT season, week, home_team AS team, 0 AS away_rank, game_order,
          CASE WHEN CAST(total_line AS VARCHAR) IN ('nan', '-nan') THEN NULL
@@ -379,6 +386,7 @@ ORACLES: dict[str, str] = {
     "opponent_strength": OPPONENT_STRENGTH_SQL,
     "opponent_strength_enrich": OPPONENT_STRENGTH_ENRICH_SQL,
     "opponent_strength_prior_weeks": OPPONENT_STRENGTH_PRIOR_WEEKS_SQL,
+    "opponent_strength_per_game": OPPONENT_STRENGTH_PER_GAME_SQL,
     "team_week_first_game": TEAM_WEEK_FIRST_GAME_SQL,
     "game_context_lookup": GAME_CONTEXT_SQL,
     "schedule_conflicts": SCHEDULE_CONFLICTS_SQL,

@@ -161,6 +161,12 @@ def opponent_strength_prior_weeks_table(spark: SparkSession, data_dir: str) -> D
     return opponent_strength_prior_weeks(cohort_rows(spark, data_dir))
 
 
+def opponent_strength_per_game_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per season and defense: receiver yards allowed per game, from per-game totals."""
+    from panelcast.operators.opponent import opponent_strength_per_game
+    return opponent_strength_per_game(cohort_rows(spark, data_dir))
+
+
 def team_week_first_game(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_game(schedules_table(spark, data_dir))
 
@@ -441,6 +447,12 @@ def holdout_prediction_table(spark: SparkSession, data_dir: str,
     return _holdout_predictions(spark, data_dir, test_season)
 
 
+def holdout_residuals_by_prediction_decile(spark: SparkSession, data_dir: str,
+                                           test_season: int = DEFAULT_TEST_SEASON) -> DataFrame:
+    """Residual mean and spread per decile of each compared model's held-out prediction."""
+    return sc.residuals_by_decile(_holdout_predictions(spark, data_dir, test_season))
+
+
 def model_comparison(spark: SparkSession, data_dir: str,
                      test_season: int = DEFAULT_TEST_SEASON) -> DataFrame:
     return sc.model_comparison(_holdout_predictions(spark, data_dir, test_season))

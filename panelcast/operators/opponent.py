@@ -45,3 +45,18 @@ def opponent_strength_prior_weeks(cohort: DataFrame, value: str = "receiving_yar
     return per_week.select(
         "season", "opponent_team", "week",
         F.when(n > 0, s / n).cast(T.DoubleType()).alias(STRENGTH))
+
+
+def opponent_strength_per_game(cohort: DataFrame, value: str = "receiving_yards") -> DataFrame:
+    """Receiver yards a defense allows per game: per-game team totals, then their mean.
+
+    A game is one (season, week, opponent_team); rows without a week cannot be
+    placed in a game and are left out. Games whose rows have no present value
+    do not count. Partial sums per game come first, so no group holds rows.
+    """
+    per_game = (cohort.where(F.col("week").isNotNull())
+                .groupBy("season", "opponent_team", "week")
+                .agg(F.sum(F.col(value).cast(T.DoubleType())).alias("_total")))
+    return (per_game.groupBy("season", "opponent_team")
+            .agg(F.count(F.col("_total")).cast(T.LongType()).alias("games"),
+                 F.avg("_total").alias("yards_allowed_per_game")))

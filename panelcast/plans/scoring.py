@@ -79,3 +79,27 @@ def holdout_predictions(matrix: DataFrame, nodes: DataFrame, ridge: PipelineMode
 def model_comparison(predictions: DataFrame) -> DataFrame:
     return (predictions.groupBy("model").agg(*error_aggs(LABEL))
             .select("model", "n_test", "mae", "rmse"))
+
+
+def residuals_by_decile(predictions: DataFrame, buckets: int = 10,
+                        accuracy: int = 10000) -> DataFrame:
+    """Held-out residuals per model and decile of the model's own prediction.
+
+    Decile cut points come from approximate quantiles per model (one small row
+    per model, broadcast), so no global sort or single-partition window is
+    needed; a row's decile is one plus the number of cut points below its
+    prediction.
+    """
+    probs = [i / buckets for i in range(1, buckets)]
+    cuts = predictions.groupBy("model").agg(
+        F.percentile_approx("prediction", probs, accuracy).alias("_cuts"))
+    decile = (F.size(F.filter("_cuts", lambda c: c < F.col("prediction"))) + 1)
+    resid = F.col(LABEL) - F.col("prediction")
+    return (predictions.join(F.broadcast(cuts), "model")
+            .groupBy("model", decile.cast(T.IntegerType()).alias("decile"))
+            .agg(F.count(F.lit(1)).cast(T.LongType()).alias("n"),
+                 F.avg("prediction").alias("mean_prediction"),
+                 F.avg(LABEL).alias("mean_actual"),
+                 F.avg(resid).alias("mean_residual"),
+                 F.avg(F.abs(resid)).alias("mae"),
+                 F.sqrt(F.avg(resid * resid)).alias("rmse")))

@@ -18,6 +18,7 @@ JOBS = {
     "opponent_strength": jobs.opponent_strength_table,
     "opponent_strength_enrich": jobs.opponent_strength_enrich,
     "opponent_strength_prior_weeks": jobs.opponent_strength_prior_weeks_table,
+    "opponent_strength_per_game": jobs.opponent_strength_per_game_table,
     "team_week_first_game": jobs.team_week_first_game,
     "game_context_lookup": jobs.game_context_lookup,
     "schedule_conflicts": jobs.schedule_conflicts,

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from panelcast.functions.text import matchup, whole_number_text
 from panelcast.operators import trees
-from panelcast.operators.ordering import global_positions
+from panelcast.operators.ordering import global_positions, positions_within
 from panelcast.plans.features import SOURCE_UPDATED_AT
 from panelcast.schema import MODEL_INPUTS, ROW_KEYS
 from panelcast.workspace import checkpointed
@@ -66,8 +66,13 @@ def unmatched_requests(requests: DataFrame, matrix: DataFrame) -> DataFrame:
     return _requested_games(requests).join(keys, ["player_name", "season", "week"], "left_anti")
 
 
-def season_history(requests: DataFrame, matrix: DataFrame) -> DataFrame:
-    """For each request with a name and season, that name's whole season, week by week."""
+def season_history(requests: DataFrame, matrix: DataFrame,
+                   hot_threshold: int = 1_000_000) -> DataFrame:
+    """For each request with a name and season, that name's whole season, week by week.
+
+    A request whose name matches more than ``hot_threshold`` rows is numbered
+    from a distributed global ordering rather than one window task.
+    """
     asks = (requests.where(F.col("player_name").isNotNull() & F.col("season").isNotNull())
             .select("request_id", "player_name", "season"))
     rows = asks.join(matrix, ["player_name", "season"])
@@ -78,9 +83,9 @@ def season_history(requests: DataFrame, matrix: DataFrame) -> DataFrame:
     # values shown so the numbering is deterministic.
     order += [F.col(c).asc() for c in ("opponent_team", "receiving_yards_roll3",
                                        "receiving_yards_roll5", "receiving_yards")]
-    w = Window.partitionBy("request_id").orderBy(*order)
-    return rows.select(
-        "request_id", F.row_number().over(w).cast(T.IntegerType()).alias("position"),
+    numbered = positions_within(rows, "request_id", order, hot_threshold=hot_threshold)
+    return numbered.select(
+        "request_id", "position",
         "player_id", "week", F.col("opponent_team").alias("opponent"),
         F.col("receiving_yards_roll3").alias("yards_roll3"),
         F.col("receiving_yards_roll5").alias("yards_roll5"),

@@ -17,3 +17,17 @@ def test_positions_match_sorted_order(spark):
     assert sorted(r["position"] for r in got) == list(range(1, len(names) + 1))
     plan = global_positions(df, [F.col("name").asc()])._jdf.queryExecution().toString()
     assert "WindowExec" not in plan or "partitionSpec=[]" not in plan
+
+
+def test_positions_within_hot_groups_match_windows(spark):
+    from pyspark.sql import Window
+    from panelcast.operators.ordering import positions_within
+    rng = random.Random(3)
+    rows = [(rng.choice(["a", "a", "a", "b", "c"]), rng.randint(1, 9), rng.random())
+            for _ in range(300)]
+    df = spark.createDataFrame(rows, "k string, week int, v double").repartition(5)
+    order = [F.col("week").asc(), F.col("v").asc()]
+    want = df.select("*", F.row_number().over(Window.partitionBy("k").orderBy(*order))
+                     .alias("position"))
+    got = positions_within(df, "k", order, hot_threshold=50)
+    assert sorted(got.collect()) == sorted(want.collect())

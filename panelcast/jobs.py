@@ -31,8 +31,8 @@ from panelcast.plans import features as feat
 from panelcast.plans import profile as prof
 from panelcast.plans import scoring as sc
 from panelcast.plans import training as tr
-from panelcast.schema import (DEFAULT_SEASONS, DEFAULT_TEST_SEASON, MATRIX_COLUMNS, SCHEDULE_COLUMNS,
-                              STATS_COLUMNS, STATS_ROW_KEYS, STATS_SCHEMA, cast_to)
+from panelcast.schema import (DEFAULT_SEASONS, DEFAULT_TEST_SEASON, MATRIX_COLUMNS,
+                              SCHEDULE_COLUMNS, STATS_COLUMNS, STATS_ROW_KEYS, STATS_SCHEMA, cast_to)
 from panelcast.sources.models import load_tree_nodes
 from panelcast.sources.requests import load_card_requests
 from panelcast.sources.schedules import clean_schedules, ingest_schedules
@@ -51,6 +51,7 @@ def stats_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def schedules_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Schedules with fixed types and NaN lines as null."""
     return clean_schedules(spark.read.parquet(table_path(data_dir, "schedules")))
 
 
@@ -87,6 +88,7 @@ def stored_matrix(spark: SparkSession, data_dir: str, leak_free: bool = False,
 
 
 def cohort_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Receiver cohort rows with the four advanced metrics present."""
     return feat.receiver_rows(stats_table(spark, data_dir))
 
 
@@ -112,6 +114,7 @@ def stats_clean_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def schedules_clean_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the schedules, then read them back with fixed types and NaN as null."""
     landed = schedules_ingest(spark, data_dir)
     return clean_schedules(landed).select(*SCHEDULE_COLUMNS)
 
@@ -130,17 +133,20 @@ def required_metrics_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def player_game_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """1-based position of each keyed cohort row in its player's history."""
     out = hist.game_index(cohort_rows(spark, data_dir), hot_threshold=hist.HOT_ENTITY_ROWS)
     return out.select(*STATS_ROW_KEYS, "game_index")
 
 
 def prior_game_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six metrics of each row's previous cohort row of the same player."""
     out = hist.previous_values(cohort_rows(spark, data_dir),
                                hot_threshold=hist.HOT_ENTITY_ROWS)
     return out.select(*STATS_ROW_KEYS, *[f"prev_{m}" for m in hist.ROLLED_METRICS])
 
 
 def rolling_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prior-3 and prior-5 means of six metrics and two expanding means per row."""
     out = hist.rolling_history(cohort_rows(spark, data_dir), hot_threshold=hist.HOT_ENTITY_ROWS)
     return out.select(*STATS_ROW_KEYS, *hist.history_columns())
 
@@ -148,16 +154,19 @@ def rolling_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- context
 
 def opponent_strength_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean receiver yards per row allowed by each defense over its season."""
     return opponent_strength(cohort_rows(spark, data_dir))
 
 
 def opponent_strength_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cohort row with its season's opponent strength attached."""
     cohort = cohort_rows(spark, data_dir)
     out = with_opponent_strength(cohort, opponent_strength(cohort))
     return out.select(*STATS_ROW_KEYS, "opponent_team", "opp_yards_allowed_per_game")
 
 
 def opponent_strength_prior_weeks_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Opponent strength from the season's strictly earlier weeks only."""
     return opponent_strength_prior_weeks(cohort_rows(spark, data_dir))
 
 
@@ -168,16 +177,19 @@ def opponent_strength_per_game_table(spark: SparkSession, data_dir: str) -> Data
 
 
 def team_week_first_game(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listed team-week resolved to its first listed schedule row."""
     return first_game(schedules_table(spark, data_dir))
 
 
 def game_context_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Home/away flag, betting total and implied points for every cohort row."""
     cohort = cohort_rows(spark, data_dir)
     out = with_game_context(cohort, first_game(schedules_table(spark, data_dir)))
     return out.select(*STATS_ROW_KEYS, "is_home", "total_line", "team_implied_total")
 
 
 def schedule_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Team-weeks listed by several schedule rows, with the row chosen."""
     return conflicts(schedules_table(spark, data_dir))
 
 
@@ -196,14 +208,17 @@ def feature_build_leak_free(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first five matrix rows in player order."""
     return feat.preview(feature_matrix(spark, data_dir, keep_source_order=True))
 
 
 def matrix_drop_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per season, why cohort rows fail to reach the matrix."""
     return feat.drop_reasons(stats_table(spark, data_dir), schedules_table(spark, data_dir))
 
 
 def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 16 ordered model inputs and the label of every matrix row."""
     return feat.design_matrix(stored_matrix(spark, data_dir))
 
 
@@ -211,31 +226,37 @@ def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_summary(spark: SparkSession, data_dir: str,
                   test_season: int = DEFAULT_TEST_SEASON) -> DataFrame:
+    """Rows and season span of the training and test sides."""
     return ev.split_summary(stored_matrix(spark, data_dir), test_season)
 
 
 def baseline_holdout_error(spark: SparkSession, data_dir: str,
                            test_season: int = DEFAULT_TEST_SEASON) -> DataFrame:
+    """MAE and RMSE of the prior-3 baseline on the test season."""
     return ev.baseline_holdout_error(stored_matrix(spark, data_dir), test_season)
 
 
 def holdout_error_by_week(spark: SparkSession, data_dir: str,
                           test_season: int = DEFAULT_TEST_SEASON) -> DataFrame:
+    """The baseline's holdout error broken down by week."""
     return ev.holdout_error_by_week(stored_matrix(spark, data_dir), test_season)
 
 
 def holdout_report_text(spark: SparkSession, data_dir: str,
                         test_season: int = DEFAULT_TEST_SEASON) -> DataFrame:
+    """The training summary as values and printed text."""
     return ev.holdout_report_text(stored_matrix(spark, data_dir), test_season)
 
 
 def table_row_counts(spark: SparkSession, data_dir: str,
                      test_season: int = DEFAULT_TEST_SEASON) -> DataFrame:
+    """Landed row counts, matrix shape, split sizes and first season."""
     return prof.table_row_counts(stats_table(spark, data_dir), schedules_table(spark, data_dir),
                                  stored_matrix(spark, data_dir), test_season)
 
 
 def stats_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per season: repeats, missing ids, repeated player-weeks, missing metrics."""
     raw = cast_to(spark.read.parquet(table_path(data_dir, "weekly_stats")), STATS_SCHEMA)
     return prof.stats_quality_profile(raw)
 
@@ -243,21 +264,25 @@ def stats_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- tree ensembles
 
 def tree_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The node table of fitted tree ensembles."""
     return load_tree_nodes(spark, table_path(data_dir, "tree_nodes"))
 
 
 def tree_ensemble_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every matrix row scored by every ensemble in the node table."""
     return sc.score_models(stored_matrix(spark, data_dir), tree_nodes(spark, data_dir))
 
 
 def given_model_holdout_error(spark: SparkSession, data_dir: str,
                               test_season: int = DEFAULT_TEST_SEASON) -> DataFrame:
+    """MAE and RMSE of each node-table ensemble on the test season."""
     return sc.given_model_holdout_error(stored_matrix(spark, data_dir),
                                         tree_nodes(spark, data_dir), test_season)
 
 
 def tree_holdout_error_curve(spark: SparkSession, data_dir: str,
                              test_season: int = DEFAULT_TEST_SEASON) -> DataFrame:
+    """Holdout RMSE after each boosting round of each ensemble."""
     return sc.holdout_error_curve(stored_matrix(spark, data_dir), tree_nodes(spark, data_dir),
                                   test_season)
 
@@ -267,6 +292,7 @@ def tree_holdout_error_curve(spark: SparkSession, data_dir: str,
 def tree_shapley_contributions(spark: SparkSession, data_dir: str,
                                season: int = attr.DEFAULT_SEASON,
                                model_name: str = attr.SERVED_MODEL) -> DataFrame:
+    """Exact path-dependent Shapley values of a season's matrix rows."""
     return attr.season_contributions(stored_matrix(spark, data_dir),
                                      tree_nodes(spark, data_dir), season, model_name)
 
@@ -274,12 +300,14 @@ def tree_shapley_contributions(spark: SparkSession, data_dir: str,
 def attribution_importance(spark: SparkSession, data_dir: str,
                            season: int = attr.DEFAULT_SEASON,
                            model_name: str = attr.SERVED_MODEL) -> DataFrame:
+    """Inputs ranked by mean absolute Shapley value over a season."""
     return attr.importance(tree_shapley_contributions(spark, data_dir, season, model_name))
 
 
 def attribution_value_pairs(spark: SparkSession, data_dir: str,
                             season: int = attr.DEFAULT_SEASON,
                             model_name: str = attr.SERVED_MODEL) -> DataFrame:
+    """Each contribution beside its input value and the input's rank."""
     long = attr.checkpointed_contributions(stored_matrix(spark, data_dir),
                                            tree_nodes(spark, data_dir), season, model_name)
     return attr.value_pairs(long, attr.importance(long))
@@ -288,12 +316,14 @@ def attribution_value_pairs(spark: SparkSession, data_dir: str,
 def attribution_dependence_summary(spark: SparkSession, data_dir: str,
                                    season: int = attr.DEFAULT_SEASON,
                                    model_name: str = attr.SERVED_MODEL) -> DataFrame:
+    """Per input: mean contribution, covariance with the value, quantiles."""
     long = tree_shapley_contributions(spark, data_dir, season, model_name)
     return attr.dependence_summary(long)
 
 
 def attribution_waterfall_steps(spark: SparkSession, data_dir: str,
                                 model_name: str = attr.SERVED_MODEL) -> DataFrame:
+    """Contribution steps from base value to prediction per found request."""
     long = app.card_contributions(card_requests(spark, data_dir),
                                   stored_matrix(spark, data_dir),
                                   tree_nodes(spark, data_dir), model_name)
@@ -303,26 +333,32 @@ def attribution_waterfall_steps(spark: SparkSession, data_dir: str,
 # ---------------------------------------------------------------- app lookups
 
 def card_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Card requests, one row per request id."""
     return load_card_requests(spark, table_path(data_dir, "card_requests"))
 
 
 def player_name_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct player names in code-point order, numbered."""
     return app.player_names(stored_matrix(spark, data_dir))
 
 
 def player_seasons_desc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each player name's seasons, newest first."""
     return app.seasons_desc(stored_matrix(spark, data_dir))
 
 
 def player_season_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each player name's weeks within a season, ascending."""
     return app.season_weeks(stored_matrix(spark, data_dir))
 
 
 def matchup_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each matrix row's opponent with its home or away side."""
     return app.matchup_labels(stored_matrix(spark, data_dir))
 
 
 def player_game_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matrix rows selected by each request's name, season and week."""
     requests = card_requests(spark, data_dir)
     matrix = stored_matrix(spark, data_dir)
     missing = app.unmatched_requests(requests, matrix).count()
@@ -332,12 +368,14 @@ def player_game_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def player_season_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Week-by-week history of each requested name and season."""
     return app.season_history(card_requests(spark, data_dir),
                               stored_matrix(spark, data_dir))
 
 
 def game_card_batch(spark: SparkSession, data_dir: str,
                     model_name: str = app.SERVED_MODEL) -> DataFrame:
+    """Prediction, outcome and matchup for every distinct request."""
     return app.game_cards(card_requests(spark, data_dir),
                           stored_matrix(spark, data_dir),
                           tree_nodes(spark, data_dir), model_name)
@@ -363,6 +401,7 @@ def ridge_fit(spark: SparkSession, data_dir: str,
 
 def ridge_holdout_eval(spark: SparkSession, data_dir: str,
                        test_season: int = DEFAULT_TEST_SEASON) -> DataFrame:
+    """Fit ridge on the training seasons and score the test season."""
     ws, split = _training_inputs(spark, data_dir, test_season)
     try:
         row = tr.ridge_error(tr.fit_ridge(split, ws), split)
@@ -400,6 +439,7 @@ def boosted_param_search(spark: SparkSession, data_dir: str,
 
 def tuned_model_refit(spark: SparkSession, data_dir: str,
                       test_season: int = DEFAULT_TEST_SEASON, n_trials: int = 50) -> DataFrame:
+    """Refit the best searched settings and score the test season."""
     ws, split = _training_inputs(spark, data_dir, test_season)
     try:
         trials = tr.param_search(split, ws, n_trials)
@@ -444,6 +484,7 @@ def _holdout_predictions(spark: SparkSession, data_dir: str, test_season: int) -
 
 def holdout_prediction_table(spark: SparkSession, data_dir: str,
                              test_season: int = DEFAULT_TEST_SEASON) -> DataFrame:
+    """Every test row's prediction and error under each compared model."""
     return _holdout_predictions(spark, data_dir, test_season)
 
 
@@ -455,6 +496,7 @@ def holdout_residuals_by_prediction_decile(spark: SparkSession, data_dir: str,
 
 def model_comparison(spark: SparkSession, data_dir: str,
                      test_season: int = DEFAULT_TEST_SEASON) -> DataFrame:
+    """Baseline, ridge and the two node-table ensembles on the test season."""
     return sc.model_comparison(_holdout_predictions(spark, data_dir, test_season))
 
 
@@ -492,6 +534,7 @@ def stats_stream_land(spark: SparkSession, data_dir: str, seasons=DEFAULT_SEASON
 
 def schedules_stream_land(spark: SparkSession, data_dir: str,
                           seasons=DEFAULT_SEASONS) -> DataFrame:
+    """Land the schedules as a stream (exactly once, resumable) and return the table."""
     from panelcast.streaming.landing import land_schedules_stream
     ws = Workspace.for_dataset(spark, data_dir)
     return land_schedules_stream(spark, table_path(data_dir, "schedules"),

@@ -14,7 +14,6 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from panelcast.plans import app
 from panelcast.schema import REQUEST_SCHEMA, cast_to

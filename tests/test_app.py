@@ -3,7 +3,6 @@
 import pandas as pd
 import pytest
 
-from panelcast.operators import trees
 from panelcast.plans import app, attribution as attr, features as feat
 from tests.test_features import golden_tables
 from tests.test_trees import FIXTURE_NODES

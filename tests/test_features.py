@@ -1,7 +1,6 @@
 """The feature matrix: a hand-derived golden panel, plan shape, and history laws."""
 
 import datetime as dt
-import math
 
 import pandas as pd
 import pytest

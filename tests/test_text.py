@@ -1,6 +1,5 @@
 """Card and report text: exact binary rounding, ties to even, signs near zero."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from panelcast.functions.text import (matchup, one_decimal_text, thousands_text,

@@ -14,6 +14,7 @@ Shapley values are both sums over trees, so chunk results add up exactly.
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -27,6 +28,8 @@ from pyspark.sql import types as T
 from panelcast.schema import MODEL_INPUTS, NODE_COLUMNS
 from panelcast.session import ship_package
 
+log = logging.getLogger(__name__)
+
 MAX_NODES_PER_CHUNK = 2_000_000
 ROW_BLOCK = 2048
 SHAP_CELLS = 1_000_000
@@ -57,6 +60,7 @@ class CompiledTrees:
     path_lo: np.ndarray      # (L, D) row satisfies lo < x <= hi
     path_hi: np.ndarray      # (L, D)
     path_z: np.ndarray       # (L, D) product of cover fractions, 1 as padding
+    undefined_parts: int = 0  # nodes or links the table leaves undefined
 
     @property
     def n_trees(self) -> int:
@@ -108,6 +112,8 @@ class CompiledTrees:
         L, D = self.path_feat.shape
         phi = np.zeros((n, n_inputs), dtype=np.float64)
         pred = np.zeros(n, dtype=np.float64)
+        if self.undefined_parts:
+            return np.full((n, n_inputs), np.nan), self.predict(X)
         if L == 0:
             return phi, pred
         if D == 0:
@@ -175,47 +181,65 @@ class CompiledTrees:
         return table
 
 
+def _missing(v) -> bool:
+    return v is None or v is pd.NA or (isinstance(v, float) and math.isnan(v))
+
+
 def compile_trees(nodes: pd.DataFrame, inputs: Sequence[str] = MODEL_INPUTS,
                   name: str = "") -> CompiledTrees:
-    """Validate one model's nodes and flatten them into arrays."""
+    """Flatten one model's nodes into arrays.
+
+    A node without a feature is a leaf. Parts the table leaves undefined (a
+    leaf without a value, a split without a threshold or a known input, a
+    child id with no node, a tree without node 0) lead to an undefined leaf:
+    rows that reach it get no prediction from the model, and the model's
+    Shapley values are undefined for every row.
+    """
     pos = {f: i for i, f in enumerate(inputs)}
     nodes = nodes.sort_values(["tree_id", "node_id"]).reset_index(drop=True)
     key = {(int(t), int(nid)): i for i, (t, nid) in
            enumerate(zip(nodes["tree_id"], nodes["node_id"]))}
     N = len(nodes)
-    feature = np.full(N, -1, dtype=np.int64)
-    threshold = np.zeros(N)
-    left = np.arange(N, dtype=np.int64)
-    right = np.arange(N, dtype=np.int64)
-    value = np.zeros(N)
-    cover = nodes["cover"].to_numpy(dtype=np.float64)
+    undefined = N              # index of the shared undefined leaf
+    feature = np.full(N + 1, -1, dtype=np.int64)
+    threshold = np.zeros(N + 1)
+    left = np.arange(N + 1, dtype=np.int64)
+    right = np.arange(N + 1, dtype=np.int64)
+    value = np.zeros(N + 1)
+    value[undefined] = np.nan
+    cover = np.append(nodes["cover"].to_numpy(dtype=np.float64), np.nan)
     tree_col = nodes["tree_id"].to_numpy()
+    broken = 0
+
+    def child(tree_id, child_id) -> int:
+        if _missing(child_id):
+            return undefined
+        return key.get((int(tree_id), int(child_id)), undefined)
+
     for i, row in enumerate(nodes.itertuples(index=False)):
-        if row.feature is not None and not (isinstance(row.feature, float)
-                                            and math.isnan(row.feature)):
-            if row.feature not in pos:
-                raise ModelError(f"{name}: unknown input {row.feature!r}")
-            try:
-                left[i] = key[(int(row.tree_id), int(row.left_child))]
-                right[i] = key[(int(row.tree_id), int(row.right_child))]
-            except (KeyError, TypeError, ValueError) as exc:
-                raise ModelError(f"{name}: tree {row.tree_id} node {row.node_id} "
-                                 f"has a missing child") from exc
+        if not _missing(row.feature):
+            if row.feature not in pos or _missing(row.threshold):
+                value[i] = np.nan
+                broken += 1
+                continue
+            left[i] = child(row.tree_id, row.left_child)
+            right[i] = child(row.tree_id, row.right_child)
+            broken += int(left[i] == undefined) + int(right[i] == undefined)
             feature[i] = pos[row.feature]
             threshold[i] = float(row.threshold)
+        elif _missing(row.value):
+            value[i] = np.nan
+            broken += 1
         else:
-            if row.value is None or (isinstance(row.value, float) and math.isnan(row.value)):
-                raise ModelError(f"{name}: leaf {row.tree_id}/{row.node_id} has no value")
             value[i] = float(row.value)
     trees = np.unique(tree_col)
     roots = np.empty(len(trees), dtype=np.int64)
     weights = np.empty(len(trees))
     for j, t in enumerate(trees):
-        if (int(t), 0) not in key:
-            raise ModelError(f"{name}: tree {t} has no root node 0")
-        roots[j] = key[(int(t), 0)]
-        weights[j] = float(nodes.loc[roots[j], "tree_weight"])
-    tree_pos = {int(t): j for j, t in enumerate(trees)}
+        roots[j] = key.get((int(t), 0), undefined)
+        broken += int(roots[j] == undefined)
+        weights[j] = float(nodes["tree_weight"].iloc[roots[j] if roots[j] < N else
+                                                     int(np.nonzero(tree_col == t)[0][0])])
 
     # Depth-first walk: leaf paths with conditions merged per feature.
     leaf_value, paths, depth = [], [], 0
@@ -227,21 +251,21 @@ def compile_trees(nodes: pd.DataFrame, inputs: Sequence[str] = MODEL_INPUTS,
             if d > N:
                 raise ModelError(f"{name}: tree {t} has a cycle")
             if feature[i] < 0:
-                leaf_value.append(weights[tree_pos[int(tree_col[i])]] * value[i])
+                leaf_value.append(weights[j] * value[i])
                 paths.append(conds)
                 continue
             f, thr = int(feature[i]), threshold[i]
             parent = cover[i]
-            for child, go_left in ((left[i], True), (right[i], False)):
+            for nxt, go_left in ((left[i], True), (right[i], False)):
                 lo, hi, z = conds.get(f, (-np.inf, np.inf, 1.0))
-                frac = cover[child] / parent if parent > 0 else 0.0
+                frac = cover[nxt] / parent if parent > 0 else 0.0
                 if go_left:
                     hi = min(hi, thr)
                 else:
                     lo = max(lo, thr)
                 nc = dict(conds)
                 nc[f] = (lo, hi, z * frac)
-                stack.append((child, nc, d + 1))
+                stack.append((nxt, nc, d + 1))
     D = max((len(p) for p in paths), default=0)
     L = len(paths)
     path_feat = np.full((L, D), -1, dtype=np.int64)
@@ -253,7 +277,7 @@ def compile_trees(nodes: pd.DataFrame, inputs: Sequence[str] = MODEL_INPUTS,
             path_feat[li, k], path_lo[li, k], path_hi[li, k], path_z[li, k] = f, lo, hi, z
     return CompiledTrees(name, trees.astype(np.int64), weights, roots, feature, threshold,
                          left, right, value, depth, np.asarray(leaf_value, dtype=np.float64),
-                         path_feat, path_lo, path_hi, path_z)
+                         path_feat, path_lo, path_hi, path_z, broken)
 
 
 # ---------------------------------------------------------------- loading
@@ -289,6 +313,10 @@ def load_model_chunks(nodes: DataFrame, model_name: str, inputs: Sequence[str] =
     for lo, hi in chunks:
         part = (model.where(F.col("tree_id").between(lo, hi)).select(*NODE_COLUMNS).toPandas())
         out.append(compile_trees(part, inputs, model_name))
+    broken = sum(c.undefined_parts for c in out)
+    if broken:
+        log.warning("model %s has %d undefined nodes or links: rows reaching them get no "
+                    "prediction and its Shapley values are undefined", model_name, broken)
     return out
 
 
@@ -306,6 +334,11 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
+def _nullable(values) -> pd.Series:
+    """Doubles with NaN as missing, so undefined results reach Spark as null."""
+    return pd.Series(np.asarray(values, dtype=np.float64)).astype("Float64")
+
+
 def _input_matrix(pdf: pd.DataFrame, inputs: Sequence[str]) -> np.ndarray:
     return pdf[list(inputs)].to_numpy(dtype=np.float64, na_value=np.nan)
 
@@ -325,7 +358,8 @@ def _apply_chunks(df: DataFrame, chunks: list[CompiledTrees], inputs: Sequence[s
             model = bc.value
             for pdf in batches:
                 X = _input_matrix(pdf, cols)
-                pdf[out_field] = pdf[out_field].to_numpy() + kernel(model, X)
+                current = pdf[out_field].to_numpy(dtype=np.float64, na_value=np.nan)
+                pdf[out_field] = _nullable(current + kernel(model, X)).array
                 yield pdf
 
         acc = acc.mapInPandas(run, schema)
@@ -342,8 +376,9 @@ def round_errors(df: DataFrame, chunks: list[CompiledTrees], label: str = "label
                  inputs: Sequence[str] = MODEL_INPUTS) -> DataFrame:
     """Squared error after each boosting round k, pre-aggregated per batch.
 
-    Emits one row per (batch, k) with the partial sum of squared errors and the
-    row count; the caller sums them per k. Trees are taken in tree_id order.
+    Emits one row per (batch, k) with the partial sum of squared errors, the
+    row count and the number of rows whose error is undefined; the caller sums
+    them per k. Trees are taken in tree_id order.
     """
     spark = df.sparkSession
     ship_package(spark)
@@ -353,7 +388,8 @@ def round_errors(df: DataFrame, chunks: list[CompiledTrees], label: str = "label
     total = int(offsets[-1])
     schema = T.StructType([T.StructField("trees", T.IntegerType(), False),
                            T.StructField("sse", T.DoubleType(), False),
-                           T.StructField("n", T.LongType(), False)])
+                           T.StructField("n", T.LongType(), False),
+                           T.StructField("undefined", T.LongType(), False)])
     cols = list(inputs)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -364,13 +400,18 @@ def round_errors(df: DataFrame, chunks: list[CompiledTrees], label: str = "label
             y = pdf[label].to_numpy(dtype=np.float64)
             running = np.zeros(len(pdf))
             sse = np.empty(total)
+            undefined = np.empty(total, dtype=np.int64)
             for bc, start in zip(bcs, offsets[:-1]):
                 per_tree = bc.value.tree_outputs(X)
                 cum = np.cumsum(per_tree, axis=1) + running[:, None]
-                sse[start:start + per_tree.shape[1]] = ((y[:, None] - cum) ** 2).sum(axis=0)
+                sq = (y[:, None] - cum) ** 2
+                end = start + per_tree.shape[1]
+                sse[start:end] = np.nansum(sq, axis=0)
+                undefined[start:end] = np.isnan(sq).sum(axis=0)
                 running = cum[:, -1]
             yield pd.DataFrame({"trees": np.arange(1, total + 1, dtype=np.int32), "sse": sse,
-                                "n": np.full(total, len(pdf), dtype=np.int64)})
+                                "n": np.full(total, len(pdf), dtype=np.int64),
+                                "undefined": undefined})
 
     return df.select(*cols, label).mapInPandas(run, schema)
 
@@ -400,9 +441,9 @@ def shapley_values(df: DataFrame, chunks: list[CompiledTrees],
                 phi += p
                 pred += y
             for i, c in enumerate(phi_cols):
-                pdf[c] = phi[:, i]
-            pdf["base_value"] = base
-            pdf["prediction"] = pred
+                pdf[c] = _nullable(phi[:, i]).array
+            pdf["base_value"] = _nullable(np.full(len(pdf), base)).array
+            pdf["prediction"] = _nullable(pred).array
             yield pdf
 
     return df.mapInPandas(run, schema)

@@ -44,9 +44,11 @@ def holdout_error_curve(matrix: DataFrame, nodes: DataFrame,
     for name in trees.model_names(nodes):
         chunks = trees.load_model_chunks(nodes, name)
         curve = (trees.round_errors(test, chunks, label="label")
-                 .groupBy("trees").agg(F.sum("sse").alias("sse"), F.sum("n").alias("n"))
+                 .groupBy("trees").agg(F.sum("sse").alias("sse"), F.sum("n").alias("n"),
+                                       F.sum("undefined").alias("undefined"))
                  .select(F.lit(name).alias("model_name"), "trees",
-                         F.sqrt(F.col("sse") / F.col("n")).alias("rmse")))
+                         F.when(F.col("undefined") == 0, F.sqrt(F.col("sse") / F.col("n")))
+                         .alias("rmse")))
         out = curve if out is None else out.unionByName(curve)
     return out
 

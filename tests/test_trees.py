@@ -109,13 +109,11 @@ def test_shapley_matches_subset_enumeration(seed):
     np.testing.assert_allclose(model.base_value + phi.sum(axis=1), pred, atol=1e-9)
 
 
-def test_invalid_models_are_rejected():
-    bad = FIXTURE_NODES[FIXTURE_NODES.node_id != 4]
+def test_cyclic_models_are_rejected():
+    cyclic = FIXTURE_NODES.copy()
+    cyclic.loc[cyclic.node_id == 2, "left_child"] = 0
     with pytest.raises(trees.ModelError):
-        trees.compile_trees(bad, INPUTS, "m")
-    no_root = FIXTURE_NODES.assign(node_id=FIXTURE_NODES.node_id + 10)
-    with pytest.raises(trees.ModelError):
-        trees.compile_trees(no_root, INPUTS, "m")
+        trees.compile_trees(cyclic, INPUTS, "m")
 
 
 def test_spark_stages_match_kernels_and_chunks_add_up(spark):
@@ -156,3 +154,33 @@ def test_quadrature_fallback_matches_table(monkeypatch):
     quad_phi, quad_pred = trees.compile_trees(nodes, names, "r").shapley(X, 5)
     np.testing.assert_allclose(quad_phi, table_phi, atol=1e-10)
     np.testing.assert_allclose(quad_pred, table_pred, atol=1e-10)
+
+
+def test_undefined_parts_give_null_results_not_failures(spark):
+    names = INPUTS
+    broken = FIXTURE_NODES.copy()
+    broken.loc[broken.node_id == 4, "value"] = None          # a leaf without a value
+    model = trees.compile_trees(broken, names, "m")
+    assert model.undefined_parts == 1
+    X = np.array([[1, 1, 0], [1, 0, 0], [0, 1, 0]], dtype=float)
+    pred = model.predict(X)
+    assert np.isnan(pred[0]) and list(pred[1:]) == [20.0, 10.0]
+    phi, _ = model.shapley(X, 3)
+    assert np.isnan(phi).all()
+    rows = spark.createDataFrame(pd.DataFrame(X, columns=names).assign(rid=[0, 1, 2]))
+    nodes_df = spark.createDataFrame(broken.astype(object).where(broken.notna(), None),
+                                     "model_name string, tree_id int, node_id int, "
+                                     "feature string, threshold double, left_child int, "
+                                     "right_child int, cover double, value double, "
+                                     "tree_weight double")
+    chunks = trees.load_model_chunks(nodes_df, "m", names)
+    got = {r["rid"]: r["prediction"] for r in trees.score(rows, chunks, names).collect()}
+    assert got == {0: None, 1: 20.0, 2: 10.0}
+    wide = trees.shapley_values(rows, chunks, names).collect()
+    assert all(r["phi_0"] is None and r["base_value"] is None for r in wide)
+    # A missing child and a missing root are undefined too.
+    no_child = FIXTURE_NODES.copy()
+    no_child.loc[no_child.node_id == 2, "right_child"] = 9
+    assert trees.compile_trees(no_child, names, "m").undefined_parts == 1
+    no_root = FIXTURE_NODES[FIXTURE_NODES.node_id != 0]
+    assert np.isnan(trees.compile_trees(no_root, names, "m").predict(X)).all()

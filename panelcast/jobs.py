@@ -31,8 +31,9 @@ from panelcast.plans import features as feat
 from panelcast.plans import profile as prof
 from panelcast.plans import scoring as sc
 from panelcast.plans import training as tr
-from panelcast.schema import (DEFAULT_SEASONS, DEFAULT_TEST_SEASON, MATRIX_COLUMNS,
-                              SCHEDULE_COLUMNS, STATS_COLUMNS, STATS_ROW_KEYS, STATS_SCHEMA, cast_to)
+from panelcast.schema import (DEFAULT_SEASONS, DEFAULT_TEST_SEASON, LABEL, MATRIX_COLUMNS,
+                              MODEL_INPUTS, SCHEDULE_COLUMNS, STATS_COLUMNS, STATS_ROW_KEYS,
+                              STATS_SCHEMA, cast_to)
 from panelcast.sources.models import load_tree_nodes
 from panelcast.sources.requests import load_card_requests
 from panelcast.sources.schedules import clean_schedules, ingest_schedules
@@ -402,13 +403,10 @@ def ridge_fit(spark: SparkSession, data_dir: str,
 def ridge_holdout_eval(spark: SparkSession, data_dir: str,
                        test_season: int = DEFAULT_TEST_SEASON) -> DataFrame:
     """Fit ridge on the training seasons and score the test season."""
-    ws, split = _training_inputs(spark, data_dir, test_season)
-    try:
-        row = tr.ridge_error(tr.fit_ridge(split, ws), split)
-    finally:
-        split.release()
-    return spark.createDataFrame([(row["model"], row["n_test"], row["mae"], row["rmse"])],
-                                 "model string, n_test bigint, mae double, rmse double")
+    matrix = stored_matrix(spark, data_dir)
+    train, test = ev.split_by_season(matrix, test_season)
+    ridge = mdl.fit_ridge(train.select(LABEL, *MODEL_INPUTS))
+    return ev.holdout_error(ridge.transform(test.select(LABEL, *MODEL_INPUTS)), "ridge")
 
 
 def boosted_trees_fit(spark: SparkSession, data_dir: str,
@@ -473,13 +471,11 @@ def training_run_log(spark: SparkSession, data_dir: str,
 
 
 def _holdout_predictions(spark: SparkSession, data_dir: str, test_season: int) -> DataFrame:
-    ws, split = _training_inputs(spark, data_dir, test_season)
-    try:
-        ridge = tr.fit_ridge(split, ws)
-    finally:
-        split.release()
-    return sc.holdout_predictions(stored_matrix(spark, data_dir), tree_nodes(spark, data_dir),
-                                  ridge, test_season)
+    """Every held-out row under every compared model; ridge is fitted on the training seasons."""
+    matrix = stored_matrix(spark, data_dir)
+    train, _ = ev.split_by_season(matrix, test_season)
+    ridge = mdl.fit_ridge(train.select(LABEL, *MODEL_INPUTS))
+    return sc.holdout_predictions(matrix, tree_nodes(spark, data_dir), ridge, test_season)
 
 
 def holdout_prediction_table(spark: SparkSession, data_dir: str,

@@ -334,6 +334,18 @@ FROM flags f JOIN distinct_rows d ON f.season = d.season
 LEFT JOIN pw ON f.season = pw.season
 GROUP BY f.season"""
 
+HOT_PLAYER_REPORT_SQL = f"""WITH {_COHORT}, per_season AS (
+  SELECT season, count(*) AS season_rows FROM cohort_rows GROUP BY season
+), per_player AS (
+  SELECT season, player_id, count(*) AS rows FROM cohort_rows
+  WHERE player_id IS NOT NULL GROUP BY season, player_id
+)
+SELECT p.season, p.player_id, CAST(p.rows AS BIGINT) AS rows,
+       CAST(s.season_rows AS BIGINT) AS season_rows,
+       CAST(p.rows AS DOUBLE) / s.season_rows AS share
+FROM per_player p JOIN per_season s ON p.season = s.season
+WHERE CAST(p.rows AS DOUBLE) / s.season_rows > 0.05"""
+
 PLAYER_NAME_LIST_SQL = _with_matrix("""
 SELECT player_name, CAST(row_number() OVER (ORDER BY player_name COLLATE "binary")
                          AS INTEGER) AS position
@@ -403,6 +415,7 @@ ORACLES: dict[str, str] = {
     "holdout_report_text": REPORT_TEXT_SQL,
     "table_row_counts": TABLE_ROW_COUNTS_SQL,
     "stats_quality_profile": STATS_QUALITY_SQL,
+    "hot_player_report": HOT_PLAYER_REPORT_SQL,
     "player_name_list": PLAYER_NAME_LIST_SQL,
     "player_seasons_desc": PLAYER_SEASONS_SQL,
     "player_season_weeks": PLAYER_SEASON_WEEKS_SQL,

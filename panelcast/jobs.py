@@ -262,6 +262,11 @@ def stats_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return prof.stats_quality_profile(raw)
 
 
+def hot_player_report(spark: SparkSession, data_dir: str, min_share: float = 0.05) -> DataFrame:
+    """Player ids holding more than ``min_share`` of a season's cohort rows."""
+    return prof.hot_player_report(cohort_rows(spark, data_dir), min_share)
+
+
 # ---------------------------------------------------------------- tree ensembles
 
 def tree_nodes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,3 +77,21 @@ def stats_quality_profile(raw: DataFrame) -> DataFrame:
                     F.coalesce("repeated_player_weeks", F.lit(0)).cast(T.LongType())
                     .alias("repeated_player_weeks"),
                     "missing_required", "nan_rows", "cohort_rows"))
+
+
+def hot_player_report(cohort: DataFrame, min_share: float = 0.05) -> DataFrame:
+    """Per season, player ids holding more than ``min_share`` of the season's cohort rows.
+
+    These ids (a feed's placeholder, typically) are the ones whose history the
+    feature job splits across tasks once they outgrow one; the report lets
+    them be audited. Two small aggregates and a join on season.
+    """
+    keyed = cohort.where(F.col("player_id").isNotNull())
+    per_player = keyed.groupBy("season", "player_id").agg(
+        F.count(F.lit(1)).cast(T.LongType()).alias("rows"))
+    per_season = cohort.groupBy("season").agg(
+        F.count(F.lit(1)).cast(T.LongType()).alias("season_rows"))
+    return (per_player.join(per_season, "season")
+            .select("season", "player_id", "rows", "season_rows",
+                    (F.col("rows") / F.col("season_rows")).alias("share"))
+            .where(F.col("share") > min_share))

@@ -35,6 +35,7 @@ JOBS = {
     "holdout_report_text": jobs.holdout_report_text,
     "table_row_counts": jobs.table_row_counts,
     "stats_quality_profile": jobs.stats_quality_profile,
+    "hot_player_report": jobs.hot_player_report,
     "player_name_list": jobs.player_name_list,
     "player_seasons_desc": jobs.player_seasons_desc,
     "player_season_weeks": jobs.player_season_weeks,

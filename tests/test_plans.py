@@ -10,7 +10,8 @@ RELATIONAL = ["wr_cohort", "required_metrics_filter", "player_game_order", "prio
               "rolling_history_features", "opponent_strength_table", "opponent_strength_enrich",
               "opponent_strength_prior_weeks_table", "team_week_first_game",
               "game_context_lookup", "schedule_conflicts", "matrix_drop_reasons",
-              "stats_quality_profile", "feature_matrix"]
+              "stats_quality_profile", "feature_matrix", "opponent_strength_per_game_table",
+              "hot_player_report"]
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "PythonUDF",
              "CartesianProduct", "BroadcastNestedLoopJoin")
 

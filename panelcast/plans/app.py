@@ -124,6 +124,9 @@ def game_cards(requests: DataFrame, matrix: DataFrame, nodes: DataFrame,
         whole_number_text(F.col("receiving_yards")).alias("actual_text"),
         F.when(found, matchup(F.col("opponent_team"), F.col("is_home"))).alias("matchup"))
     if warn:
+        # One row per request: materialise once, so the warning count and the
+        # caller read the same computed cards.
+        out = checkpointed(out)
         missing = out.where(~F.col("found")).count()
         if missing:
             log.warning("%d game-card requests matched no game", missing)

@@ -72,3 +72,14 @@ def test_selectors(spark):
     assert seasons == [2025, 2024]
     weeks = {r["season"]: r["weeks"] for r in app.season_weeks(matrix).collect()}
     assert weeks == {2024: [2], 2025: [1, 2, 3]}
+
+
+def test_season_report_counts_explained_rows(spark, data_root):
+    import os
+    from panelcast import jobs
+    data = os.path.join(data_root, "sf0.001")
+    report = jobs.season_attribution_report(spark, data).collect()
+    matrix_rows = jobs.stored_matrix(spark, data).where("season = 2024").count()
+    assert len(report) == 16
+    assert {r["n_rows"] for r in report} == {matrix_rows}
+    assert sorted(r["rank"] for r in report) == list(range(1, 17))

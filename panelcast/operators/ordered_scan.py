@@ -51,11 +51,14 @@ def _halo_sum(halo: Column, field: str, take: Column, what: str) -> Column:
 
 def split_scan(df: DataFrame, metrics: Sequence[str], windows: Sequence[int],
                expanding: dict[str, str], entity: str, order: Sequence[Column],
-               rows_per_piece: int, extra_outputs: bool = False) -> DataFrame:
+               rows_per_piece: int, extra_outputs: bool = False,
+               initial: DataFrame | None = None) -> DataFrame:
     """History features of ``df`` (all rows of the entities to split) by pieces.
 
     Adds ``{m}_roll{k}`` for each metric and window and the expanding means.
-    With ``extra_outputs`` also ``game_index`` and ``prev_{m}``.
+    With ``extra_outputs`` also ``game_index`` and ``prev_{m}``. ``initial``
+    is an optional per-entity carry of rows before ``df`` (as made by
+    :func:`advance_carry`).
     """
     spark = df.sparkSession
     total = df.count()
@@ -101,6 +104,16 @@ def split_scan(df: DataFrame, metrics: Sequence[str], windows: Sequence[int],
         *[F.coalesce(F.sum(f"_tc_{n}").over(before), F.lit(0)).alias(f"_pc_{n}")
           for n in expanding],
         F.flatten(F.collect_list("_tail").over(sw.rowsBetween(-halo_len, -1))).alias("_all"))
+    if initial is not None:
+        empty = F.array().cast(tail_type(df, vals))
+        carry = carry.join(initial, entity, "left").select(
+            "_piece", entity,
+            (F.col("_n_prev") + F.coalesce("_n0", F.lit(0))).alias("_n_prev"),
+            *[(F.col(f"_ps_{n}") + F.coalesce(f"_s0_{n}", F.lit(0.0))).alias(f"_ps_{n}")
+              for n in expanding],
+            *[(F.col(f"_pc_{n}") + F.coalesce(f"_c0_{n}", F.lit(0))).alias(f"_pc_{n}")
+              for n in expanding],
+            F.concat(F.coalesce("_tail0", empty), "_all").alias("_all"))
     carry = carry.select(
         "*", F.slice("_all", F.greatest(F.size("_all") - halo_len + 1, F.lit(1)),
                      halo_len).alias("_halo")).drop("_all")

@@ -56,7 +56,7 @@ def feature_frame(stats: DataFrame, schedules: DataFrame, seasons=DEFAULT_SEASON
     if carry is None:
         history = rolling_history(cohort, keep_unkeyed=True, hot_threshold=hot_threshold)
     else:
-        history = continued_history(cohort, carry)
+        history = continued_history(cohort, carry, hot_threshold)
     if leak_free:
         strength = opponent_strength_prior_weeks(cohort)
         enriched = history.join(strength, ["season", "opponent_team", "week"], "left")
@@ -67,15 +67,27 @@ def feature_frame(stats: DataFrame, schedules: DataFrame, seasons=DEFAULT_SEASON
                          F.col("updated_at").alias(SOURCE_UPDATED_AT))
 
 
-def continued_history(cohort: DataFrame, carry: DataFrame) -> DataFrame:
-    """History of ``cohort`` rows continuing from a per-player carry; unkeyed rows get nulls."""
+def continued_history(cohort: DataFrame, carry: DataFrame,
+                      hot_threshold: int | None = None) -> DataFrame:
+    """History of ``cohort`` rows continuing from a per-player carry; unkeyed rows get nulls.
+
+    With ``hot_threshold``, players with more rows than that are scanned in
+    pieces, starting from the same carry.
+    """
     from panelcast.operators.history import (EXPANDING, ROLLED_METRICS, chronological_order,
                                              history_columns)
-    from panelcast.operators.ordered_scan import carried_history
+    from panelcast.operators.ordered_scan import carried_history, partition_hot, split_scan
     keyed = cohort.where(F.col("player_id").isNotNull())
     unkeyed = cohort.where(F.col("player_id").isNull())
-    out = carried_history(keyed, carry, ROLLED_METRICS, (3, 5), EXPANDING, "player_id",
-                          chronological_order())
+    args = (ROLLED_METRICS, (3, 5), EXPANDING, "player_id", chronological_order())
+    parts = partition_hot(keyed, "player_id", hot_threshold) if hot_threshold else None
+    if parts is None:
+        out = carried_history(keyed, carry, *args)
+    else:
+        ordinary, heavy = parts
+        plain = carried_history(ordinary, carry, *args)
+        split = split_scan(heavy, *args, rows_per_piece=max(1, hot_threshold), initial=carry)
+        out = plain.unionByName(split.select(*plain.columns))
     return out.unionByName(unkeyed.select(
         "*", *[F.lit(None).cast(T.DoubleType()).alias(c) for c in history_columns()]))
 

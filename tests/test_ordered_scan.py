@@ -61,3 +61,17 @@ def test_carried_history_equals_full_windows(spark, data_root):
     assert_same_rows(spark_rows(fresh.select(*cols)),
                      spark_rows(hist.rolling_history(cohort).where("season <= 2021")
                                 .select(*cols)))
+
+
+def test_split_scan_from_a_carry_equals_full_windows(spark, data_root):
+    from panelcast.operators.ordered_scan import advance_carry
+    cohort = jobs.cohort_rows(spark, os.path.join(data_root, "sf0.01"))
+    keyed = cohort.where(F.col("player_id").isNotNull())
+    order = hist.chronological_order()
+    args = (hist.ROLLED_METRICS, (3, 5), hist.EXPANDING, "player_id", order)
+    carry = advance_carry(keyed.where("season <= 2022"), None, *args)
+    later = cohort.where("season >= 2023")
+    got = feat.continued_history(later, carry, hot_threshold=30)
+    cols = KEYS + hist.history_columns()
+    want = hist.rolling_history(cohort, keep_unkeyed=True).where("season >= 2023")
+    assert_same_rows(spark_rows(got.select(*cols)), spark_rows(want.select(*cols)))

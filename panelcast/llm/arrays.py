@@ -17,17 +17,23 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
 
 def words(text: Column) -> Column:
     """The text's words: maximal runs of anything but ASCII white space."""
-    trimmed = F.btrim(text, F.lit(WHITE_SPACE))
-    return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(
-        F.split(trimmed, r"[\x20\x09-\x0D]+"))
+    return bind(F.btrim(text, F.lit(WHITE_SPACE)), lambda t: F.when(
+        t == "", F.array().cast("array<string>")).otherwise(F.split(t, r"[\x20\x09-\x0D]+")))
 
 
 def windows(items: Column, width: int) -> Column:
-    """A 64-bit hash of each run of ``width`` consecutive items, in order; empty if too short."""
-    return F.when(F.size(items) >= width, F.transform(
-        F.sequence(F.lit(1), F.size(items) - (width - 1)),
-        lambda i: F.xxhash64(F.slice(items, i, width)),
-    )).otherwise(F.array().cast("array<bigint>"))
+    """A 64-bit hash of each run of ``width`` consecutive items, in order; empty if too short.
+
+    Built by joining hashes of shorter runs, so each item is hashed once.
+    """
+    def joined(runs: Column, step: int) -> Column:
+        return bind(runs, lambda r: F.transform(r, lambda h, i: F.xxhash64(h, F.get(r, i + step))))
+
+    runs, length = F.transform(items, lambda x: F.xxhash64(x)), 1
+    while length < width:
+        step = min(length, width - length)
+        runs, length = joined(runs, step), length + step
+    return bind(runs, lambda r: F.slice(r, 1, F.greatest(F.size(r) - (width - 1), F.lit(0))))
 
 
 def covered(starts: Column, width: int) -> Column:

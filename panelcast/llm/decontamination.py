@@ -19,10 +19,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.llm.arrays import bind, covered, windows, words
+from panelcast.llm.tables import small
 from panelcast.workspace import checkpointed
 
 WINDOW = 5
-BROADCAST_ROWS = 1_000_000
 
 # Units of measure that count as a slot when they follow a number.
 UNITS = ("mm|cm|dm|m|km|mg|g|kg|t|ml|cl|l|s|sec|min|h|hours?|minutes?|seconds?|days?|weeks?|"
@@ -37,15 +37,12 @@ def _bare(text: Column) -> Column:
 
 def _template(bare: Column) -> Column:
     """Placeholders for names (N), numbers (0) and units (U), one word for one word."""
-    named = F.regexp_replace(bare, r"\p{Lu}[\p{L}]*+", "N")
-    counted = bind(F.regexp_replace(named, r"\p{Nd}++", "0"),
-                   lambda x: F.regexp_replace(x, rf"0([\x20\x09-\x0D]*)(?:{UNITS})\b", "0$1U"))
-    return F.when(named.rlike(r"\p{Nd}"), counted).otherwise(named)
+    def counted(named: Column) -> Column:
+        numbers = F.regexp_replace(named, r"\p{Nd}++", "0")
+        units = F.regexp_replace(numbers, rf"0([\x20\x09-\x0D]*)(?:{UNITS})\b", "0$1U")
+        return F.when(named.rlike(r"\p{Nd}"), units).otherwise(named)
 
-
-def _small(df: DataFrame) -> DataFrame:
-    """Marked for broadcast if its counted rows are few; else left to a shuffled join."""
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+    return bind(F.regexp_replace(bare, r"\p{Lu}[\p{L}]*+", "N"), counted)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -69,7 +66,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", te
     templates = docs.select(F.col(doc_id).alias("doc_id"),
                             words(_template(_bare(F.col(text)))).alias("w"))
     hits = (templates.select("doc_id", F.posexplode(windows(F.col("w"), WINDOW)).alias("at", "key"))
-            .join(_small(keys), "key")
+            .join(small(keys), "key")
             .groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
             .agg(F.collect_set("item_at").alias("starts")))
     pairs = hits.groupBy("doc_id", "item_id").agg(
@@ -82,7 +79,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", te
 
     # Only documents with a match are read a second time, for their slot values.
     matched = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("body")).join(
-        _small(found.select("doc_id").distinct()), "doc_id", "left_semi").select(
+        small(found.select("doc_id").distinct()), "doc_id", "left_semi").select(
         "doc_id", words(_bare(F.col("body"))).alias("raw"))
     slots = F.filter(
         F.transform("item_raw", lambda x, i: F.struct(
@@ -106,4 +103,4 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id",
     """The documents without those that hold a benchmark item; rows without an id stay."""
     leaked = checkpointed(find_leaks(docs, benchmark, doc_id, text)
                           .select(F.col("doc_id").alias(doc_id)).distinct())
-    return docs.join(_small(leaked), doc_id, "left_anti").select(*docs.columns)
+    return docs.join(small(leaked), doc_id, "left_anti").select(*docs.columns)

@@ -80,7 +80,7 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
             F.size(x).alias("n"), (F.size(x) - F.size(F.array_distinct(x))).alias("dup"))
         ).alias("lines"),
         _repeated_words(F.col("w")).alias("n_repeat_words"),
-        F.size(F.filter("w", lambda x: F.lower(x).isin(stop))).alias("n_stop_words"),
+        F.size(F.filter("w", lambda x: x.isin(stop))).alias("n_stop_words"),
     )
     share = lambda a, b: F.coalesce(F.try_divide(F.col(a), F.col(b)), F.lit(0.0))
     return counts.select(

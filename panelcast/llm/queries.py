@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm import decontamination, quality_rules, sharding
+from panelcast.llm import decontamination, near_duplicates, packing, quality_rules, sharding
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -33,3 +35,18 @@ def shard_plan(spark: SparkSession, folder: str) -> DataFrame:
     plan = sharding.plan_shards(_table(spark, folder, "documents"), shards=16)
     return plan.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
                        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share four fifths of their word pairs; one of each is kept."""
+    return near_duplicates.find_groups(_table(spark, folder, "documents"), width=2)
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's pieces packed into sequences of 2048 tokens."""
+    return packing.pack_documents(_table(spark, folder, "documents"), tokenizer_file())
+
+
+def tokenizer_file() -> str:
+    """The byte-level BPE vocabulary in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")

@@ -14,3 +14,10 @@ def small(df: DataFrame) -> DataFrame:
     For narrow tables (ids, hashes) that are cheap to count, such as checkpointed ones.
     """
     return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+
+
+def bounded_sample(df: DataFrame, rows: int, *keys: str) -> DataFrame:
+    """About ``rows`` rows at most, the same ones each time, picked by a hash of the keys."""
+    share = min(1.0, rows / max(1, df.count()))
+    return df if share == 1 else df.filter(
+        F.pmod(F.xxhash64(*keys, F.lit(7)), F.lit(1 << 20)) < int(share * (1 << 20)))

@@ -37,6 +37,11 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers[0], _powers[1]
 
 
+def inverse_powers(n: int) -> np.ndarray:
+    """What a difference of running hashes is multiplied with, by its first byte's position."""
+    return _power_tables(n)[1]
+
+
 def mix(h: np.ndarray) -> np.ndarray:
     """Spread every input bit over the whole 64-bit hash."""
     h = h ^ (h >> np.uint64(32))

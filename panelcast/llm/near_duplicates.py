@@ -251,3 +251,17 @@ def find_groups(docs: DataFrame, width: int = 5, percent: int = 80, doc_id: str
         "doc_id", F.col("n").alias("n_shingles"),
         F.coalesce("component", "doc_id").alias("component_id"),
         F.coalesce(F.col("component") == F.col("doc_id"), F.lit(True)).alias("kept"))
+
+
+def keep_one(docs: DataFrame, width: int = 5, percent: int = 80, doc_id: str = "doc_id",
+             text: str = "text") -> DataFrame:
+    """One document of each group, all columns unchanged; repeated rows stay once."""
+    groups = checkpointed(find_groups(docs, width, percent, doc_id, text))
+    copies = groups.filter("not kept").select(F.col("doc_id").alias(doc_id)).distinct()
+    kept = docs.join(small(copies), doc_id, "left_anti").select(*docs.columns)
+    repeated = checkpointed(groups.groupBy(F.col("doc_id").alias(doc_id)).count()
+                            .filter(f"count > 1 and {doc_id} is not null").select(doc_id))
+    if repeated.isEmpty():
+        return kept
+    once = kept.join(small(repeated), doc_id, "left_semi").dropDuplicates([doc_id, text])
+    return kept.join(small(repeated), doc_id, "left_anti").unionByName(once)

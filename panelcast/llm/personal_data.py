@@ -19,6 +19,7 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -243,8 +244,6 @@ def all_spans(text: str, weights: np.ndarray | None) -> list[dict]:
 
 def mask(text: Column, weights: np.ndarray | None) -> Column:
     """The text with each span replaced by its kind in angle brackets; null stays null."""
-    import pandas as pd
-
     @F.pandas_udf("string")
     def masked(texts: pd.Series) -> pd.Series:
         def one(body: str | None) -> str | None:

@@ -12,6 +12,8 @@ one binary key, and a node is a run of keys with a common prefix. A large group
 of near copies therefore spreads over many tasks by its deeper tokens. Equal
 sets are collapsed before the join. Within a node, links between documents that
 surer links already connect are left out, since they can't change a component.
+The first trees settle most groups; later ones only look for links between the
+components found so far.
 
 Defined results: a null text, or one without words, has an empty set and is
 linked with nothing; a text of fewer words than a shingle is one shingle;
@@ -42,7 +44,8 @@ from panelcast.session import ship_package
 from panelcast.workspace import checkpointed
 
 TOKENS = 128
-TREES = 16
+#: Trees of each pass.
+TREES = (4, 12)
 #: Leading tokens of a tree kept at 16 bits; all others have four.
 PATH = 3
 NODE = 128
@@ -86,32 +89,34 @@ def _summaries(width: int):
     return run
 
 
-def _tree_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _tree_keys(trees: range):
     """One row for each document and tree: its tokens in the tree's order as a sort key."""
-    schema = pa.schema([("id", pa.int64()), ("key", pa.binary())])
-    orders = [_order(t) for t in range(TREES)]
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        tokens = from_binary(batch.column(1), np.uint16, TOKENS)
-        for tree, order in enumerate(orders):
-            path = np.ascontiguousarray(tokens[:, order[:PATH]]).view(np.uint8)
-            nibbles = (tokens[:, order] & 15).astype(np.uint8)
-            sketch = nibbles[:, ::2] << 4 | nibbles[:, 1::2]
-            key = np.hstack((np.full((len(tokens), 1), tree, np.uint8), path, sketch))
-            yield pa.record_batch([batch.column(0), to_binary(key)], schema=schema)
+    schema = pa.schema([("id", pa.int64()), ("component", pa.int64()), ("key", pa.binary())])
+    orders = {tree: _order(tree) for tree in trees}
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            tokens = from_binary(batch.column(2), np.uint16, TOKENS)
+            for tree, order in orders.items():
+                path = np.ascontiguousarray(tokens[:, order[:PATH]]).view(np.uint8)
+                nibbles = (tokens[:, order] & 15).astype(np.uint8)
+                sketch = nibbles[:, ::2] << 4 | nibbles[:, 1::2]
+                key = np.hstack((np.full((len(tokens), 1), tree, np.uint8), path, sketch))
+                yield pa.record_batch([*batch.columns[:2], to_binary(key)], schema=schema)
+    return run
 
 
 def _candidates(threshold: float):
     schema = pa.schema([("u", pa.int64()), ("v", pa.int64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, keys = np.zeros(0, np.int64), np.zeros((0, 1 + 2 * PATH + TOKENS // 2), np.uint8)
+        ids = np.zeros((0, 2), np.int64)   # id and component so far
+        keys = np.zeros((0, 1 + 2 * PATH + TOKENS // 2), np.uint8)
         for batch in batches:
             if not batch.num_rows:
                 continue
-            new = from_binary(batch.column(1), np.uint8, keys.shape[1])
-            ids = np.concatenate((ids, batch.column(0).to_numpy()))
+            new = from_binary(batch.column(2), np.uint8, keys.shape[1])
+            ids = np.concatenate((ids, np.stack([c.to_numpy() for c in batch.columns[:2]], 1)))
             keys = np.concatenate((keys, new))
             while len(ids) >= 2 * BLOCK:
                 # Cut where neighbours have least in common, so that few nodes are parted.
@@ -121,7 +126,8 @@ def _candidates(threshold: float):
         yield _links(ids, keys)
 
     def _links(ids: np.ndarray, keys: np.ndarray) -> pa.RecordBatch:
-        u, v = _compare(keys, threshold)
+        u, v = _compare(keys, ids[:, 1], threshold)
+        ids = ids[:, 0]
         return pa.record_batch([pa.array(np.minimum(ids[u], ids[v])),
                                 pa.array(np.maximum(ids[u], ids[v]))], schema=schema)
     return run
@@ -155,7 +161,8 @@ def _node_ends(keys: np.ndarray) -> np.ndarray:
     return np.where(ends == 0, np.minimum(rows + 2, n), ends)
 
 
-def _compare(keys: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+def _compare(keys: np.ndarray, component: np.ndarray,
+             threshold: float) -> tuple[np.ndarray, np.ndarray]:
     """Pairs in a common node that are similar by their sketches, without needless ones."""
     ends, rows = _node_ends(keys), np.arange(len(keys))
     sketch = np.ascontiguousarray(keys[:, 1 + 2 * PATH:]).view(np.uint64)
@@ -169,14 +176,15 @@ def _compare(keys: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray
         x |= x >> np.uint64(2)
         equal = 1 - np.bitwise_count(x & np.uint64(0x1111111111111111)).sum(1) / TOKENS
         estimate = (equal - 1 / 16) / (15 / 16)
-        near = estimate >= threshold - ESTIMATE_MARGIN
+        near = (estimate >= threshold - ESTIMATE_MARGIN) & (component[u] != component[u + shift])
         found.append((u[near], u[near] + shift, estimate[near]))
     if not found:
         return rows[:0], rows[:0]
     u, v, estimate = (np.concatenate(x) for x in zip(*found))
     order = np.argsort(-estimate, kind="stable")
     u, v, sure = u[order], v[order], estimate[order] >= threshold + ESTIMATE_MARGIN - 0.01
-    root = list(range(len(keys)))
+    _, first, own = np.unique(component, return_index=True, return_inverse=True)
+    root = first[own].tolist()
 
     def top(x: int) -> int:
         while root[x] != x:
@@ -220,6 +228,19 @@ def _confirm(width: int, percent: int):
     return run
 
 
+def _links(slim: DataFrame, placed: DataFrame, trees: range, width: int, percent: int) -> DataFrame:
+    """Confirmed links (u, v) between components, from the given trees."""
+    keys = placed.mapInArrow(_tree_keys(trees), "id long, component long, key binary")
+    nodes = keys.repartitionByRange("key").sortWithinPartitions("key")
+    pairs = checkpointed(nodes.mapInArrow(_candidates(percent / 100), "u long, v long").distinct())
+    ends = pairs.select(F.col("u").alias("doc_id")).union(pairs.select("v")).distinct()
+    texts = checkpointed(slim.join(small(ends), "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    both = (pairs.join(texts.select(F.col("doc_id").alias("u"), F.col("text").alias("a")), "u")
+            .join(texts.select(F.col("doc_id").alias("v"), F.col("text").alias("b")), "v"))
+    return checkpointed(both.select("u", "v", "a", "b").mapInArrow(
+        _confirm(width, percent), "u long, v long"))
+
+
 def find_groups(docs: DataFrame, width: int = 5, percent: int = 80, doc_id: str = "doc_id",
                 text: str = "text") -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for each document.
@@ -234,18 +255,15 @@ def find_groups(docs: DataFrame, width: int = 5, percent: int = 80, doc_id: str
     same = ["n", "digest_a", "digest_b"]
     classes = checkpointed(summary.filter("n > 0 and doc_id is not null").groupBy(*same).agg(
         F.min("doc_id").alias("id"), F.min_by("tokens", "doc_id").alias("tokens")))
-    keys = classes.select("id", "tokens").mapInArrow(_tree_keys, "id long, key binary")
-    nodes = keys.repartitionByRange("key").sortWithinPartitions("key")
-    pairs = checkpointed(nodes.mapInArrow(_candidates(percent / 100), "u long, v long").distinct())
-
-    ends = pairs.select(F.col("u").alias("doc_id")).union(pairs.select("v")).distinct()
-    texts = checkpointed(slim.join(small(ends), "doc_id", "left_semi").dropDuplicates(["doc_id"]))
-    both = (pairs.join(texts.select(F.col("doc_id").alias("u"), F.col("text").alias("a")), "u")
-            .join(texts.select(F.col("doc_id").alias("v"), F.col("text").alias("b")), "v"))
-    links = checkpointed(both.select("u", "v", "a", "b").mapInArrow(
-        _confirm(width, percent), "u long, v long"))
-
-    labels = classes.select(*same, "id").join(components(links), "id", "left").select(
+    links, groups, at = None, None, 0
+    for trees in TREES:
+        placed = classes.withColumn("component", F.col("id")) if groups is None else classes.join(
+            groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+        found = _links(slim, placed.select("id", "component", "tokens"), range(at, at + trees), width, percent)
+        links, at = found if links is None else links.union(found), at + trees
+        groups = components(links)
+
+    labels = classes.select(*same, "id").join(groups, "id", "left").select(
         *same, F.coalesce("component", "id").alias("component"))
     return summary.select("doc_id", *same).join(labels, same, "left").select(
         "doc_id", F.col("n").alias("n_shingles"),

@@ -115,7 +115,7 @@ def shingle_sets(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
     h, counts, bounds = words.hashes(), words.counts, words.bounds
     n = len(h)
     run = h.copy()
-    for k in range(1, width):
+    for k in range(1, min(width, n)):
         run[:n - k] = mix(run[:n - k] * np.uint64(3) + h[k:])
     doc = np.repeat(np.arange(len(counts), dtype=np.uint64), counts)
     whole = np.arange(n) + width <= np.repeat(bounds[1:], counts)

@@ -38,10 +38,11 @@ from panelcast.sources.models import load_tree_nodes
 from panelcast.sources.requests import load_card_requests
 from panelcast.sources.schedules import clean_schedules, ingest_schedules
 from panelcast.sources.stats import clean_stats, ingest_stats
-from panelcast.sources.tables import table_path
+from panelcast.sources.tables import finished_version, new_version, source_state, table_path
 from panelcast.workspace import Workspace
 
 log = logging.getLogger(__name__)
+_STORE_LOCK = threading.Lock()
 
 
 # ---------------------------------------------------------------- inputs
@@ -64,27 +65,27 @@ def feature_matrix(spark: SparkSession, data_dir: str, keep_source_order: bool =
                                hot_threshold=hist.HOT_ENTITY_ROWS)
 
 
-_STORED: set[tuple[str, str]] = set()
-_STORE_LOCK = threading.Lock()
-
-
 def stored_matrix(spark: SparkSession, data_dir: str, leak_free: bool = False,
                   rebuild: bool = False) -> DataFrame:
-    """The feature matrix as stored in the workspace, built once per application.
+    """The feature matrix as stored in the workspace, built once for each state of the tables.
 
     Downstream jobs (training, scoring, attribution, the app lookups) read the
     stored matrix as the feature job leaves it, rather than re-planning the
-    whole feature lineage inside every query. The first use in an application,
-    or ``rebuild``, (re)writes it from the raw tables.
+    whole feature lineage inside every query. Each build is a new version named
+    after the source files' state: any application reuses it while the files
+    stay the same, changed files lead to a new build, and readers of an older
+    version keep theirs.
     """
     ws = Workspace.for_dataset(spark, data_dir)
-    path = ws.matrix_table("feature_matrix_leak_free" if leak_free else "feature_matrix")
-    key = (spark.sparkContext.applicationId, path)
+    root = ws.matrix_table("feature_matrix_leak_free" if leak_free else "feature_matrix")
+    state = source_state(spark, table_path(data_dir, "weekly_stats"),
+                         table_path(data_dir, "schedules"))
     with _STORE_LOCK:
-        if rebuild or key not in _STORED:
+        path = None if rebuild else finished_version(spark, root, state)
+        if path is None:
+            path = new_version(root, state)
             feat.write_matrix(feature_matrix(spark, data_dir, keep_source_order=True,
                                              leak_free=leak_free), path)
-            _STORED.add(key)
     return feat.read_matrix(spark, path, keep_source_order=True)
 
 
@@ -215,7 +216,8 @@ def feature_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def matrix_drop_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per season, why cohort rows fail to reach the matrix."""
-    return feat.drop_reasons(stats_table(spark, data_dir), schedules_table(spark, data_dir))
+    return feat.drop_reasons(stats_table(spark, data_dir), schedules_table(spark, data_dir),
+                             hot_threshold=hist.HOT_ENTITY_ROWS)
 
 
 def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

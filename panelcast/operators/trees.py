@@ -289,10 +289,12 @@ def model_names(nodes: DataFrame) -> list[str]:
 
 def load_model_chunks(nodes: DataFrame, model_name: str, inputs: Sequence[str] = MODEL_INPUTS,
                       max_nodes_per_chunk: int = MAX_NODES_PER_CHUNK) -> list[CompiledTrees]:
-    """Read one model as tree chunks of at most ``max_nodes_per_chunk`` nodes each.
+    """Read one model as tree chunks of about ``max_nodes_per_chunk`` nodes each.
+
+    A larger tree is a chunk of its own.
 
     Only per-tree node counts are aggregated first; each chunk's nodes are then
-    read separately, so no read is larger than the checked chunk size.
+    read separately, so no read is much larger than a chunk or a single tree.
     """
     model = nodes.where(F.col("model_name") == model_name)
     sizes = (model.groupBy("tree_id").count().orderBy("tree_id").collect())
@@ -300,9 +302,6 @@ def load_model_chunks(nodes: DataFrame, model_name: str, inputs: Sequence[str] =
         raise ModelError(f"no model named {model_name!r}")
     chunks, current, count = [], [], 0
     for r in sizes:
-        if r["count"] > max_nodes_per_chunk:
-            raise ModelError(f"{model_name}: tree {r['tree_id']} alone exceeds "
-                             f"{max_nodes_per_chunk} nodes")
         if current and count + r["count"] > max_nodes_per_chunk:
             chunks.append((current[0], current[-1]))
             current, count = [], 0

@@ -65,9 +65,9 @@ def report_measures(matrix: DataFrame, test_season: int = DEFAULT_TEST_SEASON) -
     is_test = F.col("season") == test_season
     row = matrix.agg(
         F.count(F.lit(1)).cast(T.DoubleType()).alias("loaded_rows"),
-        F.sum(F.when(F.col("season") < test_season, 1).otherwise(0)).cast(T.DoubleType())
+        F.coalesce(F.sum(F.when(F.col("season") < test_season, 1).otherwise(0)), F.lit(0)).cast(T.DoubleType())
         .alias("train_rows"),
-        F.sum(F.when(is_test, 1).otherwise(0)).cast(T.DoubleType()).alias("test_rows"),
+        F.coalesce(F.sum(F.when(is_test, 1).otherwise(0)), F.lit(0)).cast(T.DoubleType()).alias("test_rows"),
         F.min("season").cast(T.DoubleType()).alias("first_season"),
         F.avg(F.when(is_test, F.abs(err))).alias("baseline_mae"),
         F.sqrt(F.avg(F.when(is_test, err * err))).alias("baseline_rmse"))

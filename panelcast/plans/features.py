@@ -161,9 +161,10 @@ def design_matrix(matrix: DataFrame, keys=ROW_KEYS) -> DataFrame:
                          F.col("receiving_yards").cast(T.DoubleType()).alias("label"))
 
 
-def drop_reasons(stats: DataFrame, schedules: DataFrame, seasons=DEFAULT_SEASONS) -> DataFrame:
+def drop_reasons(stats: DataFrame, schedules: DataFrame, seasons=DEFAULT_SEASONS,
+                 hot_threshold: int | None = None) -> DataFrame:
     """Per season, why cohort rows fail to reach the matrix; a row may count under several."""
-    frame = feature_frame(stats, schedules, seasons)
+    frame = feature_frame(stats, schedules, seasons, hot_threshold=hot_threshold)
     history_null = F.lit(False)
     for c in HISTORY_COLUMNS + [STRENGTH]:
         history_null = history_null | F.col(c).isNull()

@@ -26,8 +26,8 @@ def table_row_counts(stats: DataFrame, schedules: DataFrame, matrix: DataFrame,
     m = matrix.agg(
         F.count(F.lit(1)).alias("matrix_rows"),
         F.lit(len(MATRIX_COLUMNS)).alias("matrix_columns"),
-        F.sum(F.when(F.col("season") < test_season, 1).otherwise(0)).alias("train_rows"),
-        F.sum(F.when(F.col("season") == test_season, 1).otherwise(0)).alias("test_rows"),
+        F.coalesce(F.sum(F.when(F.col("season") < test_season, 1).otherwise(0)), F.lit(0)).alias("train_rows"),
+        F.coalesce(F.sum(F.when(F.col("season") == test_season, 1).otherwise(0)), F.lit(0)).alias("test_rows"),
         F.min("season").alias("first_season"))
     return (_measures(stats_rows, ["stats_rows"])
             .unionByName(_measures(schedule_rows, ["schedule_rows"]))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,3 +47,34 @@ def read_landed(spark: SparkSession, path: str,
     names = [n for n, _ in schema]
     extra = [c for c in df.columns if c not in names]
     return cast_to(df, schema, keep_extra=False).select(*names, *extra)
+
+
+# Bumped when the stored tables' own logic changes, so older versions are not reused.
+TABLE_RECIPE = "matrix-v1"
+
+
+def source_state(spark: SparkSession, *paths: str) -> str:
+    """A short name for the present state of some tables: their files, sizes and times."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    found = [TABLE_RECIPE]
+    for path in paths:
+        root = jvm.org.apache.hadoop.fs.Path(path)
+        files = root.getFileSystem(conf).listFiles(root, True)
+        while files.hasNext():
+            f = files.next()
+            found.append(f"{f.getPath()}:{f.getLen()}:{f.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(found)).encode()).hexdigest()[:16]
+
+
+def finished_version(spark: SparkSession, root: str, state: str) -> str | None:
+    """The newest finished version of a stored table for a state of its sources."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{root}/{state}-*/_SUCCESS")
+    found = pattern.getFileSystem(conf).globStatus(pattern) or []
+    newest = max(found, key=lambda f: f.getModificationTime(), default=None)
+    return str(newest.getPath().getParent()) if newest is not None else None
+
+
+def new_version(root: str, state: str) -> str:
+    """A folder for one more version; its ``_SUCCESS`` file makes it count."""
+    return f"{root}/{state}-{uuid.uuid4().hex[:8]}"

@@ -12,8 +12,8 @@ one binary key, and a node is a run of keys with a common prefix. A large group
 of near copies therefore spreads over many tasks by its deeper tokens. Equal
 sets are collapsed before the join. Within a node, links between documents that
 surer links already connect are left out, since they can't change a component.
-The first trees settle most groups; later ones only look for links between the
-components found so far.
+The first trees settle most groups by a spanning forest of likely links; the
+last ones look for every other link between the components found so far.
 
 Defined results: a null text, or one without words, has an empty set and is
 linked with nothing; a text of fewer words than a shingle is one shingle;
@@ -106,7 +106,7 @@ def _tree_keys(trees: range):
     return run
 
 
-def _candidates(threshold: float):
+def _candidates(threshold: float, likely_only: bool):
     schema = pa.schema([("u", pa.int64()), ("v", pa.int64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,7 +126,7 @@ def _candidates(threshold: float):
         yield _links(ids, keys)
 
     def _links(ids: np.ndarray, keys: np.ndarray) -> pa.RecordBatch:
-        u, v = _compare(keys, ids[:, 1], threshold)
+        u, v = _compare(keys, ids[:, 1], threshold, likely_only)
         ids = ids[:, 0]
         return pa.record_batch([pa.array(np.minimum(ids[u], ids[v])),
                                 pa.array(np.maximum(ids[u], ids[v]))], schema=schema)
@@ -161,11 +161,17 @@ def _node_ends(keys: np.ndarray) -> np.ndarray:
     return np.where(ends == 0, np.minimum(rows + 2, n), ends)
 
 
-def _compare(keys: np.ndarray, component: np.ndarray,
-             threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs in a common node that are similar by their sketches, without needless ones."""
+def _compare(keys: np.ndarray, component: np.ndarray, threshold: float,
+             likely_only: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs in a common node that are similar by their sketches, without needless ones.
+
+    Surely similar pairs are reduced to a spanning forest, and others are kept
+    where the forest doesn't connect them. With ``likely_only``, the forest is
+    made of all pairs that are more likely similar than not, and others wait.
+    """
     ends, rows = _node_ends(keys), np.arange(len(keys))
     sketch = np.ascontiguousarray(keys[:, 1 + 2 * PATH:]).view(np.uint64)
+    least = threshold if likely_only else threshold - ESTIMATE_MARGIN
     found = []
     for shift in range(1, NODE):
         u = rows[rows + shift < ends]
@@ -176,13 +182,22 @@ def _compare(keys: np.ndarray, component: np.ndarray,
         x |= x >> np.uint64(2)
         equal = 1 - np.bitwise_count(x & np.uint64(0x1111111111111111)).sum(1) / TOKENS
         estimate = (equal - 1 / 16) / (15 / 16)
-        near = (estimate >= threshold - ESTIMATE_MARGIN) & (component[u] != component[u + shift])
+        near = (estimate >= least) & (component[u] != component[u + shift])
         found.append((u[near], u[near] + shift, estimate[near]))
     if not found:
         return rows[:0], rows[:0]
     u, v, estimate = (np.concatenate(x) for x in zip(*found))
     order = np.argsort(-estimate, kind="stable")
-    u, v, sure = u[order], v[order], estimate[order] >= threshold + ESTIMATE_MARGIN - 0.01
+    u, v, estimate = u[order], v[order], estimate[order]
+    sure = int((estimate >= (least if likely_only else threshold + ESTIMATE_MARGIN - 0.01)).sum())
+    kept, tops = _forest(u[:sure], v[:sure], component)
+    rest = sure + np.flatnonzero(tops[u[sure:]] != tops[v[sure:]])
+    kept = np.concatenate((kept, rest))
+    return u[kept], v[kept]
+
+
+def _forest(u: np.ndarray, v: np.ndarray, component: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(places of the first pairs that connect all the others do, each row's tree)."""
     _, first, own = np.unique(component, return_index=True, return_inverse=True)
     root = first[own].tolist()
 
@@ -191,15 +206,18 @@ def _compare(keys: np.ndarray, component: np.ndarray,
             root[x] = x = root[root[x]]
         return x
 
-    keep = np.ones(len(u), bool)
-    for k, (a, b) in enumerate(zip(u[sure].tolist(), v[sure].tolist())):
-        a, b = top(a), top(b)
-        keep[k] = a != b
-        root[a] = b
-    rest = slice(int(sure.sum()), None)
-    tops = np.array([top(x) for x in range(len(keys))])
-    keep[rest] = tops[u[rest]] != tops[v[rest]]
-    return u[keep], v[keep]
+    kept: list[int] = []
+    tops, left = np.array(root, np.int64), np.arange(len(u))
+    while len(left):
+        now, left = left[:len(root)], left[len(root):]
+        for k, a, b in zip(now.tolist(), u[now].tolist(), v[now].tolist()):
+            a, b = top(a), top(b)
+            if a != b:
+                kept.append(k)
+                root[a] = b
+        tops = np.array([top(x) for x in range(len(root))], np.int64)
+        left = left[tops[u[left]] != tops[v[left]]]
+    return np.array(kept, np.int64), tops
 
 
 def _confirm(width: int, percent: int):
@@ -228,11 +246,12 @@ def _confirm(width: int, percent: int):
     return run
 
 
-def _links(slim: DataFrame, placed: DataFrame, trees: range, width: int, percent: int) -> DataFrame:
+def _links(slim: DataFrame, placed: DataFrame, trees: range, width: int, percent: int,
+           likely_only: bool) -> DataFrame:
     """Confirmed links (u, v) between components, from the given trees."""
     keys = placed.mapInArrow(_tree_keys(trees), "id long, component long, key binary")
     nodes = keys.repartitionByRange("key").sortWithinPartitions("key")
-    pairs = checkpointed(nodes.mapInArrow(_candidates(percent / 100), "u long, v long").distinct())
+    pairs = checkpointed(nodes.mapInArrow(_candidates(percent / 100, likely_only), "u long, v long").distinct())
     ends = pairs.select(F.col("u").alias("doc_id")).union(pairs.select("v")).distinct()
     texts = checkpointed(slim.join(small(ends), "doc_id", "left_semi").dropDuplicates(["doc_id"]))
     both = (pairs.join(texts.select(F.col("doc_id").alias("u"), F.col("text").alias("a")), "u")
@@ -256,11 +275,13 @@ def find_groups(docs: DataFrame, width: int = 5, percent: int = 80, doc_id: str
     classes = checkpointed(summary.filter("n > 0 and doc_id is not null").groupBy(*same).agg(
         F.min("doc_id").alias("id"), F.min_by("tokens", "doc_id").alias("tokens")))
     links, groups, at = None, None, 0
-    for trees in TREES:
+    for count in TREES:
         placed = classes.withColumn("component", F.col("id")) if groups is None else classes.join(
             groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        found = _links(slim, placed.select("id", "component", "tokens"), range(at, at + trees), width, percent)
-        links, at = found if links is None else links.union(found), at + trees
+        trees, at = range(at, at + count), at + count
+        found = _links(slim, placed.select("id", "component", "tokens"), trees, width, percent,
+                       likely_only=at < sum(TREES))
+        links = found if links is None else links.union(found)
         groups = components(links)
 
     labels = classes.select(*same, "id").join(groups, "id", "left").select(

@@ -294,12 +294,15 @@ def find_groups(docs: DataFrame, width: int = 5, percent: int = 80, doc_id: str
 
 def keep_one(docs: DataFrame, width: int = 5, percent: int = 80, doc_id: str = "doc_id",
              text: str = "text") -> DataFrame:
-    """One document of each group, all columns unchanged; repeated rows stay once."""
-    groups = checkpointed(find_groups(docs, width, percent, doc_id, text))
-    copies = groups.filter("not kept").select(F.col("doc_id").alias(doc_id)).distinct()
-    kept = docs.join(small(copies), doc_id, "left_anti").select(*docs.columns)
-    repeated = checkpointed(groups.groupBy(F.col("doc_id").alias(doc_id)).count()
-                            .filter(f"count > 1 and {doc_id} is not null").select(doc_id))
+    """One document of each group, all columns unchanged; repeated rows stay once.
+
+    Of an id with several texts, all stay if any of them is its group's first.
+    """
+    groups = find_groups(docs, width, percent, doc_id, text).filter("doc_id is not null")
+    ids = checkpointed(groups.groupBy(F.col("doc_id").alias(doc_id)).agg(
+        F.count("*").alias("_rows"), F.max("kept").alias("_kept")).filter("_rows > 1 or not _kept"))
+    kept = docs.join(small(ids.filter("not _kept").select(doc_id)), doc_id, "left_anti").select(*docs.columns)
+    repeated = ids.filter("_kept").select(doc_id)
     if repeated.isEmpty():
         return kept
     once = kept.join(small(repeated), doc_id, "left_semi").dropDuplicates([doc_id, text])

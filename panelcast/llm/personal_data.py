@@ -67,7 +67,7 @@ def pattern_spans(text: str) -> list[tuple[int, int, str]]:
             spans.append((start, m.end(), "email"))
             end = m.end()
     for m in _IP.finditer(text):
-        if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m.group().split(".")):
+        if all(len(p) <= 3 and int(p or 0) <= 255 for p in (x.lstrip("0") for x in m.group().split("."))):
             spans.append((m.start(), m.end(), "ip"))
     for m in _CARD.finditer(text):
         digits = _digits(m.group())

@@ -59,10 +59,10 @@ def test_groups_equal_an_exhaustive_comparison(spark):
 
 def test_one_copy_stays_with_all_columns(spark):
     docs = _docs(spark, [(1, "a b c d e f g"), (2, "a b c d e f g"), (3, "other words here"), (3, "other words here"),
-                         (4, None)])
+                         (4, None), (5, "a b c d e f g"), (5, "only here are these words"), (None, "a b c d e f g")])
     kept = near_duplicates.keep_one(docs)
     assert kept.columns == docs.columns
-    assert sorted(r.doc_id for r in kept.collect()) == [1, 3, 4]
+    assert sorted((r.doc_id or 0) for r in kept.collect()) == [0, 1, 3, 4, 5, 5]
 
 
 def test_components_of_chains_and_stars(spark):

@@ -26,8 +26,11 @@ from panelcast.operators.schedule import (schedule_conflicts as conflicts,
                                           with_game_context)
 from panelcast.plans import app
 from panelcast.plans import attribution as attr
+from panelcast.plans import current_lines as lines
 from panelcast.plans import evaluation as ev
+from panelcast.plans import experiments as exp
 from panelcast.plans import features as feat
+from panelcast.plans import forecast
 from panelcast.plans import profile as prof
 from panelcast.plans import scoring as sc
 from panelcast.plans import training as tr
@@ -121,6 +124,19 @@ def schedules_clean_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_schedules(landed).select(*SCHEDULE_COLUMNS)
 
 
+def current_stat_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each player-game's latest line; lines of no player-game go to a table of their own."""
+    stats = stats_table(spark, data_dir)
+    ws = Workspace.for_dataset(spark, data_dir)
+    lines.unassigned_lines(stats).write.mode("overwrite").parquet(ws.path("tables", "unassigned_lines"))
+    return lines.current_lines(stats)
+
+
+def metric_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each metric of a receiver's game tells the same metric of the next game."""
+    return lines.metric_stability(lines.current_lines(stats_table(spark, data_dir)))
+
+
 # ---------------------------------------------------------------- cohort and history
 
 def wr_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -295,6 +311,14 @@ def tree_holdout_error_curve(spark: SparkSession, data_dir: str,
                                   test_season)
 
 
+def upcoming_game_forecast(spark: SparkSession, data_dir: str,
+                           season: int = DEFAULT_TEST_SEASON,
+                           model_name: str = attr.SERVED_MODEL) -> DataFrame:
+    """Predicted yards of every current receiver in the season's unplayed games."""
+    return forecast.upcoming_games(stats_table(spark, data_dir), schedules_table(spark, data_dir),
+                                   tree_nodes(spark, data_dir), model_name, season)
+
+
 # ---------------------------------------------------------------- attribution
 
 def tree_shapley_contributions(spark: SparkSession, data_dir: str,
@@ -416,6 +440,27 @@ def ridge_holdout_eval(spark: SparkSession, data_dir: str,
     return ev.holdout_error(ridge.transform(test.select(LABEL, *MODEL_INPUTS)), "ridge")
 
 
+def input_group_ablation(spark: SparkSession, data_dir: str,
+                         test_season: int = DEFAULT_TEST_SEASON) -> DataFrame:
+    """Held-out errors of ridge without each group of inputs, and with betting lines."""
+    return exp.input_group_ablation(stored_matrix(spark, data_dir), test_season)
+
+
+def weekly_retrain_backtest(spark: SparkSession, data_dir: str,
+                            test_season: int = DEFAULT_TEST_SEASON) -> DataFrame:
+    """Weekly errors of a ridge retrained before every week beside one frozen fit."""
+    return exp.weekly_retrain_backtest(stored_matrix(spark, data_dir, leak_free=True), test_season)
+
+
+def position_model_comparison(spark: SparkSession, data_dir: str,
+                              test_season: int = DEFAULT_TEST_SEASON) -> DataFrame:
+    """Baseline and ridge errors for receivers, running backs, quarterbacks and tight ends."""
+    stats, schedules = stats_table(spark, data_dir), schedules_table(spark, data_dir)
+    return exp.position_model_comparison(
+        lambda position: feat.build_features(stats, schedules, position=position,
+                                             hot_threshold=hist.HOT_ENTITY_ROWS), test_season)
+
+
 def boosted_trees_fit(spark: SparkSession, data_dir: str,
                       test_season: int = DEFAULT_TEST_SEASON) -> DataFrame:
     """Fit the default boosted trees, record the per-tree holdout curve, export the nodes."""

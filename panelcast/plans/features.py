@@ -23,7 +23,7 @@ from panelcast.operators.opponent import (STRENGTH, opponent_strength,
                                           opponent_strength_prior_weeks,
                                           with_opponent_strength)
 from panelcast.operators.schedule import team_week_first_game, with_game_context
-from panelcast.schema import (DEFAULT_SEASONS, HISTORY_COLUMNS, MATRIX_COLUMNS,
+from panelcast.schema import (COHORT_POSITION, DEFAULT_SEASONS, HISTORY_COLUMNS, MATRIX_COLUMNS,
                               MATRIX_TYPES, MODEL_INPUTS, ROW_KEYS, STATS_REQUIRED,
                               STATS_SCHEMA, SCHEDULE_REQUIRED, SCHEDULE_SCHEMA,
                               check_columns)
@@ -34,14 +34,15 @@ log = logging.getLogger(__name__)
 SOURCE_UPDATED_AT = "source_updated_at"
 
 
-def receiver_rows(stats: DataFrame, seasons=DEFAULT_SEASONS) -> DataFrame:
+def receiver_rows(stats: DataFrame, seasons=DEFAULT_SEASONS,
+                  position: str = COHORT_POSITION) -> DataFrame:
     """Cohort rows with every required metric present (stats already NaN-cleaned)."""
-    return require_metrics(receiver_cohort(stats, seasons=seasons))
+    return require_metrics(receiver_cohort(stats, position, seasons=seasons))
 
 
 def feature_frame(stats: DataFrame, schedules: DataFrame, seasons=DEFAULT_SEASONS,
                   leak_free: bool = False, hot_threshold: int | None = None,
-                  carry: DataFrame | None = None) -> DataFrame:
+                  carry: DataFrame | None = None, position: str = COHORT_POSITION) -> DataFrame:
     """Every cohort row with its 25 matrix columns before the complete-case drop.
 
     Rows without a player id keep null history. With ``leak_free`` opponent
@@ -52,7 +53,7 @@ def feature_frame(stats: DataFrame, schedules: DataFrame, seasons=DEFAULT_SEASON
     """
     check_columns(stats, STATS_SCHEMA, STATS_REQUIRED)
     check_columns(schedules, SCHEDULE_SCHEMA, SCHEDULE_REQUIRED)
-    cohort = receiver_rows(stats, seasons)
+    cohort = receiver_rows(stats, seasons, position)
     if carry is None:
         history = rolling_history(cohort, keep_unkeyed=True, hot_threshold=hot_threshold)
     else:
@@ -94,14 +95,14 @@ def continued_history(cohort: DataFrame, carry: DataFrame,
 
 def build_features(stats: DataFrame, schedules: DataFrame, seasons=DEFAULT_SEASONS,
                    leak_free: bool = False, keep_source_order: bool = False,
-                   hot_threshold: int | None = None,
-                   carry: DataFrame | None = None) -> DataFrame:
+                   hot_threshold: int | None = None, carry: DataFrame | None = None,
+                   position: str = COHORT_POSITION) -> DataFrame:
     """The feature matrix: one complete row per receiver-game, repeats kept.
 
     With ``keep_source_order`` the source row's ``updated_at`` rides along as
     ``source_updated_at`` for ordering; it is not a matrix column.
     """
-    frame = feature_frame(stats, schedules, seasons, leak_free, hot_threshold, carry)
+    frame = feature_frame(stats, schedules, seasons, leak_free, hot_threshold, carry, position)
     matrix = frame.na.drop(subset=MATRIX_COLUMNS)
     return matrix if keep_source_order else matrix.select(*MATRIX_COLUMNS)
 

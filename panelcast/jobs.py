@@ -466,12 +466,22 @@ def boosted_trees_fit(spark: SparkSession, data_dir: str,
     """Fit the default boosted trees, record the per-tree holdout curve, export the nodes."""
     ws, split = _training_inputs(spark, data_dir, test_season)
     try:
-        nodes = tr.boosted_fit_outputs(split, ws)
-        path = ws.path("tables", "boosted_default_nodes")
-        nodes.write.mode("overwrite").parquet(path)
+        return tr.boosted_fit_outputs(split, ws)
     finally:
         split.release()
-    return spark.read.parquet(path)
+
+
+def served_model_attribution(spark: SparkSession, data_dir: str,
+                             season: int = attr.DEFAULT_SEASON) -> DataFrame:
+    """Predict and explain a season with the boosted model that training saved last.
+
+    Fits and saves the default model first if there is none.
+    """
+    nodes = tr.served_model(spark, Workspace.for_dataset(spark, data_dir))
+    if nodes is None:
+        nodes = boosted_trees_fit(spark, data_dir)
+    return attr.season_contributions(stored_matrix(spark, data_dir), nodes, season,
+                                     nodes.first()["model_name"])
 
 
 def boosted_param_search(spark: SparkSession, data_dir: str,

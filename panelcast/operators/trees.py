@@ -61,6 +61,7 @@ class CompiledTrees:
     path_hi: np.ndarray      # (L, D)
     path_z: np.ndarray       # (L, D) product of cover fractions, 1 as padding
     undefined_parts: int = 0  # nodes or links the table leaves undefined
+    node_keys: np.ndarray | None = None  # (N, 2) tree_id and node_id of each node
 
     @property
     def n_trees(self) -> int:
@@ -92,6 +93,21 @@ class CompiledTrees:
             out[s:s + m] = self.value[idx] * self.weights
         return out
 
+    def visits(self, X: np.ndarray) -> np.ndarray:
+        """(N,) how many rows reach each node."""
+        counts = np.zeros(len(self.feature), dtype=np.int64)
+        for s in range(0, X.shape[0], ROW_BLOCK):
+            xb = X[s:s + ROW_BLOCK]
+            row, node = np.divmod(np.arange(len(xb) * self.n_trees), max(1, self.n_trees))
+            node = self.roots[node]
+            while len(node):
+                counts += np.bincount(node, minlength=len(counts))
+                inner = self.feature[node] >= 0
+                row, node = row[inner], node[inner]
+                node = np.where(xb[row, self.feature[node]] <= self.threshold[node],
+                                self.left[node], self.right[node])
+        return counts
+
     def predict(self, X: np.ndarray) -> np.ndarray:
         return self.tree_outputs(X).sum(axis=1)
 
@@ -277,7 +293,8 @@ def compile_trees(nodes: pd.DataFrame, inputs: Sequence[str] = MODEL_INPUTS,
             path_feat[li, k], path_lo[li, k], path_hi[li, k], path_z[li, k] = f, lo, hi, z
     return CompiledTrees(name, trees.astype(np.int64), weights, roots, feature, threshold,
                          left, right, value, depth, np.asarray(leaf_value, dtype=np.float64),
-                         path_feat, path_lo, path_hi, path_z, broken)
+                         path_feat, path_lo, path_hi, path_z, broken,
+                         nodes[["tree_id", "node_id"]].to_numpy(dtype=np.int64))
 
 
 # ---------------------------------------------------------------- loading
@@ -371,6 +388,32 @@ def score(df: DataFrame, chunks: list[CompiledTrees], inputs: Sequence[str] = MO
     return _apply_chunks(df, chunks, inputs, prediction, lambda m, X: m.predict(X))
 
 
+def with_cover(nodes: DataFrame, rows: DataFrame, model_name: str,
+               inputs: Sequence[str] = MODEL_INPUTS) -> DataFrame:
+    """One model's nodes with ``cover`` set to how many of ``rows`` reach each.
+
+    Every task adds up its own rows' visits before they are shuffled.
+    """
+    ship_package(rows.sparkSession)
+    counts = None
+    for chunk in load_model_chunks(nodes, model_name, inputs):
+        shared = rows.sparkSession.sparkContext.broadcast(chunk)
+
+        def run(batches: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
+            model = shared.value
+            total = np.zeros(len(model.feature), dtype=np.int64)
+            for pdf in batches:
+                total += model.visits(_input_matrix(pdf, inputs))
+            tree_id, node_id = model.node_keys.T
+            yield pd.DataFrame({"tree_id": tree_id, "node_id": node_id, "_n": total[:len(tree_id)]})
+
+        own = rows.select(*inputs).mapInPandas(run, "tree_id int, node_id int, _n long")
+        counts = own if counts is None else counts.unionByName(own)
+    reached = counts.groupBy("tree_id", "node_id").agg(F.sum("_n").cast("double").alias("_n"))
+    return (nodes.where(F.col("model_name") == model_name).join(reached, ["tree_id", "node_id"], "left")
+            .withColumn("cover", F.coalesce("_n", F.lit(0.0))).select(*NODE_COLUMNS))
+
+
 def round_errors(df: DataFrame, chunks: list[CompiledTrees], label: str = "label",
                  inputs: Sequence[str] = MODEL_INPUTS) -> DataFrame:
     """Squared error after each boosting round k, pre-aggregated per batch.

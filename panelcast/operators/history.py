@@ -34,6 +34,11 @@ TIE_BREAK = ["team", "opponent_team", "receiving_yards", "targets", "receptions"
              "target_share", "wopr", "receiving_epa", "player_name"]
 
 
+def newest_first() -> list[Column]:
+    """The exact reverse of :func:`chronological_order`."""
+    return [F.col(c).desc_nulls_first() for c in ("season", "week", "updated_at", *TIE_BREAK)]
+
+
 def chronological_order() -> list[Column]:
     """Season, week (missing last), publication time, then the row's own values.
 

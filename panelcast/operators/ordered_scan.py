@@ -253,19 +253,18 @@ def carried_history(rows: DataFrame, carry: DataFrame | None, metrics: Sequence[
 
 def advance_carry(rows: DataFrame, carry: DataFrame | None, metrics: Sequence[str],
                   windows: Sequence[int], expanding: dict[str, str], entity: str,
-                  order: Sequence[Column]) -> DataFrame:
+                  newest_first: Sequence[Column]) -> DataFrame:
     """The carry after ``rows``: earlier carry plus these rows' counts, sums and last rows.
 
-    Only the last few rows of each entity are collected (a bounded group).
+    Only the last few rows of each entity are wanted, so with the newest first
+    Spark limits each task's rows before the shuffle: a hot entity stays small.
     """
     halo_len = max(list(windows) + [1])
     vals = sorted(set(metrics) | set(expanding.values()))
-    chrono = Window.partitionBy(entity).orderBy(*order)
-    ranked = rows.select(entity, *vals, F.row_number().over(chrono).alias("_i"))
-    last = Window.partitionBy(entity).orderBy(F.col("_i").desc())
-    tails = (ranked.withColumn("_j", F.row_number().over(last)).where(F.col("_j") <= halo_len)
-             .groupBy(entity).agg(F.sort_array(F.collect_list(F.struct("_i", *vals)))
-                                  .alias("_tail")))
+    newest = Window.partitionBy(entity).orderBy(*newest_first)
+    tails = (rows.withColumn("_j", F.row_number().over(newest)).where(F.col("_j") <= halo_len)
+             .withColumn("_i", -F.col("_j")).groupBy(entity)
+             .agg(F.sort_array(F.collect_list(F.struct("_i", *vals))).alias("_tail")))
     totals = rows.groupBy(entity).agg(
         F.count(F.lit(1)).cast(T.LongType()).alias("_n"),
         *[F.coalesce(F.sum(F.col(m).cast(T.DoubleType())), F.lit(0.0)).alias(f"_s_{n}")

@@ -51,8 +51,11 @@ def test_carried_history_equals_full_windows(spark, data_root):
     order = hist.chronological_order()
     args = (hist.ROLLED_METRICS, (3, 5), hist.EXPANDING, "player_id", order)
     # Carry through 2021 built in two steps, then history of 2022 onward.
-    carry = advance_carry(keyed.where("season <= 2020"), None, *args)
-    carry = advance_carry(keyed.where("season = 2021"), carry, *args)
+    newest = (*args[:-1], hist.newest_first())
+    carry = advance_carry(keyed.where("season <= 2020"), None, *newest)
+    carry = advance_carry(keyed.where("season = 2021"), carry, *newest)
+    plan = carry._jdf.queryExecution().toString()
+    assert "WindowGroupLimit" in plan and "Partial" in plan
     got = carried_history(keyed.where("season >= 2022"), carry, *args)
     cols = KEYS + hist.history_columns()
     want = hist.rolling_history(cohort).where("season >= 2022")
@@ -69,7 +72,7 @@ def test_split_scan_from_a_carry_equals_full_windows(spark, data_root):
     keyed = cohort.where(F.col("player_id").isNotNull())
     order = hist.chronological_order()
     args = (hist.ROLLED_METRICS, (3, 5), hist.EXPANDING, "player_id", order)
-    carry = advance_carry(keyed.where("season <= 2022"), None, *args)
+    carry = advance_carry(keyed.where("season <= 2022"), None, *args[:-1], hist.newest_first())
     later = cohort.where("season >= 2023")
     got = feat.continued_history(later, carry, hot_threshold=30)
     cols = KEYS + hist.history_columns()

@@ -8,9 +8,9 @@ of the item's numbers and names to one value of the document (itself, or its
 replacement), chance matches of templates do not.
 
 Defined results: null and empty texts, and benchmark items shorter than a
-window, match nothing; benchmark items with the same template share the
-smallest item id; repeated documents are each reported; an empty table on
-either side gives no matches.
+window, match nothing; items with the same template, or even the same text, are
+each compared and reported; repeated documents are each reported; an empty
+table on either side gives no matches.
 """
 
 from __future__ import annotations
@@ -58,22 +58,22 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", te
     items = checkpointed(
         bare_item.select("item_id", words(F.col("b")).alias("item_raw"),
                          words(_template(F.col("b"))).alias("item_words"))
-        .groupBy("item_words").agg(F.min_by("item_raw", "item_id").alias("item_raw"),
-                                   F.min("item_id").alias("item_id")))
-    keys = checkpointed(items.select("item_id", F.posexplode(
+        .withColumn("template", F.xxhash64("item_words")))
+    # Items often share a template: its windows are joined once, its items compared later.
+    keys = checkpointed(items.dropDuplicates(["template"]).select("template", F.posexplode(
         windows(F.col("item_words"), WINDOW)).alias("item_at", "key")))
 
     templates = docs.select(F.col(doc_id).alias("doc_id"),
                             words(_template(_bare(F.col(text)))).alias("w"))
     hits = (templates.select("doc_id", F.posexplode(windows(F.col("w"), WINDOW)).alias("at", "key"))
             .join(small(keys), "key")
-            .groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
+            .groupBy("doc_id", "template", (F.col("at") - F.col("item_at")).alias("shift"))
             .agg(F.collect_set("item_at").alias("starts")))
-    pairs = hits.groupBy("doc_id", "item_id").agg(
+    pairs = hits.groupBy("doc_id", "template").agg(
         F.max_by("shift", F.struct(F.size("starts"), -F.col("shift"))).alias("shift"),
         F.array_distinct(F.flatten(F.collect_list("starts"))).alias("starts"))
     share = covered(F.col("starts"), WINDOW) / F.size("item_words")
-    found = checkpointed(pairs.join(items, "item_id").withColumn("coverage", share)
+    found = checkpointed(pairs.join(items, "template").withColumn("coverage", share)
                          .filter(F.col("coverage") >= coverage)
                          .select("doc_id", "item_id", "shift", "coverage", "item_raw", "item_words"))
 

@@ -2,10 +2,13 @@
 
 Texts are canonicalised word by word: numbers, units after a number and
 capitalised names become typed placeholders. Hashed windows of five canonical
-words are joined with those of the benchmark. Where the shared windows cover
-enough of an item, the placeholders are compared: a copied question maps each
-of the item's numbers and names to one value of the document (itself, or its
-replacement), chance matches of templates do not.
+words are joined with those of the benchmark; a window of placeholders alone
+says nothing, so there the values themselves must agree. Shared windows count
+together if they lie along one alignment of item and document, in which edits
+may shift words by about a quarter of the item. Where they cover enough of an
+item, the placeholders are compared: a copied question maps each of the item's
+numbers and names to one value of the document (itself, or its replacement),
+chance matches of templates do not.
 
 Defined results: null and empty texts, and benchmark items shorter than a
 window, match nothing; items with the same template, or even the same text, are
@@ -45,6 +48,26 @@ def _template(bare: Column) -> Column:
     return bind(F.regexp_replace(bare, r"\p{Lu}[\p{L}]*+", "N"), counted)
 
 
+def _runs_of_slots(template: Column) -> Column:
+    """Whether a window's length of words in a row are placeholders."""
+    return template.rlike(rf"(?<![^\x20\x09-\x0D])(?:[N0U]++[\x20\x09-\x0D]++){{{WINDOW - 1}}}"
+                          r"[N0U]++(?![^\x20\x09-\x0D])")
+
+
+def _aligned(runs: Column) -> Column:
+    """(item_at, shift) of shared windows; each window of item and document is used once.
+
+    ``runs`` holds the windows by shift, those of the best supported shift first.
+    """
+    def add(used: Column, run: Column) -> Column:
+        fresh = F.array_except(
+            F.array_except(run["starts"], F.transform(used, lambda u: u["item_at"])),
+            F.transform(used, lambda u: u["item_at"] + u["shift"] - run["shift"]))
+        return F.concat(used, F.transform(fresh, lambda i: F.struct(
+            i.alias("item_at"), run["shift"].alias("shift"))))
+    return F.aggregate(runs, F.array().cast("array<struct<item_at:int,shift:int>>"), add)
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text",
                item_id: str = "item_id", item_text: str = "text", coverage: float = 0.5,
                consistency: float = 0.8) -> DataFrame:
@@ -56,38 +79,59 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", te
     """
     bare_item = benchmark.select(F.col(item_id).alias("item_id"), _bare(F.col(item_text)).alias("b"))
     items = checkpointed(
-        bare_item.select("item_id", words(F.col("b")).alias("item_raw"),
+        bare_item.select("item_id", words(F.lower("b")).alias("item_raw"),
                          words(_template(F.col("b"))).alias("item_words"))
         .withColumn("template", F.xxhash64("item_words")))
     # Items often share a template: its windows are joined once, its items compared later.
-    keys = checkpointed(items.dropDuplicates(["template"]).select("template", F.posexplode(
-        windows(F.col("item_words"), WINDOW)).alias("item_at", "key")))
-
-    templates = docs.select(F.col(doc_id).alias("doc_id"),
-                            words(_template(_bare(F.col(text)))).alias("w"))
-    hits = (templates.select("doc_id", F.posexplode(windows(F.col("w"), WINDOW)).alias("at", "key"))
-            .join(small(keys), "key")
-            .groupBy("doc_id", "template", (F.col("at") - F.col("item_at")).alias("shift"))
-            .agg(F.collect_set("item_at").alias("starts")))
-    pairs = hits.groupBy("doc_id", "template").agg(
-        F.max_by("shift", F.struct(F.size("starts"), -F.col("shift"))).alias("shift"),
-        F.array_distinct(F.flatten(F.collect_list("starts"))).alias("starts"))
-    share = covered(F.col("starts"), WINDOW) / F.size("item_words")
-    found = checkpointed(pairs.join(items, "template").withColumn("coverage", share)
-                         .filter(F.col("coverage") >= coverage)
-                         .select("doc_id", "item_id", "shift", "coverage", "item_raw", "item_words"))
+    starts = items.withColumn("n_words", F.size("item_words"))
+    by_template = starts.dropDuplicates(["template"]).select(
+        "template", "n_words", "item_words", F.posexplode(windows(F.col("item_words"), WINDOW)).alias("item_at", "key")
+    ).filter(F.exists(F.slice("item_words", F.col("item_at") + 1, WINDOW), lambda w: w.rlike("[^N0U]")))
+    by_value = starts.select(
+        "template", "n_words", "item_words", F.posexplode(windows(F.col("item_raw"), WINDOW)).alias("item_at", "key")
+    ).filter(~F.exists(F.slice("item_words", F.col("item_at") + 1, WINDOW), lambda w: w.rlike("[^N0U]")))
+    keys = checkpointed(by_template.unionByName(by_value).drop("item_words").distinct())
+
+    def both(bare: Column) -> Column:
+        return bind(_template(bare), lambda t: F.array(
+            windows(words(t), WINDOW),
+            F.when(_runs_of_slots(t), windows(words(F.lower(bare)), WINDOW))
+            .otherwise(F.array().cast("array<bigint>"))))
+
+    drift = F.greatest(F.floor(F.col("n_words") / 4), F.lit(1))
+    band = F.floor(F.col("shift") / drift)
+    by_shift = (docs.select(F.col(doc_id).alias("doc_id"), F.explode(bind(_bare(F.col(text)), both)).alias("w"))
+                .select("doc_id", F.posexplode("w").alias("at", "key"))
+                .join(small(keys), "key")
+                .groupBy("doc_id", "template", "n_words", (F.col("at") - F.col("item_at")).alias("shift"))
+                .agg(F.collect_set("item_at").alias("starts")))
+    # Overlapping bands of shifts: any two shifts that differ by less than the drift share one.
+    runs = by_shift.withColumn("band", F.explode(F.array(band - 1, band))).groupBy(
+        "doc_id", "template", "n_words", "band").agg(F.sort_array(F.collect_list(F.struct(
+            (-F.size("starts")).alias("rank"), "shift", "starts"))).alias("runs"))
+    most = covered(F.array_distinct(F.flatten(F.col("runs.starts"))), WINDOW) / F.col("n_words")
+    share = F.least(
+        covered(F.transform("aligned", lambda a: a["item_at"]), WINDOW),
+        covered(F.transform("aligned", lambda a: a["item_at"] + a["shift"]), WINDOW)) / F.col("n_words")
+    found = checkpointed(
+        runs.filter(most >= coverage).withColumn("aligned", _aligned(F.col("runs")))
+        .withColumn("coverage", share).filter(F.col("coverage") >= coverage)
+        .select("doc_id", "template", "coverage", "aligned").distinct())
 
     # Only documents with a match are read a second time, for their slot values.
     matched = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("body")).join(
         small(found.select("doc_id").distinct()), "doc_id", "left_semi").select(
-        "doc_id", words(_bare(F.col("body"))).alias("raw"))
+        "doc_id", words(F.lower(_bare(F.col("body")))).alias("raw"))
+    places = F.array_distinct(F.flatten(F.transform("aligned", lambda a: F.transform(
+        F.sequence(F.lit(0), F.lit(WINDOW - 1)),
+        lambda k: F.struct((a["item_at"] + k).alias("i"), a["shift"].alias("shift"))))))
     slots = F.filter(
-        F.transform("item_raw", lambda x, i: F.struct(
-            x.alias("asked"), F.get("raw", i + F.col("shift")).alias("given"),
-            F.get("item_words", i).rlike("[N0U]").alias("slot"))),
+        F.transform(places, lambda p: F.struct(
+            F.get("item_raw", p["i"]).alias("asked"), F.get("raw", p["i"] + p["shift"]).alias("given"),
+            F.get("item_words", p["i"]).rlike("[N0U]").alias("slot"))),
         lambda s: s["slot"] & s["given"].isNotNull())
     value_pairs = F.array_distinct(F.transform(slots, lambda s: F.struct(s["asked"], s["given"])))
-    checked = found.join(matched, "doc_id").select(
+    checked = found.join(items, "template").join(matched, "doc_id").select(
         "doc_id", "item_id", "coverage", bind(value_pairs, lambda v: F.struct(
             F.size(F.array_distinct(F.transform(v, lambda s: s["asked"]))).alias("values"),
             F.size(v).alias("pairs"),

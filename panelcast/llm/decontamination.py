@@ -3,7 +3,9 @@
 Texts are canonicalised word by word: numbers, units after a number and
 capitalised names become typed placeholders. Hashed windows of five canonical
 words are joined with those of the benchmark; a window of placeholders alone
-says nothing, so there the values themselves must agree. Shared windows count
+says nothing, so there the values themselves must agree. Since capitals mark the
+names, windows are also joined in lower case, with names as they are: copies in
+capitals or without any are found too. Shared windows count
 together if they lie along one alignment of item and document, in which edits
 may shift words by about a quarter of the item. Where they cover enough of an
 item, the placeholders are compared: a copied question maps each of the item's
@@ -38,14 +40,19 @@ def _bare(text: Column) -> Column:
     return F.regexp_replace(F.coalesce(text, F.lit("")), r"[^\p{L}\p{N}\x20\x09-\x0D]+", "")
 
 
-def _template(bare: Column) -> Column:
-    """Placeholders for names (N), numbers (0) and units (U), one word for one word."""
-    def counted(named: Column) -> Column:
-        numbers = F.regexp_replace(named, r"\p{Nd}++", "0")
+def _counted(text: Column) -> Column:
+    """Placeholders for numbers (0) and units (U), one word for one word."""
+    def replaced(t: Column) -> Column:
+        numbers = F.regexp_replace(t, r"\p{Nd}++", "0")
         units = F.regexp_replace(numbers, rf"0([\x20\x09-\x0D]*)(?:{UNITS})\b", "0$1U")
-        return F.when(named.rlike(r"\p{Nd}"), units).otherwise(named)
+        return F.when(t.rlike(r"\p{Nd}"), units).otherwise(t)
+
+    return bind(text, replaced)
 
-    return bind(F.regexp_replace(bare, r"\p{Lu}[\p{L}]*+", "N"), counted)
+
+def _template(bare: Column) -> Column:
+    """Placeholders for names (N), numbers (0) and units (U), one word for one word."""
+    return _counted(F.regexp_replace(bare, r"\p{Lu}[\p{L}]*+", "N"))
 
 
 def _runs_of_slots(template: Column) -> Column:
@@ -80,27 +87,31 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", te
     bare_item = benchmark.select(F.col(item_id).alias("item_id"), _bare(F.col(item_text)).alias("b"))
     items = checkpointed(
         bare_item.select("item_id", words(F.lower("b")).alias("item_raw"),
-                         words(_template(F.col("b"))).alias("item_words"))
-        .withColumn("template", F.xxhash64("item_words")))
+                         words(_template(F.col("b"))).alias("item_words"),
+                         words(_counted(F.lower("b"))).alias("item_lower"))
+        .withColumn("template", F.xxhash64("item_words", "item_lower")))
+
+    def item_windows(form: str, tested: str, literal: bool) -> DataFrame:
+        """Windows of one form whose tested words have a literal word among them, or have none."""
+        found = F.exists(F.slice("tested", F.col("item_at") + 1, WINDOW), lambda w: w.rlike("[^N0U]"))
+        return items.select("template", F.size("item_words").alias("n_words"), F.col(tested).alias("tested"),
+                            F.posexplode(windows(F.col(form), WINDOW)).alias("item_at", "key")
+                            ).filter(found == literal).drop("tested")
+
     # Items often share a template: its windows are joined once, its items compared later.
-    starts = items.withColumn("n_words", F.size("item_words"))
-    by_template = starts.dropDuplicates(["template"]).select(
-        "template", "n_words", "item_words", F.posexplode(windows(F.col("item_words"), WINDOW)).alias("item_at", "key")
-    ).filter(F.exists(F.slice("item_words", F.col("item_at") + 1, WINDOW), lambda w: w.rlike("[^N0U]")))
-    by_value = starts.select(
-        "template", "n_words", "item_words", F.posexplode(windows(F.col("item_raw"), WINDOW)).alias("item_at", "key")
-    ).filter(~F.exists(F.slice("item_words", F.col("item_at") + 1, WINDOW), lambda w: w.rlike("[^N0U]")))
-    keys = checkpointed(by_template.unionByName(by_value).drop("item_words").distinct())
-
-    def both(bare: Column) -> Column:
+    keys = checkpointed(item_windows("item_words", "item_words", True)
+                        .unionByName(item_windows("item_lower", "item_lower", True))
+                        .unionByName(item_windows("item_raw", "item_words", False)).distinct())
+
+    def forms(bare: Column) -> Column:
         return bind(_template(bare), lambda t: F.array(
-            windows(words(t), WINDOW),
+            windows(words(t), WINDOW), windows(words(_counted(F.lower(bare))), WINDOW),
             F.when(_runs_of_slots(t), windows(words(F.lower(bare)), WINDOW))
             .otherwise(F.array().cast("array<bigint>"))))
 
     drift = F.greatest(F.floor(F.col("n_words") / 4), F.lit(1))
     band = F.floor(F.col("shift") / drift)
-    by_shift = (docs.select(F.col(doc_id).alias("doc_id"), F.explode(bind(_bare(F.col(text)), both)).alias("w"))
+    by_shift = (docs.select(F.col(doc_id).alias("doc_id"), F.explode(bind(_bare(F.col(text)), forms)).alias("w"))
                 .select("doc_id", F.posexplode("w").alias("at", "key"))
                 .join(small(keys), "key")
                 .groupBy("doc_id", "template", "n_words", (F.col("at") - F.col("item_at")).alias("shift"))

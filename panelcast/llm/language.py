@@ -1,7 +1,8 @@
 """Language identification by unigram pieces, summed over all segmentations.
 
 The pieces come from a fixed public vocabulary; each language has its own
-probabilities for them, counted on a bounded sample of labelled documents. A
+probabilities for them, counted on a bounded sample of its labelled documents, so
+rare languages are learned as well. A
 word's probability in a language is the sum over every way to cut it into
 pieces, which the forward algorithm adds up for many words at once. Words are
 remembered between documents.
@@ -20,11 +21,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.llm.tables import bounded_sample
+from panelcast.llm.tables import bounded_sample_of_each
 from panelcast.llm.textbytes import Words, inverse_powers, mix, slices
 from panelcast.session import ship_package
 
-TRAINING_DOCS = 4_000
+#: Documents of each language.
+TRAINING_DOCS = 1_000
 LONGEST_PIECE = 8
 STRETCH = 32
 SMOOTHING = 0.5
@@ -57,7 +59,7 @@ def fit(labelled: DataFrame, vocabulary_file: str, docs: int = TRAINING_DOCS) ->
                                        pa.array(n)], names=["lang", "piece", "n"])
 
     known = labelled.filter("lang is not null and text is not null")
-    counts = bounded_sample(known, docs, "doc_id").select("text", "lang").mapInArrow(
+    counts = bounded_sample_of_each(known, docs, "lang", "doc_id").select("text", "lang").mapInArrow(
         count, "lang string, piece long, n long").groupBy("lang", "piece").agg(F.sum("n").alias("n")).collect()
     if not counts:
         return None

@@ -159,6 +159,13 @@ def test_toxic_examples_are_found_exactly(spark):
     assert {r.score for r in toxicity.score(docs, toxicity.fit(docs.join(labels.limit(0), "doc_id"))).collect()} == {0.0}
 
 
+def test_rare_languages_are_learned(spark):
+    rows = [(i, "kato milu senna pirro", "aa") for i in range(3000)] + [(3000, "wugh zrft krolm shtup", "bb")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.fit(docs, os.path.join(TOKENIZERS, "piece_bpe_32k.model"), docs=20)
+    assert model["langs"] == ["aa", "bb"]
+
+
 def test_languages_of_held_out_texts(spark):
     words = {"aa": "kato milu senna pirro".split(), "bb": "wugh zrft krolm shtup".split()}
     rng = random.Random(6)

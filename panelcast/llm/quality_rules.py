@@ -5,7 +5,8 @@ inside the scan stage without a shuffle or a user function.
 
 Defined results: a null or empty text has no words and is rejected; repeated
 rows are judged alike; an empty table gives an empty result; further columns
-of the input, whatever their names, pass through untouched.
+of the input, whatever their names, pass through untouched. Texts in a language
+without a list of stop words have no share of them, and aren't judged by it.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from panelcast.llm.arrays import bind, covered, windows, words
 
 REPEAT_WINDOW = 8
 
-# Common function words of the corpus languages.
+# Common function words by language. Texts of unknown language are compared with all.
 STOP_WORDS = {
     "en": "the of and to in is that it for was on are with as be at by this from or an",
     "fr": "le la les de des du et un une en que qui dans pour par sur au est pas avec",
@@ -28,6 +29,26 @@ STOP_WORDS = {
     "it": "il lo gli di e che un una per con del della non sono da",
     "pt": "o os as de do da e que em um uma para com não por",
     "nl": "de het een en van in is dat op te zijn met voor niet",
+    "sv": "och att det som en på är av för med den till inte om ett",
+    "da": "og at det som en på er af for med den til ikke om et",
+    "no": "og at det som en på er av for med den til ikke om et",
+    "fi": "ja on ei että se oli hän mutta ovat kun myös tai joka",
+    "pl": "w na z do nie się jest że to jak od po ale przez oraz",
+    "cs": "se na je že to v s z do jako ale pro by jsou byl",
+    "ro": "și în de la cu pe este nu din care pentru mai sau",
+    "hu": "az és hogy nem is egy ez volt meg csak vagy mint",
+    "tr": "ve bir bu da için ile de çok daha olarak olan gibi ne ama",
+    "id": "yang dan di dari untuk dengan ini itu pada dalam tidak adalah",
+    "vi": "và của là có không được trong cho một các người với",
+    "ru": "и в не на что с он как по это но из к у за от для был",
+    "uk": "і в не на що з як до це та за від для є був",
+    "bg": "и на в не да се за от с че е са по като",
+    "el": "και το να η ο του της με για από την που στο είναι",
+    "ar": "في من على إلى أن عن هذا التي الذي ما لا مع كان",
+    "fa": "و در به از که این را با است برای آن یک",
+    "he": "של את על לא הוא זה עם גם כי היא או יש",
+    "hi": "के में की है और से का को पर यह एक नहीं",
+    "ko": "이 그 및 수 있는 있다 것 등 한 더 할",
 }
 
 
@@ -65,11 +86,23 @@ def _repeated_words(tokens: Column) -> Column:
     return bind(windows(tokens, REPEAT_WINDOW), count)
 
 
-def measure(docs: DataFrame, text: str = "text") -> DataFrame:
-    """The input rows as a struct ``row``, beside the measures of each text."""
+def _has_stop_words(docs: DataFrame, lang: str) -> Column:
+    """Whether a list fits the text's language; true where the language isn't known."""
+    if dict(docs.dtypes).get(lang) != "string":
+        return F.lit(True)
+    code = F.lower(F.regexp_extract(F.col(lang), r"^\s*(\p{L}*)", 1))
+    return F.coalesce(code.isin("", "und", *STOP_WORDS), F.lit(True))
+
+
+def measure(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
+    """The input rows as a struct ``row``, beside the measures of each text.
+
+    ``lang``: the column of language codes, if the table has one.
+    """
     stop = sorted({w for line in STOP_WORDS.values() for w in line.split()})
     body = F.coalesce(F.col(text), F.lit(""))
-    tokens = docs.select(F.struct("*").alias("row"), body.alias("body"), words(body).alias("w"))
+    tokens = docs.select(F.struct("*").alias("row"), body.alias("body"), words(body).alias("w"),
+                         _has_stop_words(docs, lang).alias("listed"))
     lines = F.filter(F.split("body", "\n"), lambda x: F.btrim(x, F.lit(" \t\x0b\f\r")) != "")
     counts = tokens.select(
         "row",
@@ -80,7 +113,7 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
             F.size(x).alias("n"), (F.size(x) - F.size(F.array_distinct(x))).alias("dup"))
         ).alias("lines"),
         _repeated_words(F.col("w")).alias("n_repeat_words"),
-        F.size(F.filter("w", lambda x: x.isin(stop))).alias("n_stop_words"),
+        F.size(F.filter("w", lambda x: x.isin(stop))).alias("n_stop_words"), "listed",
     )
     share = lambda a, b: F.coalesce(F.try_divide(F.col(a), F.col(b)), F.lit(0.0))
     return counts.select(
@@ -90,18 +123,18 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
         share("word_chars", "n_words").alias("mean_word_chars"),
         share("n_symbols", "n_words").alias("symbols_per_word"),
         share("lines.dup", "lines.n").alias("dup_line_share"),
-        share("n_stop_words", "n_words").alias("stop_word_share"),
+        F.when(F.col("listed"), share("n_stop_words", "n_words")).alias("stop_word_share"),
     )
 
 
 def passes(rules: tuple[Rule, ...] = RULES) -> Column:
-    """The rule table as one boolean expression over the measures."""
+    """The rule table as one boolean expression; a measure without a value isn't judged."""
     verdict = F.lit(True)
     for rule in rules:
         if rule.at_least is not None:
-            verdict &= F.col(rule.measure) >= rule.at_least
+            verdict &= F.coalesce(F.col(rule.measure) >= rule.at_least, F.lit(True))
         if rule.at_most is not None:
-            verdict &= F.col(rule.measure) <= rule.at_most
+            verdict &= F.coalesce(F.col(rule.measure) <= rule.at_most, F.lit(True))
     return verdict
 
 

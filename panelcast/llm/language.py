@@ -27,7 +27,6 @@ from panelcast.session import ship_package
 
 #: Documents of each language.
 TRAINING_DOCS = 1_000
-LONGEST_PIECE = 8
 STRETCH = 32
 SMOOTHING = 0.5
 #: Probability of a byte that no piece covers.
@@ -73,14 +72,14 @@ def fit(labelled: DataFrame, vocabulary_file: str, docs: int = TRAINING_DOCS) ->
     for k, p in enumerate(table / table.sum(0)):
         piece = processor.id_to_piece(k)
         body = piece.removeprefix("▁").lower().encode()
-        if len(body) <= LONGEST_PIECE and len(body.split()) == 1 and not processor.is_control(k) and not processor.is_byte(k):
+        if len(body.split()) == 1 and not processor.is_control(k) and not processor.is_byte(k):
             key = piece.startswith("▁"), body
             merged[key] = merged.get(key, 0) + p
     texts = pa.array([body.decode() for _, body in merged])
     hashes = np.concatenate([w.hashes() for _, _, w in slices(texts)])
     hashes[np.array([first for first, _ in merged], bool)] ^= _START
     order = np.argsort(hashes)
-    return {"langs": langs, "hashes": hashes[order], "p": np.stack(list(merged.values()))[order]}
+    return {"langs": langs, "longest": max(len(body) for _, body in merged), "hashes": hashes[order], "p": np.stack(list(merged.values()))[order]}
 
 
 class Scorer:
@@ -88,6 +87,7 @@ class Scorer:
 
     def __init__(self, model: dict):
         self.hashes, self.p = model["hashes"], np.vstack((model["p"], np.zeros(len(model["langs"]))))
+        self.longest = model["longest"]
         self.maybe = np.zeros(1 << 20, bool)
         self.maybe[self.hashes >> np.uint64(44)] = True
         self.seen = np.zeros(REMEMBERED, np.uint64)
@@ -110,7 +110,7 @@ class Scorer:
         alpha = np.zeros((longest + 1, len(starts), self.p.shape[1]))
         alpha[0] = 1
         for i in range(longest):
-            for k in range(1, min(LONGEST_PIECE, longest - i) + 1):
+            for k in range(1, min(self.longest, longest - i) + 1):
                 n = int(np.searchsorted(-size, -(i + k), "right"))   # words that reach this far
                 at = starts[:n] + i
                 h = mix((words.prefix[at + k] - words.prefix[at]) * inverse[at])

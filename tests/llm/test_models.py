@@ -6,6 +6,7 @@ import re
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from panelcast.llm import (
@@ -17,6 +18,7 @@ from panelcast.llm import (
     toxicity,
 )
 from panelcast.llm.components import components
+from panelcast.llm.textbytes import inverse_powers, slices
 
 TOKENIZERS = os.environ.get("TOKENIZER_DIR", "")
 SYLLABLES = "ka lo mi ne pu ra si to vu ze bi do fa ge".split()
@@ -166,6 +168,15 @@ def test_rare_languages_are_learned(spark):
     assert model["langs"] == ["aa", "bb"]
 
 
+def test_long_pieces_are_scored(spark):
+    docs = spark.createDataFrame([(1, "information different", "aa"), (2, "kato milu", "bb")],
+                                 "doc_id long, text string, lang string")
+    model = language.fit(docs, os.path.join(TOKENIZERS, "piece_bpe_32k.model"))
+    _, _, words = next(slices(pa.array(["information"])))
+    logs = language.Scorer(model).documents(words, inverse_powers(len(words.prefix)))
+    assert model["longest"] >= len("information") and np.exp(logs[0, 0]) > model["p"].max(0)[0] / 2
+
+
 def test_languages_of_held_out_texts(spark):
     words = {"aa": "kato milu senna pirro".split(), "bb": "wugh zrft krolm shtup".split()}
     rng = random.Random(6)

@@ -485,16 +485,13 @@ def served_model_attribution(spark: SparkSession, data_dir: str,
 
 
 def boosted_param_search(spark: SparkSession, data_dir: str,
-                         test_season: int = DEFAULT_TEST_SEASON, n_trials: int = 50,
-                         parallel_trials: int | None = None) -> DataFrame:
-    """Seeded 50-trial search scored on the holdout MAE; resumes finished trials."""
+                         test_season: int = DEFAULT_TEST_SEASON, n_trials: int = 50) -> DataFrame:
+    """Seeded 50-trial search scored on the holdout MAE; continues a stopped one."""
     ws, split = _training_inputs(spark, data_dir, test_season)
     try:
-        trials = tr.param_search(split, ws, n_trials, parallel_trials=parallel_trials)
-        rows = trials.collect()
+        return tr.param_search(split, ws, n_trials)
     finally:
         split.release()
-    return spark.createDataFrame(rows, trials.schema)
 
 
 def tuned_model_refit(spark: SparkSession, data_dir: str,

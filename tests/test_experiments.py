@@ -12,7 +12,7 @@ from panelcast.plans import current_lines, forecast
 from panelcast.plans import experiments as exp
 from panelcast.plans import training as tr
 from panelcast.plans.features import receiver_rows
-from panelcast.schema import LABEL, MODEL_INPUTS, STATS_COLUMNS
+from panelcast.schema import LABEL, STATS_COLUMNS
 from panelcast.workspace import Workspace
 from tests.compare import assert_same_rows, duck_connection, duck_rows, spark_rows
 
@@ -87,10 +87,9 @@ def test_served_model_is_the_one_saved_last(spark, folder, tmp_path):
     ws, split = Workspace(str(tmp_path)), tr.prepare_split(jobs.stored_matrix(spark, folder))
     assert tr.served_model(spark, ws) is None
     try:
-        tr.boosted_fit_outputs(split, ws, {"n_estimators": 2, "max_depth": 2, "subsample": 0.5})
-        params = {"n_estimators": 4, "max_depth": 3, "subsample": 0.5, "random_state": 1}
-        model, path = tr.fit_boosted(split, ws, params)
-        tr.publish(model, path, split, ws, "later")
+        tr.boosted_fit_outputs(split, ws, {"n_estimators": 2, "max_depth": 2, "learning_rate": 0.3, "subsample": 0.5})
+        fit = tr.fit_boosted(split, ws, {"n_estimators": 4, "max_depth": 3, "learning_rate": 0.3, "random_state": 1})
+        tr.publish(fit, split, ws, "later")
         nodes = tr.served_model(spark, ws)
         cover = {(r.tree_id, r.node_id): r for r in nodes.collect()}
         assert {k[0] for k in cover} == set(range(4))
@@ -98,9 +97,10 @@ def test_served_model_is_the_one_saved_last(spark, folder, tmp_path):
         assert all(r.cover == cover[t, r.left_child].cover + cover[t, r.right_child].cover
                    for (t, _), r in cover.items() if r.feature)
         chunks = trees.load_model_chunks(nodes, "later")
-        both = trees.score(model.transform(split.train).select(*MODEL_INPUTS, F.col("prediction").alias("fitted")),
-                           chunks).toPandas()
-        np.testing.assert_allclose(both["prediction"].astype(float), both["fitted"])
-        assert chunks[0].base_value == pytest.approx(both["fitted"].mean())
+        tested = trees.score(split.test, chunks).toPandas()
+        off = np.abs(tested["prediction"].astype(float) - tested[LABEL])
+        assert fit.error("later")["mae"] == pytest.approx(off.mean())
+        fitted = trees.score(split.train, chunks).toPandas()["prediction"].astype(float)
+        assert chunks[0].base_value == pytest.approx(fitted.mean())
     finally:
         split.release()

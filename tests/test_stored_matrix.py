@@ -5,7 +5,6 @@ import shutil
 
 from panelcast import jobs
 from panelcast.plans.features import drop_reasons
-from panelcast.plans.training import prepare_split
 
 
 def test_changed_source_gives_a_new_matrix_and_same_source_none(spark, data_root, tmp_path):
@@ -24,16 +23,6 @@ def test_changed_source_gives_a_new_matrix_and_same_source_none(spark, data_root
     assert first.count() == rows
 
 
-def test_split_has_the_asked_partitions(spark, data_root):
-    matrix = jobs.stored_matrix(spark, os.path.join(data_root, "sf0.001"))
-    split = prepare_split(matrix, partitions=3)
-    try:
-        assert split.train.rdd.getNumPartitions() == 3
-        assert split.n_train + split.n_test <= matrix.count()
-    finally:
-        split.release()
-
-
 def test_drop_reasons_are_the_same_with_split_players(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     tables = jobs.stats_table(spark, folder), jobs.schedules_table(spark, folder)

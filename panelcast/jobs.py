@@ -455,10 +455,9 @@ def weekly_retrain_backtest(spark: SparkSession, data_dir: str,
 def position_model_comparison(spark: SparkSession, data_dir: str,
                               test_season: int = DEFAULT_TEST_SEASON) -> DataFrame:
     """Baseline and ridge errors for receivers, running backs, quarterbacks and tight ends."""
-    stats, schedules = stats_table(spark, data_dir), schedules_table(spark, data_dir)
-    return exp.position_model_comparison(
-        lambda position: feat.build_features(stats, schedules, position=position,
-                                             hot_threshold=hist.HOT_ENTITY_ROWS), test_season)
+    matrix = feat.build_position_features(stats_table(spark, data_dir), schedules_table(spark, data_dir),
+                                          exp.POSITIONS, hist.HOT_ENTITY_ROWS)
+    return exp.position_model_comparison(matrix, test_season)
 
 
 def boosted_trees_fit(spark: SparkSession, data_dir: str,

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from panelcast.operators.deep_shapley import EdgeSums
 from panelcast.schema import MODEL_INPUTS, NODE_COLUMNS
 from panelcast.session import ship_package
 
@@ -62,6 +63,8 @@ class CompiledTrees:
     path_z: np.ndarray       # (L, D) product of cover fractions, 1 as padding
     undefined_parts: int = 0  # nodes or links the table leaves undefined
     node_keys: np.ndarray | None = None  # (N, 2) tree_id and node_id of each node
+    cover: np.ndarray | None = None      # (N,) training rows that reach each node
+    tree_of: np.ndarray | None = None    # (N,) position of each node's tree
 
     @property
     def n_trees(self) -> int:
@@ -122,7 +125,8 @@ class CompiledTrees:
         integrated exactly by Gauss-Legendre quadrature with ceil(D/2) points.
         The indicators are 0 or 1, so each leaf's terms depend only on which
         path conditions a row meets: when 2^D patterns are few they are tabulated
-        once and each row gathers its pattern's terms.
+        once and each row gathers its pattern's terms. Deeper trees are summed along
+        their edges, see :mod:`panelcast.operators.deep_shapley`.
         """
         n = X.shape[0]
         L, D = self.path_feat.shape
@@ -135,32 +139,35 @@ class CompiledTrees:
         if D == 0:
             pred[:] = self.leaf_value.sum()
             return phi, pred
+        if L * (2 ** D) * D > TABLE_CELLS:
+            return self._edge_sums().contributions(X, n_inputs), self.predict(X)
         pad = self.path_feat < 0
         feat = np.where(pad, 0, self.path_feat)
         onehot = np.zeros((L * D, n_inputs), dtype=np.float64)
         flat = self.path_feat.reshape(-1)
         keep = flat >= 0
         onehot[np.nonzero(keep)[0], flat[keep]] = 1.0
-        table = self._pattern_table() if L * (2 ** D) * D <= TABLE_CELLS else None
+        table = self._pattern_table()
         leaves = np.arange(L)
         weights = (1 << np.arange(D)).astype(np.int64)
-        block = max(1, SHAP_CELLS // max(1, L * D * (1 if table is not None else 3)))
+        block = max(1, SHAP_CELLS // max(1, L * D))
         for s in range(0, n, block):
             xb = X[s:s + block]
             b = xb.shape[0]
             xv = xb[:, feat]                                   # (b, L, D)
             o = ((xv > self.path_lo) & (xv <= self.path_hi)) | pad
-            if table is not None:
-                code = o.astype(np.int64) @ weights             # (b, L)
-                pred[s:s + b] = (code == (1 << D) - 1).astype(np.float64) @ self.leaf_value
-                terms = table[leaves[None, :], code]            # (b, L, D)
-            else:
-                of = o.astype(np.float64)
-                pred[s:s + b] = (self.leaf_value * np.prod(of, axis=2)).sum(axis=1)
-                terms = self._quadrature_terms(of)
+            code = o.astype(np.int64) @ weights                 # (b, L)
+            pred[s:s + b] = (code == (1 << D) - 1).astype(np.float64) @ self.leaf_value
+            terms = table[leaves[None, :], code]                # (b, L, D)
             phi[s:s + b] = terms.reshape(b, L * D) @ onehot
         return phi, pred
 
+    def _edge_sums(self) -> EdgeSums:
+        if getattr(self, "_edges", None) is None:
+            self._edges = EdgeSums(self.roots, self.feature, self.threshold, self.left, self.right,
+                                   self.value * self.weights[self.tree_of], self.cover)
+        return self._edges
+
     def _quadrature(self):
         D = self.path_feat.shape[1]
         m = max(1, math.ceil(D / 2))
@@ -294,7 +301,8 @@ def compile_trees(nodes: pd.DataFrame, inputs: Sequence[str] = MODEL_INPUTS,
     return CompiledTrees(name, trees.astype(np.int64), weights, roots, feature, threshold,
                          left, right, value, depth, np.asarray(leaf_value, dtype=np.float64),
                          path_feat, path_lo, path_hi, path_z, broken,
-                         nodes[["tree_id", "node_id"]].to_numpy(dtype=np.int64))
+                         nodes[["tree_id", "node_id"]].to_numpy(dtype=np.int64), cover,
+                         np.searchsorted(trees, np.append(tree_col, trees[-1:])))
 
 
 # ---------------------------------------------------------------- loading
@@ -388,6 +396,23 @@ def score(df: DataFrame, chunks: list[CompiledTrees], inputs: Sequence[str] = MO
     return _apply_chunks(df, chunks, inputs, prediction, lambda m, X: m.predict(X))
 
 
+def score_models(df: DataFrame, models: dict[str, list[CompiledTrees]], inputs: Sequence[str] = MODEL_INPUTS,
+                 predictions: str = "predictions") -> DataFrame:
+    """Add an array with each model's prediction, in the order of ``models``, in one pass over the rows."""
+    spark = df.sparkSession
+    ship_package(spark)
+    shared = [[spark.sparkContext.broadcast(chunk) for chunk in chunks] for chunks in models.values()]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            X = _input_matrix(pdf, inputs)
+            each = [_nullable(sum(chunk.value.predict(X) for chunk in chunks)) for chunks in shared]
+            pdf[predictions] = [[None if v is pd.NA else v for v in row] for row in zip(*each)]
+            yield pdf
+
+    return df.mapInPandas(run, T.StructType(df.schema.fields + [T.StructField(predictions, T.ArrayType(T.DoubleType()))]))
+
+
 def with_cover(nodes: DataFrame, rows: DataFrame, model_name: str,
                inputs: Sequence[str] = MODEL_INPUTS) -> DataFrame:
     """One model's nodes with ``cover`` set to how many of ``rows`` reach each.

@@ -83,13 +83,9 @@ def weekly_retrain_backtest(matrix: DataFrame, test_season: int = DEFAULT_TEST_S
             .select("season", "week", "model", "n_train", "n_test", "mae", "rmse"))
 
 
-def position_model_comparison(build_matrix: Callable[[str], DataFrame],
-                              test_season: int = DEFAULT_TEST_SEASON) -> DataFrame:
-    """Held-out errors of the prior-3 mean and a ridge for each position's own matrix."""
-    every = None
-    for position in POSITIONS:
-        own = checkpointed(build_matrix(position)).withColumn("position", F.lit(position))
-        every = own if every is None else every.unionByName(own)
+def position_model_comparison(matrix: DataFrame, test_season: int = DEFAULT_TEST_SEASON) -> DataFrame:
+    """Held-out errors of the prior-3 mean and a ridge for each ``position`` of a matrix."""
+    every = checkpointed(matrix.select("position", "season", LABEL, *MODEL_INPUTS))
     train, test = split_by_season(every, test_season)
     sums = ridge.moments(train, F.col("position"), MODEL_INPUTS)
     fits = []

@@ -12,6 +12,7 @@ execution splitting skewed join keys.
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -107,6 +108,21 @@ def build_features(stats: DataFrame, schedules: DataFrame, seasons=DEFAULT_SEASO
     return matrix if keep_source_order else matrix.select(*MATRIX_COLUMNS)
 
 
+def build_position_features(stats: DataFrame, schedules: DataFrame, positions: Sequence[str],
+                            hot_threshold: int | None = None) -> DataFrame:
+    """The matrices of several positions in one plan, told apart by a ``position`` column.
+
+    Players and opponents carry their rows' position in their ids while features are built,
+    so every window and average stays within one position.
+    """
+    tagged = ["player_id", "opponent_team"]
+    rows = stats.where(F.col("position").isin(list(positions))).withColumns(
+        {c: F.concat("position", F.lit("|"), c) for c in tagged} | {"position": F.lit(COHORT_POSITION)})
+    matrix = build_features(rows, schedules, hot_threshold=hot_threshold)
+    return matrix.withColumn("position", F.substring_index("opponent_team", "|", 1)).withColumns(
+        {c: F.substring_index(c, "|", -1) for c in tagged})
+
+
 def write_matrix(matrix: DataFrame, path: str, max_records_per_file: int = 2_000_000) -> None:
     """Replace the stored matrix, partitioned by season.
 

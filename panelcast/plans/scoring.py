@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -17,14 +17,14 @@ def score_models(matrix: DataFrame, nodes: DataFrame, keys=ROW_KEYS,
                  models: list[str] | None = None) -> DataFrame:
     """One row per matrix row and model: identifying columns, model_name, prediction."""
     names = models or trees.model_names(nodes)
-    rows = matrix.select(*keys, *MODEL_INPUTS)
-    out = None
-    for name in names:
-        chunks = trees.load_model_chunks(nodes, name)
-        scored = trees.score(rows, chunks).select(*keys, F.lit(name).alias("model_name"),
-                                                  "prediction")
-        out = scored if out is None else out.unionByName(scored)
-    return out
+    scored = trees.score_models(matrix.select(*keys, *MODEL_INPUTS),
+                                {name: trees.load_model_chunks(nodes, name) for name in names})
+    return scored.select(*keys, F.inline(_by_model(names, F.col("predictions"))))
+
+
+def _by_model(names: list[str], predictions: Column, column: str = "model_name") -> Column:
+    """An array of one prediction for each name as rows (name, prediction)."""
+    return F.arrays_zip(F.array(*map(F.lit, names)).alias(column), predictions.alias("prediction"))
 
 
 def given_model_holdout_error(matrix: DataFrame, nodes: DataFrame,
@@ -58,21 +58,16 @@ def holdout_predictions(matrix: DataFrame, nodes: DataFrame, ridge: PipelineMode
                         tree_models: list[str] | None = None) -> DataFrame:
     """Every test row under every compared model, long form.
 
-    Each model scores the test rows in one narrow pass and the results are
-    stacked, so the comparison below aggregates a single table.
+    All tree models score the test rows in one pass, and the comparison below
+    aggregates a single table.
     """
     _, test = split_by_season(matrix, test_season)
     base = test.select(*ROW_KEYS, *MODEL_INPUTS, F.col(LABEL).cast(T.DoubleType()).alias(LABEL))
-    wide = base.withColumn("pred_baseline", F.col("receiving_yards_roll3"))
-    wide = ridge.transform(wide).withColumnRenamed("prediction", "pred_ridge").drop("features")
     names = tree_models or trees.model_names(nodes)
-    for name in names:
-        wide = trees.score(wide, trees.load_model_chunks(nodes, name),
-                           prediction=f"pred_{name}")
-    models = ["baseline", "ridge", *names]
-    entries = F.array(*[F.struct(F.lit(m).alias("model"),
-                                 F.col(f"pred_{m}").cast(T.DoubleType()).alias("prediction"))
-                        for m in models])
+    wide = trees.score_models(ridge.transform(base).drop("features"),
+                              {name: trees.load_model_chunks(nodes, name) for name in names})
+    entries = _by_model(["baseline", "ridge", *names], F.concat(
+        F.array(F.col("receiving_yards_roll3"), F.col("prediction")), F.col("predictions")), "model")
     return (wide.select(*ROW_KEYS, LABEL, F.inline(entries))
             .select(*ROW_KEYS, "model", "prediction", LABEL,
                     F.abs(F.col(LABEL) - F.col("prediction")).alias("abs_error")))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from panelcast import jobs
 from panelcast.operators import history, ridge, trees
-from panelcast.plans import current_lines, forecast
+from panelcast.plans import current_lines, features, forecast
 from panelcast.plans import experiments as exp
 from panelcast.plans import training as tr
 from panelcast.plans.features import receiver_rows
@@ -104,3 +104,18 @@ def test_served_model_is_the_one_saved_last(spark, folder, tmp_path):
         assert chunks[0].base_value == pytest.approx(fitted.mean())
     finally:
         split.release()
+
+
+def test_positions_in_one_plan_equal_their_own_matrices(spark, folder):
+    tables = jobs.stats_table(spark, folder), jobs.schedules_table(spark, folder)
+    together = features.build_position_features(*tables, exp.POSITIONS)
+    errors = {(r.position, r.model): r for r in jobs.position_model_comparison(spark, folder).collect()}
+    assert len(errors) == 2 * len(exp.POSITIONS)
+    for position in ("WR", "TE"):
+        own = features.build_features(*tables, position=position)
+        mine = together.where(F.col("position") == position).select(*own.columns)
+        assert sorted(map(str, mine.collect())) == sorted(map(str, own.collect()))
+        test = own.where("season = 2025").toPandas()
+        off = (test[LABEL] - test["receiving_yards_roll3"]).abs()
+        assert errors[position, "baseline"].mae == pytest.approx(off.mean())
+        assert errors[position, "ridge"].n_train == own.where("season < 2025").count()

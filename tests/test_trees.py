@@ -144,16 +144,33 @@ def test_spark_stages_match_kernels_and_chunks_add_up(spark):
     assert curve["sum(n)"].iloc[0] == 40
 
 
-def test_quadrature_fallback_matches_table(monkeypatch):
-    rng = np.random.default_rng(11)
+@pytest.mark.parametrize("depth", [0, 2, 7])
+def test_deep_trees_match_subset_enumeration(monkeypatch, depth):
+    monkeypatch.setattr(trees, "TABLE_CELLS", 0)
+    rng = np.random.default_rng(depth)
+    names = [f"x{i}" for i in range(6)]
+    nodes = random_tree_nodes(rng, n_trees=3, depth=depth, n_inputs=5)
+    nodes.loc[(nodes.tree_id == 0) & (nodes.node_id == 1), "cover"] = 1e-3      # hardly any training rows
+    model = trees.compile_trees(nodes, names, "r")
+    X = rng.uniform(0, 1, size=(5, 6))
+    phi, pred = model.shapley(X, 6)
+    for row, found in zip(X, phi):
+        np.testing.assert_allclose(found, brute_force(nodes, row, names)[0], atol=1e-9)
+    np.testing.assert_allclose(pred, model.predict(X))
+
+
+def test_models_are_scored_in_one_pass(spark):
+    rng = np.random.default_rng(12)
     names = [f"x{i}" for i in range(5)]
-    nodes = random_tree_nodes(rng, n_trees=4, depth=5, n_inputs=5)
+    nodes = pd.concat([random_tree_nodes(rng, 3, 3, 5, "one"), random_tree_nodes(rng, 4, 2, 5, "two")])
     X = rng.uniform(0, 1, size=(30, 5))
-    table_phi, table_pred = trees.compile_trees(nodes, names, "r").shapley(X, 5)
-    monkeypatch.setattr(trees, "TABLE_CELLS", 0)
-    quad_phi, quad_pred = trees.compile_trees(nodes, names, "r").shapley(X, 5)
-    np.testing.assert_allclose(quad_phi, table_phi, atol=1e-10)
-    np.testing.assert_allclose(quad_pred, table_pred, atol=1e-10)
+    rows = spark.createDataFrame(pd.DataFrame(X, columns=names).assign(rid=range(30))).repartition(3)
+    node_df = spark.createDataFrame(nodes)
+    models = {m: trees.load_model_chunks(node_df, m, names, max_nodes_per_chunk=12) for m in ("two", "one")}
+    scored = trees.score_models(rows, models, names)
+    for r in scored.collect():
+        assert r.predictions == pytest.approx([sum(c.predict(X[[r.rid]])[0] for c in models[m]) for m in models])
+    assert scored._jdf.queryExecution().optimizedPlan().toString().count("MapInPandas") == 1
 
 
 def test_undefined_parts_give_null_results_not_failures(spark):

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -43,19 +46,19 @@ def stats_quality_profile(raw: DataFrame) -> DataFrame:
     """Per season: repeats, missing ids, repeated player-weeks, missing/NaN metrics, cohort.
 
     ``raw`` keeps NaN distinct from null. Rows are first collapsed to distinct
-    rows with their multiplicity (grouping treats NaN as equal to NaN and null
-    as equal to null); every per-row flag is a function of the row, so the
+    rows with their multiplicity, told apart by two 64-bit digests of all columns
+    (NaN equals NaN, null equals null), so that no whole row is shuffled. The
     season counts are multiplicity-weighted sums over that smaller table.
     """
     doubles = [n for n, t in STATS_SCHEMA if isinstance(t, T.DoubleType)]
-    distinct = raw.select(*STATS_COLUMNS).groupBy(*STATS_COLUMNS).agg(
-        F.count(F.lit(1)).alias("_c"))
-    missing = F.lit(False)
-    for c in REQUIRED_METRICS:
-        missing = missing | F.col(c).isNull() | _is_nan(c)
-    has_nan = F.lit(False)
-    for c in doubles:
-        has_nan = has_nan | _is_nan(c)
+    missing = reduce(or_, [F.col(c).isNull() | _is_nan(c) for c in REQUIRED_METRICS])
+    flags = {"_missing": missing, "_nan": reduce(or_, map(_is_nan, doubles)),
+             "_cohort": F.coalesce(cohort_condition(), F.lit(False))}
+    # A digest skips nulls, so it also takes which columns are null.
+    nulls = F.concat(*(F.when(F.col(c).isNull(), "1").otherwise("0") for c in STATS_COLUMNS))
+    digests = {f"_d{seed}": F.xxhash64(F.lit(seed), nulls, *STATS_COLUMNS) for seed in (1, 2)}
+    keys = {c: F.col(c) for c in ("season", "player_id", "week")} | flags | digests
+    distinct = raw.groupBy(*(v.alias(k) for k, v in keys.items())).agg(F.count(F.lit(1)).alias("_c"))
 
     def weighted(cond):
         return F.sum(F.when(cond, F.col("_c")).otherwise(0)).cast(T.LongType())
@@ -64,9 +67,9 @@ def stats_quality_profile(raw: DataFrame) -> DataFrame:
         F.sum("_c").cast(T.LongType()).alias("rows"),
         (F.sum("_c") - F.count(F.lit(1))).cast(T.LongType()).alias("exact_repeats"),
         weighted(F.col("player_id").isNull()).alias("null_player_id"),
-        weighted(missing).alias("missing_required"),
-        weighted(has_nan).alias("nan_rows"),
-        weighted(cohort_condition()).alias("cohort_rows"))
+        weighted(F.col("_missing")).alias("missing_required"),
+        weighted(F.col("_nan")).alias("nan_rows"),
+        weighted(F.col("_cohort")).alias("cohort_rows"))
     keyed = (distinct.where(F.col("player_id").isNotNull() & F.col("week").isNotNull())
              .groupBy("season", "player_id", "week").agg(F.sum("_c").alias("_k"))
              .groupBy("season")

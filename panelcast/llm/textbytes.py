@@ -74,8 +74,11 @@ class Words:
         return np.diff(self.bounds)
 
 
-def slices(texts: pa.Array) -> Iterator[tuple[int, int, Words]]:
-    """(first row, row after the last, words) of slices of a column; null counts as empty."""
+def slices(texts: pa.Array, breaks: np.ndarray = _SPACE) -> Iterator[tuple[int, int, Words]]:
+    """(first row, row after the last, words) of slices of a column; null counts as empty.
+
+    ``breaks`` marks the bytes that part words: white space, if nothing else is asked for.
+    """
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
     _, offsets, data = texts.buffers()
     offsets = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1] \
@@ -85,14 +88,14 @@ def slices(texts: pa.Array) -> Iterator[tuple[int, int, Words]]:
     while at < len(texts):
         to = int(np.searchsorted(offsets, offsets[at] + SLICE_BYTES, "right")) - 1
         to = min(max(to, at + 1), at + SLICE_DOCS, len(texts))
-        yield at, to, _words(data[offsets[at]:offsets[to]], offsets[at:to + 1] - offsets[at])
+        yield at, to, _words(data[offsets[at]:offsets[to]], offsets[at:to + 1] - offsets[at], breaks)
         at = to
 
 
-def _words(data: np.ndarray, offsets: np.ndarray) -> Words:
+def _words(data: np.ndarray, offsets: np.ndarray, breaks: np.ndarray) -> Words:
     n = len(data)
     inside = np.zeros(n + 1, bool)
-    np.logical_not(_SPACE[data], out=inside[:n])
+    np.logical_not(breaks[data], out=inside[:n])
     first = inside[:n].copy()
     first[1:] &= ~inside[:n - 1]
     last = inside[:n] & ~inside[1:]

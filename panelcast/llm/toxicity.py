@@ -1,16 +1,18 @@
 """Toxicity of documents from their nearest labelled examples.
 
-Terms are word beginnings, so inflected and punctuated forms meet. From a
-bounded sample of labelled documents, the terms most associated with the label
-are kept; examples and queries are TF-IDF vectors over them. The exact nearest
-examples by cosine come from an inverted index in blocks with a maximum weight
-for each term and block: blocks that can't reach the current neighbours are
-skipped. Neighbours vote with their similarity, against a prior from examples
-without any of the terms.
-
-Defined results: null and empty texts, and texts without a known term, get the
-prior; rows without a label don't train; without labelled examples the score
-is 0; repeated rows score alike.
+Every text is a TF-IDF vector of all its words, short and rare ones included; longer
+words also count with their beginnings, so that inflected forms meet. A term weighs more
+the more often its examples are toxic, or never are. The examples are a bounded sample
+of the labelled documents. Their exact nearest ones by cosine come from an inverted
+index, whose postings lie in blocks of examples with each term's highest weight: blocks
+that can't hold a nearer example are not read. Common terms, whose postings name a large
+part of all examples, have them in full-length rows instead, which are summed for many
+texts at once. Neighbours vote by their cosine.
+
+Defined results: null and empty texts, and texts that share no term with any example,
+get the examples' share of toxic ones; rows without a label don't train; without
+labelled examples the score is 0; repeated rows score alike; an empty table gives an
+empty one; a text may have any length.
 """
 
 from __future__ import annotations
@@ -23,144 +25,187 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.llm.tables import bounded_sample
+from panelcast.llm.tables import bounded_sample_of_each
 from panelcast.llm.textbytes import Words, slices
 from panelcast.session import ship_package
-from panelcast.workspace import checkpointed
-
-EXAMPLES = 20_000
-TERMS = 2_048
-BEGINNINGS = (4, 5, 6, 7)
-#: A term's least chi-square for the label, and least share of labelled texts among those with it.
-ASSOCIATION = 60.0
-PURITY = 0.5
+
+#: Examples of each label.
+EXAMPLES = 2_000
+BEGINNINGS = (4, 6)
+#: How many examples' worth of doubt a term's share of toxic ones is held against.
+DOUBT = 3.0
+#: A toxic term weighs more by this power of how much oftener it is toxic than others.
+LIFT = 2.0
 NEIGHBOURS = 15
-PRIOR_VOTES = 0.5
 BLOCK = 64
+DOCS_AT_ONCE = 256
+#: Terms in more than one of so many examples are common.
+COMMON = 24
+
+#: Words are made of ASCII letters and digits and of all other characters beyond ASCII.
+_BREAKS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
 
-def _terms(words: Words, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """(document, term) of each word beginning; of the wanted (sorted) terms only, if given."""
-    docs = np.repeat(np.arange(len(words.counts)), words.counts)
-    found = []
+def _terms(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(document, term, times) of each distinct term: words, and beginnings of longer ones."""
+    docs, size = np.repeat(np.arange(len(words.counts)), words.counts), words.ends - words.starts
+    found = [(docs, words.hashes())]
     for length in BEGINNINGS:
-        long = words.ends - words.starts >= length
-        h = words.hashes(length)[long].view(np.int64)
-        d = docs[long]
-        if wanted is not None:
-            seen = np.zeros(1 << 16, bool)
-            seen[wanted.view(np.uint64) >> np.uint64(48)] = True
-            maybe = seen[h.view(np.uint64) >> np.uint64(48)]
-            h, d = h[maybe], d[maybe]
-            at = np.minimum(np.searchsorted(wanted, h), len(wanted) - 1)
-            hit = wanted[at] == h
-            h, d = at[hit], d[hit]
-        found.append((d, h))
-    return tuple(np.concatenate(x) for x in zip(*found))
-
-
-def _vectors(texts: pa.Array, terms: np.ndarray, idf: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """(row, terms, weights) of each text with a known term; weights have length one."""
-    for at, _, words in slices(texts):
-        doc, term = _terms(words, terms)
-        pairs, counts = np.unique(doc * len(terms) + term, return_counts=True)
-        doc, term = np.divmod(pairs, len(terms))
-        weight = (1 + np.log(counts)) * idf[term]
-        rows, starts = np.unique(doc, return_index=True)
-        for row, t, w in zip(rows, np.split(term, starts[1:]), np.split(weight, starts[1:])):
-            yield at + int(row), t, w / np.sqrt((w * w).sum())
+        long = size > length
+        found.append((docs[long], words.hashes(length)[long] + np.uint64(length)))
+    doc, term = (np.concatenate(x) for x in zip(*found))
+    order = np.lexsort((term, doc))
+    doc, term = doc[order], term[order].view(np.int64)
+    first = np.flatnonzero(np.append(True, (doc[1:] != doc[:-1]) | (term[1:] != term[:-1]))[:len(doc)])
+    return doc[first], term[first], np.diff(np.append(first, len(doc)))
+
+
+def _spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All places of the given ranges, and which range each is from."""
+    sizes = ends - starts
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    return np.arange(len(owner)) + np.repeat(starts - np.append(0, np.cumsum(sizes)[:-1]), sizes), owner
 
 
 @dataclass
 class Index:
-    """Labelled examples in blocks, with what the search needs of each."""
-
-    terms: np.ndarray     # sorted term hashes
-    idf: np.ndarray
+    """Labelled examples as postings, by term and by block of examples."""
+
+    terms: np.ndarray      # sorted hashes
+    weight: np.ndarray     # of each term; of one that no example has, the last
+    entries: np.ndarray    # range of (term, block) entries of each term
+    block: np.ndarray      # of each entry
+    highest: np.ndarray    # weight in the entry's postings
+    postings: np.ndarray   # range of postings of each entry
+    example: np.ndarray    # of each posting
+    share: np.ndarray      # the term's part of the example's vector of length one
+    common: np.ndarray     # row of each common term, -1 for others
+    rows: np.ndarray       # common terms x examples: their parts of the vectors
     ids: np.ndarray
     labels: np.ndarray
-    weights: np.ndarray   # terms x examples
-    highest: np.ndarray   # terms x blocks
+    stands_for: np.ndarray  # labelled documents behind each example
     prior: float
 
-    def nearest(self, terms: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The exact nearest examples and their cosines."""
-        bounds = weights @ self.highest[terms]
-        best, cosines = np.zeros(0, int), np.zeros(0)
-        for block in np.argsort(-bounds):
-            if bounds[block] <= 0 or len(best) == NEIGHBOURS and bounds[block] <= cosines[-1]:
-                break
-            span = slice(block * BLOCK, (block + 1) * BLOCK)
-            near = weights @ self.weights[terms, span]
-            best = np.concatenate((best, np.arange(span.start, span.start + len(near))))
-            cosines = np.concatenate((cosines, near))
-            order = np.lexsort((best, -cosines))[:NEIGHBOURS]
-            best, cosines = best[order], cosines[order]
-        return best[cosines > 0], cosines[cosines > 0]
+    @classmethod
+    def build(cls, ids: np.ndarray, labels: np.ndarray, stands_for: np.ndarray, doc: np.ndarray,
+              term: np.ndarray, times: np.ndarray) -> "Index":
+        """From (doc, term, times) triples; ``doc`` numbers the examples."""
+        terms, term = np.unique(term, return_inverse=True)
+        behind = np.bincount(term, stands_for[doc], len(terms))
+        total, prior = stands_for.sum(), float((stands_for * labels).sum() / stands_for.sum())
+        toxic = np.bincount(term, (stands_for * labels)[doc], len(terms))
+        scale = stands_for.mean() * DOUBT
+        # A term's toxic examples count less their standard error, so that chance weighs little.
+        sure = toxic - np.sqrt(toxic * stands_for.mean())
+        lift = (sure + scale * prior) / (behind + scale) / max(prior, 1e-9)
+        weight = np.append(np.log1p(total / behind) * np.maximum(lift, 1) ** LIFT, np.log1p(total / stands_for.min()))
+        value = (1 + np.log(times)) * weight[term]
+        value /= np.sqrt(np.bincount(doc, value * value, len(ids)))[doc]
+        # Examples led by the same term share blocks, which keeps the highest weights low elsewhere.
+        lead = np.zeros(len(ids), np.int64)
+        order = np.argsort(value, kind="stable")
+        lead[doc[order]] = term[order]
+        place = np.argsort(np.lexsort((ids, lead)))
+        by_place, doc = np.argsort(place), place[doc]
+        often = np.bincount(term, minlength=len(terms)) * COMMON > len(ids)
+        common = np.where(often, np.cumsum(often) - 1, -1)
+        rows = np.zeros((int(often.sum()), -(-len(ids) // BLOCK) * BLOCK), np.float32)
+        rows[common[term[often[term]]], doc[often[term]]] = value[often[term]]
+        order = np.lexsort((doc, term))
+        order = order[~often[term[order]]]
+        doc, term, value = doc[order], term[order], value[order].astype(np.float32)
+        key = term * (len(ids) // BLOCK + 1) + doc // BLOCK
+        first = np.flatnonzero(np.append(True, key[1:] != key[:-1])[:len(key)])
+        return cls(terms, weight, np.searchsorted(term[first], np.arange(len(terms) + 1)), doc[first] // BLOCK,
+                   np.maximum.reduceat(value, first) if len(first) else value, np.append(first, len(key)), doc, value,
+                   common, rows, ids[by_place], labels[by_place], stands_for[by_place], prior)
+
+    def vectors(self, doc: np.ndarray, term: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, ...]:
+        """(document, known term, its part of the document's vector of length one)."""
+        at = np.minimum(np.searchsorted(self.terms, term), len(self.terms) - 1)
+        known = self.terms[at] == term
+        value = (1 + np.log(times)) * self.weight[np.where(known, at, len(self.terms))]
+        value /= np.sqrt(np.bincount(doc, value * value))[doc]
+        return doc[known], at[known], value[known].astype(np.float32)
+
+    def search(self, doc: np.ndarray, term: np.ndarray, value: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """(document, exact nearest examples, their cosines) of the vectors of ascending documents."""
+        if not len(doc):
+            return
+        edges = np.flatnonzero(np.append(np.append(True, doc[1:] != doc[:-1]), True))
+        for some in range(0, len(edges) - 1, DOCS_AT_ONCE):
+            part = edges[some:some + DOCS_AT_ONCE + 1]
+            mine = slice(part[0], part[-1])
+            row, common = np.searchsorted(part, np.arange(part[0], part[-1]), "right") - 1, self.common[term[mine]]
+            known = np.zeros((len(part) - 1, len(self.rows)), np.float32)
+            known[row[common >= 0], common[common >= 0]] = value[mine][common >= 0]
+            cosines = known @ self.rows
+            rest = common < 0
+            starts = np.searchsorted(row[rest], np.arange(len(part)))
+            terms, values = term[mine][rest], value[mine][rest]
+            for k in range(len(part) - 1):
+                own = slice(starts[k], starts[k + 1])
+                yield int(doc[part[k]]), *self._nearest(cosines[k], terms[own], values[own])
+
+    def _nearest(self, cosines: np.ndarray, term: np.ndarray, value: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Complete the cosines where that can matter, and take the highest."""
+        entry, of = _spans(self.entries[term], self.entries[term + 1])
+        block, part = self.block[entry], value[of]
+        more = np.bincount(block, part * self.highest[entry], len(cosines) // BLOCK)
+        bounds = cosines.reshape(-1, BLOCK).max(1) + more
+        least = np.partition(cosines, -NEIGHBOURS)[-NEIGHBOURS] if len(cosines) > NEIGHBOURS else 0.0
+        mine = np.flatnonzero((bounds >= least)[block])
+        posting, of = _spans(self.postings[entry[mine]], self.postings[entry[mine] + 1])
+        cosines = cosines + np.bincount(self.example[posting], part[mine][of] * self.share[posting], len(cosines))
+        best = np.argpartition(-cosines, NEIGHBOURS)[:NEIGHBOURS] if len(cosines) > NEIGHBOURS else np.arange(len(cosines))
+        best = best[cosines[best] > 0]
+        best = best[np.lexsort((best, -cosines[best]))]
+        return best, cosines[best]
+
+    def vote(self, near: np.ndarray, cosines: np.ndarray) -> float:
+        """The neighbours' share of toxic examples, the nearer the weightier."""
+        votes = cosines ** 2 * self.stands_for[near]
+        return float((votes * self.labels[near]).sum() / votes.sum()) if len(near) else self.prior
+
+
+def _triples(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    for at, _, words in slices(texts, _BREAKS):
+        yield at, *_terms(words)
 
 
 def fit(labelled: DataFrame, examples: int = EXAMPLES) -> Index | None:
-    """The index of a bounded sample of rows (doc_id, text, label)."""
+    """The index of up to ``examples`` rows of each label, from rows (doc_id, text, label).
+
+    The sample's terms are all that reaches the driver.
+    """
     ship_package(labelled.sparkSession)
     known = labelled.filter("label in (0, 1)").select("doc_id", "text", F.col("label").cast("int"))
-    sample = checkpointed(bounded_sample(known, examples, "doc_id"))
-    n = dict(sample.groupBy("label").count().collect())
-    if not n:
+    counts = dict(known.groupBy("label").count().collect())
+    if not counts:
         return None
-    toxic, total = n.get(1, 0), sum(n.values())
 
-    def documents_with(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema([("term", pa.int64()), ("n", pa.int64()), ("toxic", pa.int64())])
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            labels = batch.column(2).to_numpy()
-            for at, _, words in slices(batch.column(1)):
-                doc, term = _terms(words)
-                order = np.lexsort((doc, term))
-                doc, term = doc[order], term[order]
-                once = np.append(True, (doc[1:] != doc[:-1]) | (term[1:] != term[:-1]))[:len(doc)]
-                doc, term = doc[once], term[once]
-                values, starts = np.unique(term, return_index=True)
-                if len(values):
-                    yield pa.record_batch([
-                        pa.array(values), pa.array(np.diff(np.append(starts, len(term)))),
-                        pa.array(np.add.reduceat(labels[at + doc].astype(np.int64), starts))], schema=schema)
-
-    counts = sample.mapInArrow(documents_with, "term long, n long, toxic long").groupBy("term").agg(
-        F.sum("n").alias("n"), F.sum("toxic").alias("toxic")).filter("n >= 5")
-    share = toxic / total
-    excess = F.col("toxic") - share * F.col("n")
-    strength = excess * F.abs(excess) / (F.col("n") * max(share * (1 - share), 1e-9))
-    chosen = counts.withColumn("strength", strength).filter(
-        (F.col("strength") >= ASSOCIATION) & (F.col("toxic") >= PURITY * F.col("n"))).orderBy(
-        F.desc("strength"), "term").limit(TERMS).collect()
-    if not chosen:
-        return Index(*(np.zeros(0),) * 6, prior=share)
-    chosen.sort(key=lambda r: r["term"])
-    terms = np.array([r["term"] for r in chosen])
-    idf = np.log(1 + total / np.array([r["n"] for r in chosen], float))
-
-    def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = [(batch.column(0)[row].as_py(), batch.column(2)[row].as_py(), t.tolist(), w.tolist())
-                    for row, t, w in _vectors(batch.column(1), terms, idf)]
-            yield pa.record_batch([pa.array(c, k) for c, k in zip(
-                list(zip(*rows)) or [()] * 4,
-                (pa.int64(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.float64())))],
-                names=["doc_id", "label", "terms", "weights"])
-
-    held = sample.mapInArrow(
-        vectors, "doc_id long, label int, terms array<long>, weights array<double>").collect()
-    # Examples led by the same term share blocks, which keeps the maxima tight.
-    held.sort(key=lambda r: (r["terms"][int(np.argmax(r["weights"]))], r["doc_id"]))
-    blocks = max(1, -(-len(held) // BLOCK))
-    weights = np.zeros((len(terms), blocks * BLOCK), np.float32)
-    for k, r in enumerate(held):
-        weights[r["terms"], k] = r["weights"]
-    labels = np.array([r["label"] for r in held] + [0] * (blocks * BLOCK - len(held)))
-    rest = total - len(held)
-    return Index(terms, idf, np.array([r["doc_id"] for r in held] + [-1] * (len(labels) - len(held))), labels,
-                 weights, weights.reshape(len(terms), blocks, BLOCK).max(2),
-                 (toxic - int(labels.sum())) / rest if rest else share)
+            ids, labels = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("doc_id", "label"))
+            for at, doc, term, times in _triples(batch.column("text")):
+                rows, first = np.unique(doc, return_index=True)
+                edges = np.append(first, len(doc))
+                yield pa.record_batch([
+                    pa.array(ids[at + rows]), pa.array(labels[at + rows], pa.int32()),
+                    pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(term)),
+                    pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(times))],
+                    names=["doc_id", "label", "terms", "times"])
+
+    sample = bounded_sample_of_each(known, examples, "label", "doc_id").select("doc_id", "label", "text").mapInArrow(
+        read, "doc_id long, label int, terms array<long>, times array<long>").toArrow().combine_chunks().sort_by("doc_id")
+    ids, labels = sample["doc_id"].to_numpy(), sample["label"].to_numpy()
+    if not len(ids):
+        return None
+    terms = sample["terms"].combine_chunks()
+    each = np.bincount(labels, minlength=2)
+    behind = np.array([counts.get(label, 0) / max(1, each[label]) for label in (0, 1)])
+    return Index.build(ids, labels, behind[labels], np.repeat(np.arange(len(ids)), terms.value_lengths().to_numpy()),
+                       terms.flatten().to_numpy(), sample["times"].combine_chunks().flatten().to_numpy())
 
 
 def score(docs: DataFrame, index: Index | None, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -174,13 +219,9 @@ def score(docs: DataFrame, index: Index | None, doc_id: str = "doc_id", text: st
         for batch in batches:
             scores = np.full(batch.num_rows, index.prior if index else 0.0)
             evidence: list[list[int]] = [[]] * batch.num_rows
-            if index is not None and len(index.terms):
-                for row, terms, weights in _vectors(batch.column(1), index.terms, index.idf):
-                    near, cosines = index.nearest(terms, weights)
-                    votes = cosines ** 2
-                    scores[row] = ((votes * index.labels[near]).sum() + PRIOR_VOTES * index.prior) / (
-                        votes.sum() + PRIOR_VOTES)
-                    evidence[row] = index.ids[near].tolist()
+            for at, *triples in _triples(batch.column(1)) if index else ():
+                for row, near, cosines in index.search(*index.vectors(*triples)):
+                    scores[at + row], evidence[at + row] = index.vote(near, cosines), index.ids[near].tolist()
             yield pa.record_batch([batch.column(0), pa.array(scores),
                                    pa.array(evidence, pa.list_(pa.int64()))], schema=schema)
 

@@ -145,20 +145,41 @@ def test_quality_model_separates_held_out_texts(spark):
 
 
 def test_toxic_examples_are_found_exactly(spark):
-    # The marked words are made up for the test.
+    # The marked words are made up for the test; the short ones are the only sign of some texts.
     rng = random.Random(4)
-    bad = ["grumbo", "skazzle", "vorniq"]
-    rows = [(i, _prose(rng, 40) + (" " + " ".join(rng.choices(bad, k=3)) if i % 4 == 0 else "")) for i in range(400)]
+    bad = ["grumbo", "skazzle", "vorniq", "zut", "wex"]
+    rows = [(i, _prose(rng, 40) + (" " + ", ".join(rng.choices(bad[:3] if i % 8 else bad[3:], k=3)) if i % 4 == 0 else ""))
+            for i in range(400)] + [(400, None), (401, ""), (402, "?!"), (403, _prose(rng, 60_000)), (3, "ka zut")]
     docs = _docs(spark, rows)
-    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(300)], "doc_id long, label int")
-    index = toxicity.fit(docs.join(labels, "doc_id"))
-    scores = {r.doc_id: r.score for r in toxicity.score(docs, index).collect()}
-    assert all((scores[i] >= 0.5) == (i % 4 == 0) for i in range(300, 400))
-    query = np.array([0, len(index.terms) - 1]), np.array([0.6, 0.8])
-    near, cosines = index.nearest(*query)
-    every = np.sort(query[1] @ index.weights[query[0]])[::-1]
-    assert np.allclose(cosines, every[:len(cosines)])
-    assert {r.score for r in toxicity.score(docs, toxicity.fit(docs.join(labels.limit(0), "doc_id"))).collect()} == {0.0}
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(300)] + [(300, None)], "doc_id long, label int")
+    index = toxicity.fit(docs.filter("text != 'ka zut'").join(labels, "doc_id"))
+    scored = toxicity.score(docs, index).collect()
+    scores = {r.doc_id: r.score for r in scored}
+    assert len(scored) == len(rows) and all((scores[i] >= 0.5) == (i % 4 == 0) for i in range(300, 400))
+    assert scores[400] == scores[401] == scores[402] == index.prior == 0.25 and 0 <= scores[403] <= 1
+    assert toxicity.score(docs.limit(0), index).isEmpty()
+    none = toxicity.fit(docs.join(labels.limit(0), "doc_id"))
+    assert {r.score for r in toxicity.score(docs, none).collect()} == {0.0}
+
+
+def test_neighbours_equal_a_plain_cosine(monkeypatch):
+    rng = np.random.default_rng(3)
+    monkeypatch.setattr(toxicity, "COMMON", 4)
+    doc, term = np.divmod(np.flatnonzero(rng.random(500 * 300) < np.tile(rng.random(300) ** 3, 500)), 300)
+    times = rng.integers(1, 4, len(doc))
+    known = doc < 400
+    labels = rng.integers(0, 2, 400)
+    index = toxicity.Index.build(np.arange(400), labels, np.where(labels, 1.0, 5.0), doc[known], term[known], times[known])
+    assert 0 < len(index.rows) < 300
+    full = np.zeros((500, len(index.terms) + 1))
+    at = np.minimum(np.searchsorted(index.terms, term), len(index.terms) - 1)
+    at = np.where(index.terms[at] == term, at, len(index.terms))      # no example has it
+    full[doc, at] = (1 + np.log(times)) * index.weight[at]
+    full /= np.linalg.norm(full, axis=1, keepdims=True)
+    for row, near, cosines in index.search(*index.vectors(doc[~known] - 400, term[~known], times[~known])):
+        every = full[400 + row] @ full[:400].T
+        np.testing.assert_allclose(cosines, np.sort(every)[::-1][:len(cosines)], atol=1e-5)
+        np.testing.assert_allclose(every[index.ids[near]], cosines, atol=1e-5)
 
 
 def test_rare_languages_are_learned(spark):

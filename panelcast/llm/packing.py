@@ -9,11 +9,13 @@ rank among the pieces of its length, so no task sees more than its own rows.
 
 Defined results: a null or empty text is the single id 0; repeated rows are
 packed separately; an empty table gives an empty result; other columns are
-ignored. Special tokens' strings in a text are ordinary text.
+ignored. The end-of-text token's string in a text is that token. Texts may have any
+length, and may be white space throughout.
 """
 
 from __future__ import annotations
 
+import re
 from array import array
 from base64 import b64decode
 from collections import defaultdict
@@ -28,7 +30,8 @@ from pyspark.sql import functions as F
 from panelcast.session import ship_package
 from panelcast.workspace import checkpointed
 
-#: Lengths are planned in steps of this many tokens, rounded up.
+#: Pieces over so many tokens are planned as if their length were the next multiple of STEP.
+EXACT = 256
 STEP = 4
 RANKED_ROWS = 50_000
 CACHED_WORDS = 400_000
@@ -41,9 +44,9 @@ class _Unsplittable(Exception):
 class WordIds(dict):
     """Ids of a space and a word, as bytes; remembers words, which repeat a lot."""
 
-    def __init__(self, encode: Callable[[str], list[int]]):
+    def __init__(self, encode: Callable[[str], list[int]], piece: Callable[[str], list[int]], end_of_text: int):
         super().__init__()
-        self.ids = encode
+        self.ids, self.piece, self.end_of_text = encode, piece, array("I", [end_of_text]).tobytes()
 
     def encode(self, text: str) -> bytes:
         return array("I", self.ids(text)).tobytes()
@@ -61,7 +64,19 @@ class WordIds(dict):
         return ids
 
     def document(self, text: str) -> bytes:
-        """The ids of a whole text. A new token begins at each space that follows a word."""
+        """The ids of a whole text."""
+        if END_OF_TEXT in text:
+            return self.end_of_text.join(map(self.document, text.split(END_OF_TEXT)))
+        run = LONG_SPACE.search(text) if len(text) > LONG else None
+        if run:
+            # One piece for the tokenizer, but for a last character before a word.
+            end = run.end() - (run.end() < len(text))
+            return (self.document(text[:run.start()]) + array("I", self.piece(text[run.start():end])).tobytes()
+                    + self.document(text[end:]))
+        return self.sentence(text)
+
+    def sentence(self, text: str) -> bytes:
+        """The ids of a text. A new token begins at each space that follows a word."""
         first, *rest = text.split(" ")
         try:
             if not rest or not first or first[-1].isspace():
@@ -74,6 +89,12 @@ class WordIds(dict):
 #: How the byte-level BPE vocabularies of this kind split a text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: A token of its own in the vocabularies, with the number after the last rank.
+END_OF_TEXT = "<|endoftext|>"
+#: Unicode's white space, in runs too long for the pattern above.
+LONG = 10_000
+LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{%d,}" % LONG)
+
 _encoders: dict[int, WordIds] = {}
 
 
@@ -84,8 +105,8 @@ def _encoder(ranks: bytes) -> WordIds:
         import tiktoken
         vocabulary = {b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
         _encoders.clear()
-        _encoders[key] = WordIds(tiktoken.Encoding(
-            "corpus", pat_str=SPLIT, mergeable_ranks=vocabulary, special_tokens={}).encode_ordinary)
+        encoding = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=vocabulary, special_tokens={})
+        _encoders[key] = WordIds(encoding.encode_ordinary, encoding._encode_single_piece, len(vocabulary))
     return _encoders[key]
 
 
@@ -144,16 +165,14 @@ def _patterns(present: np.ndarray, size: int) -> np.ndarray:
 def _fit(patterns: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """Non-negative repeat counts whose lengths come closest to the histogram (active set)."""
     n, size = len(patterns), len(wanted)
-    counts = np.zeros((size, n))
-    for column in patterns.T:
-        np.add.at(counts, (column, np.arange(n)), 1.0)
-    counts[0] = 0
-    x, active = np.zeros(n), np.zeros(n, bool)
+    x, active, present = np.zeros(n), np.zeros(n, bool), wanted[1:] > 0
     for _ in range(3 * size):
-        pull = counts.T @ (wanted - counts @ x)
+        left = wanted - np.bincount(patterns[active].ravel(), np.repeat(x[active], 3), size)
+        left[0] = 0
+        pull = left[patterns].sum(1)
         pull[active] = 0
-        best = np.argsort(-pull)[:16]
-        best = best[pull[best] > 1e-6 * max(1.0, wanted.max())]
+        best = np.argsort(-pull)[:32]
+        best = best[pull[best] > max(1.0, 1e-3 * wanted.max())]     # counts are rounded in the end
         if not len(best):
             break
         # Patterns without a common length enter together.
@@ -164,10 +183,12 @@ def _fit(patterns: np.ndarray, wanted: np.ndarray) -> np.ndarray:
                 active[k] = True
                 taken |= lengths
         while active.any():
-            columns = counts[:, active]
+            columns = np.zeros((size, int(active.sum())))
+            np.add.at(columns, (patterns[active], np.arange(columns.shape[1])[:, None]), 1.0)
+            columns = columns[1:][present]
             gram = columns.T @ columns
             gram[np.diag_indices_from(gram)] += 1e-6
-            solved = np.linalg.solve(gram, columns.T @ wanted)
+            solved = np.linalg.solve(gram, columns.T @ wanted[1:][present])
             if (solved > 0).all():
                 x[:] = 0
                 x[active] = solved
@@ -222,12 +243,11 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     Rows are numbered within (length, salt) groups of bounded size, so pieces of
     one very common length are numbered by many tasks.
     """
-    sized = pieces.withColumn("steps", F.ceil(F.col("length") / STEP).cast("int"))
-    counted = sized.groupBy("steps").count().collect()   # at most capacity / STEP rows
-    size = capacity // STEP
-    histogram = np.zeros(size + 1, np.int64)
-    for row in counted:
-        histogram[row["steps"]] = row["count"]
+    rounded = F.least(F.ceil(F.col("length") / STEP) * STEP, F.lit(capacity))
+    sized = pieces.withColumn("planned", F.when(F.col("length") <= EXACT, F.col("length")).otherwise(rounded).cast("int"))
+    histogram = np.zeros(capacity + 1, np.int64)
+    for row in sized.groupBy("planned").count().collect():
+        histogram[row["planned"]] = row["count"]
     ranges, sequence, used = [], 0, defaultdict(int)
     for n, contents in plan_sequences(histogram):
         for length, times in contents:
@@ -239,22 +259,22 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
 
     salts = max(64, int(histogram.max()) // RANKED_ROWS)
     salted = sized.withColumn("salt", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(salts)))
-    before = Window.partitionBy("steps").orderBy("salt").rowsBetween(Window.unboundedPreceding, -1)
-    firsts = salted.groupBy("steps", "salt").count().select(
-        "steps", "salt", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("first"))
+    before = Window.partitionBy("planned").orderBy("salt").rowsBetween(Window.unboundedPreceding, -1)
+    firsts = salted.groupBy("planned", "salt").count().select(
+        "planned", "salt", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("first"))
     ranked = salted.withColumn("nth", F.row_number().over(
-        Window.partitionBy("steps", "salt").orderBy("doc_id", "piece", "ids_crc32"))
-    ).join(firsts, ["steps", "salt"]).withColumn("rank", F.col("first") + F.col("nth") - 1)
+        Window.partitionBy("planned", "salt").orderBy("doc_id", "piece", "ids_crc32"))
+    ).join(firsts, ["planned", "salt"]).withColumn("rank", F.col("first") + F.col("nth") - 1)
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            steps, rank = (batch.column(k).to_numpy().astype(np.int64) for k in (0, 1))
-            _, first, times, base = table[np.searchsorted(keys, (steps << 44) + rank, "right") - 1].T
+            planned, rank = (batch.column(k).to_numpy().astype(np.int64) for k in (0, 1))
+            _, first, times, base = table[np.searchsorted(keys, (planned << 44) + rank, "right") - 1].T
             yield pa.record_batch([*batch.columns[2:], pa.array(base + (rank - first) // times)],
                                   names=[*batch.schema.names[2:], "sequence_id"])
 
     fields = "doc_id long, piece int, start long, length long, ids_crc32 long"
-    placed = ranked.select("steps", "rank", "doc_id", "piece", "start", "length", "ids_crc32") \
+    placed = ranked.select("planned", "rank", "doc_id", "piece", "start", "length", "ids_crc32") \
         .mapInArrow(look_up, fields + ", sequence_id long")
     inside = Window.partitionBy("sequence_id").orderBy(
         F.desc("length"), "doc_id", "piece", "start").rowsBetween(Window.unboundedPreceding, -1)

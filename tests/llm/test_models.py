@@ -79,13 +79,32 @@ def test_components_of_chains_and_stars(spark):
 def test_word_by_word_ids_equal_the_tokenizer(text):
     from tokenizers import Tokenizer
     plain = Tokenizer.from_file(os.path.join(TOKENIZERS, "byte_bpe_50k.json"))
-    plain.encode_special_tokens = True
     with open(os.path.join(TOKENIZERS, "byte_bpe_50k.tiktoken"), "rb") as file:
         encoder = packing._encoder(file.read())
     assert np.frombuffer(encoder.document(text), "<u4").tolist() == plain.encode(
         text, add_special_tokens=False).ids
 
 
+def test_white_space_of_any_length_is_tokenised():
+    with open(os.path.join(TOKENIZERS, "byte_bpe_50k.tiktoken"), "rb") as file:
+        encoder = packing._encoder(file.read())
+    assert len(encoder.document(" " * 2_000_000)) > len(encoder.document("word" + "\n" * 2_000_000 + "word")) > 0
+
+
+@pytest.mark.parametrize("lengths, sequences", [
+    ({1: 10_000}, 5), ({5: 100_000}, 245), ({2048: 7}, 7), ({1500: 10, 548: 10}, 10), ({1025: 6, 3: 1}, 6), ({}, 0)])
+def test_plans_take_as_few_sequences_as_they_can(lengths, sequences):
+    histogram = np.zeros(2049, np.int64)
+    for length, n in lengths.items():
+        histogram[length] = n
+    plan, held = packing.plan_sequences(histogram), np.zeros(2049, np.int64)
+    for n, contents in plan:
+        assert sum(length * times for length, times in contents) <= 2048
+        for length, times in contents:
+            held[length] += n * times
+    assert (held == histogram).all() and sum(n for n, _ in plan) == sequences
+
+
 def test_packing_is_whole_gapless_and_tight(spark):
     rng = random.Random(5)
     rows = [(i, _prose(rng, rng.randint(0, 60))) for i in range(300)] + [(300, None), (301, _prose(rng, 900))]

@@ -10,7 +10,13 @@ together if they lie along one alignment of item and document, in which edits
 may shift words by about a quarter of the item. Where they cover enough of an
 item, the placeholders are compared: a copied question maps each of the item's
 numbers and names to one value of the document (itself, or its replacement),
-chance matches of templates do not.
+chance matches of templates do not. Short sentences of one form are common, so changed
+values count only beside eight or more shared literal words; a shorter item must be
+there in full.
+
+Openings that many items share would pair them with every document that has one too. So
+documents are first joined on an item's rarer windows: all but the commonest ones, which
+by themselves can't cover enough of it.
 
 Defined results: null and empty texts, and benchmark items shorter than a
 window, match nothing; items with the same template, or even the same text, are
@@ -28,6 +34,7 @@ from panelcast.llm.tables import small
 from panelcast.workspace import checkpointed
 
 WINDOW = 5
+LITERAL_WORDS = 8
 
 # Units of measure that count as a slot when they follow a number.
 UNITS = ("mm|cm|dm|m|km|mg|g|kg|t|ml|cl|l|s|sec|min|h|hours?|minutes?|seconds?|days?|weeks?|"
@@ -109,11 +116,27 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", te
             F.when(_runs_of_slots(t), windows(words(F.lower(bare)), WINDOW))
             .otherwise(F.array().cast("array<bigint>"))))
 
+    # Of each template, the commonest windows are left out as long as they cover too little of it.
+    common = keys.groupBy("key").agg(F.count_distinct("template").alias("n"))
+    ordered = keys.join(common, "key").groupBy("template", "n_words").agg(
+        F.array_sort(F.collect_set(F.struct((-F.col("n")).alias("n"), "item_at", "key"))).alias("w"))
+    telling = checkpointed(ordered.select("template", F.explode(F.filter("w", lambda x, i: covered(F.array_distinct(
+        F.slice(F.transform("w", lambda y: y["item_at"]), F.lit(1), i + 1)), WINDOW) >= coverage * F.col("n_words"))
+    ).alias("x")).select("template", "x.key").distinct())
+
+    def hashed(rows: DataFrame) -> DataFrame:
+        """(doc_id, at, key): every window of every form."""
+        return rows.select("doc_id", F.explode(bind(_bare(F.col("body")), forms)).alias("w")).select(
+            "doc_id", F.posexplode("w").alias("at", "key"))
+
+    bodies = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("body"))
+    pairs = checkpointed(hashed(bodies).join(small(telling), "key").select("doc_id", "template").distinct())
+    # Only documents that hold a telling window are read again.
+    likely = checkpointed(bodies.join(small(pairs.select("doc_id").distinct()), "doc_id", "left_semi"))
+
     drift = F.greatest(F.floor(F.col("n_words") / 4), F.lit(1))
     band = F.floor(F.col("shift") / drift)
-    by_shift = (docs.select(F.col(doc_id).alias("doc_id"), F.explode(bind(_bare(F.col(text)), forms)).alias("w"))
-                .select("doc_id", F.posexplode("w").alias("at", "key"))
-                .join(small(keys), "key")
+    by_shift = (hashed(likely).join(pairs.join(keys, "template"), ["doc_id", "key"])
                 .groupBy("doc_id", "template", "n_words", (F.col("at") - F.col("item_at")).alias("shift"))
                 .agg(F.collect_set("item_at").alias("starts")))
     # Overlapping bands of shifts: any two shifts that differ by less than the drift share one.
@@ -129,24 +152,31 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", te
         .withColumn("coverage", share).filter(F.col("coverage") >= coverage)
         .select("doc_id", "template", "coverage", "aligned").distinct())
 
-    # Only documents with a match are read a second time, for their slot values.
-    matched = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("body")).join(
-        small(found.select("doc_id").distinct()), "doc_id", "left_semi").select(
+    matched = likely.join(small(found.select("doc_id").distinct()), "doc_id", "left_semi").select(
         "doc_id", words(F.lower(_bare(F.col("body")))).alias("raw"))
     places = F.array_distinct(F.flatten(F.transform("aligned", lambda a: F.transform(
         F.sequence(F.lit(0), F.lit(WINDOW - 1)),
         lambda k: F.struct((a["item_at"] + k).alias("i"), a["shift"].alias("shift"))))))
-    slots = F.filter(
+    matches = F.filter(
         F.transform(places, lambda p: F.struct(
             F.get("item_raw", p["i"]).alias("asked"), F.get("raw", p["i"] + p["shift"]).alias("given"),
-            F.get("item_words", p["i"]).rlike("[N0U]").alias("slot"))),
-        lambda s: s["slot"] & s["given"].isNotNull())
-    value_pairs = F.array_distinct(F.transform(slots, lambda s: F.struct(s["asked"], s["given"])))
-    checked = found.join(items, "template").join(matched, "doc_id").select(
-        "doc_id", "item_id", "coverage", bind(value_pairs, lambda v: F.struct(
+            F.get("item_words", p["i"]).rlike("[N0U]").alias("slot"), p["i"].alias("i"))),
+        lambda m: m["given"].isNotNull())
+
+    def compared(m: Column) -> Column:
+        slots = F.array_distinct(F.transform(
+            F.filter(m, lambda s: s["slot"]), lambda s: F.struct(s["asked"], s["given"])))
+        literal = F.filter(m, lambda s: ~s["slot"] & (s["asked"] == s["given"]))
+        equal = F.filter(m, lambda s: s["asked"] == s["given"])
+        return bind(slots, lambda v: F.struct(
             F.size(F.array_distinct(F.transform(v, lambda s: s["asked"]))).alias("values"),
-            F.size(v).alias("pairs"),
-            F.size(F.filter(v, lambda s: s["asked"] != s["given"])).alias("changed"))).alias("s"))
+            F.size(v).alias("pairs"), F.size(F.filter(v, lambda s: s["asked"] != s["given"])).alias("changed"),
+            F.size(F.array_distinct(F.transform(literal, lambda s: s["i"]))).alias("literal"),
+            F.size(F.array_distinct(F.transform(equal, lambda s: s["i"]))).alias("equal")))
+
+    checked = found.join(items, "template").join(matched, "doc_id").select(
+        "doc_id", "item_id", "coverage", F.size("item_raw").alias("n"), bind(matches, compared).alias("s")).filter(
+        (F.col("s.literal") >= LITERAL_WORDS) | (F.col("s.equal") == F.col("n")))
     return checked.filter(F.col("s.values") >= consistency * F.col("s.pairs")).groupBy(
         "doc_id", "item_id").agg(
         F.max("coverage").alias("coverage"), F.max("s.values").alias("slots"),

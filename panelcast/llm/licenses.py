@@ -41,8 +41,9 @@ NAMES = {
     "CC-BY-ND-4.0": ("CC BY-ND 4.0",
                      "Creative Commons Attribution-NoDerivatives 4.0 International License"),
 }
-# The usual one-line notices around a name.
-NOTICES = ("{}", "Licensed under {}", "Released under {}", "Distributed under {}",
+# The usual one-line notices around a name. A name alone is a notice if it can't mean
+# anything else: it has a version, or says that it is a licence.
+NOTICES = ("License: {}", "Licensed under {}", "Released under {}", "Distributed under {}",
            "This work is licensed under {}", "This file is licensed under {}",
            "This project is licensed under {}", "SPDX-License-Identifier: {}")
 # Fixed notices without a licence name.
@@ -80,7 +81,8 @@ def _editions(text: str) -> list[str]:
 def known_notices(spark: SparkSession) -> DataFrame:
     """(license_id, text) of the common notices and of the licence texts in ``license_texts``."""
     rows = [(key, notice.format(name)) for key, names in NAMES.items()
-            for name in (*names, key) for notice in NOTICES]
+            for name in (*names, key)
+            for notice in (*NOTICES, *["{}"] * bool(re.search("[0-9]|licen[cs]e", name.lower())))]
     for file in files("panelcast.llm").joinpath("license_texts").iterdir():
         rows += [(file.name.removesuffix(".txt"), x) for x in _editions(file.read_text("utf-8"))]
     return spark.createDataFrame(rows + [("all-rights-reserved", x) for x in RESERVED],

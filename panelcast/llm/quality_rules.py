@@ -6,7 +6,8 @@ inside the scan stage without a shuffle or a user function.
 Defined results: a null or empty text has no words and is rejected; repeated
 rows are judged alike; an empty table gives an empty result; further columns
 of the input, whatever their names, pass through untouched. Texts in a language
-without a list of stop words have no share of them, and aren't judged by it.
+without a list of stop words have no share of them, and aren't judged by it. Where most
+letters belong to scripts without spaces, each counts as a word for lengths and ratios.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from pyspark.sql import functions as F
 from panelcast.llm.arrays import bind, covered, windows, words
 
 REPEAT_WINDOW = 8
+# Thai, Lao, Burmese, Khmer, Japanese and Chinese letters.
+UNSPACED = "\u0e01-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff"
 
 # Common function words by language. Texts of unknown language are compared with all.
 STOP_WORDS = {
@@ -62,7 +65,7 @@ class Rule:
 
 
 RULES = (
-    Rule("n_words", at_least=20),
+    Rule("n_units", at_least=20),
     Rule("repeat_share", at_most=0.30),
     Rule("mean_word_chars", at_least=2, at_most=15),
     Rule("symbols_per_word", at_most=0.25),
@@ -86,6 +89,15 @@ def _repeated_words(tokens: Column) -> Column:
     return bind(windows(tokens, REPEAT_WINDOW), count)
 
 
+def _unspaced(body: Column) -> Column:
+    """How many letters of scripts without spaces the text has, if they outnumber the others."""
+    def count(b: Column) -> Column:
+        letters = F.length(F.regexp_replace(b, rf"[^{UNSPACED}]+", ""))
+        return F.when(2 * letters > F.length(F.regexp_replace(b, r"\P{L}+", "")), letters)
+
+    return F.when(body.rlike(f"[{UNSPACED}]"), bind(body, count)).cast("long")
+
+
 def _has_stop_words(docs: DataFrame, lang: str) -> Column:
     """Whether a list fits the text's language; true where the language isn't known."""
     if dict(docs.dtypes).get(lang) != "string":
@@ -114,16 +126,17 @@ def measure(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFram
         ).alias("lines"),
         _repeated_words(F.col("w")).alias("n_repeat_words"),
         F.size(F.filter("w", lambda x: x.isin(stop))).alias("n_stop_words"), "listed",
-    )
+        _unspaced(F.col("body")).alias("unspaced"),
+    ).withColumn("n_units", F.coalesce("unspaced", "n_words"))
     share = lambda a, b: F.coalesce(F.try_divide(F.col(a), F.col(b)), F.lit(0.0))
     return counts.select(
-        "row", "n_words", "word_chars", "n_symbols",
+        "row", "n_words", "n_units", "word_chars", "n_symbols",
         F.col("lines.dup").cast("long").alias("n_dup_lines"), "n_repeat_words",
         share("n_repeat_words", "n_words").alias("repeat_share"),
-        share("word_chars", "n_words").alias("mean_word_chars"),
-        share("n_symbols", "n_words").alias("symbols_per_word"),
+        F.when(F.col("unspaced").isNull(), share("word_chars", "n_words")).alias("mean_word_chars"),
+        share("n_symbols", "n_units").alias("symbols_per_word"),
         share("lines.dup", "lines.n").alias("dup_line_share"),
-        F.when(F.col("listed"), share("n_stop_words", "n_words")).alias("stop_word_share"),
+        F.when(F.col("listed") & F.col("unspaced").isNull(), share("n_stop_words", "n_words")).alias("stop_word_share"),
     )
 
 

@@ -94,7 +94,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents")
     labels = _table(spark, folder, "labels").filter(_fold(5) != 0).select(
         "doc_id", F.col("toxic").alias("label"))
-    index = toxicity.fit(docs.select("doc_id", "text").join(labels, "doc_id"))
+    index = toxicity.fit(docs, labels)
     return toxicity.score(docs, index).select(
         "doc_id", (_fold(5) == 0).alias("held_out"), "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"), "evidence")

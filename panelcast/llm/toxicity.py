@@ -173,13 +173,14 @@ def _triples(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.
         yield at, *_terms(words)
 
 
-def fit(labelled: DataFrame, examples: int = EXAMPLES) -> Index | None:
-    """The index of up to ``examples`` rows of each label, from rows (doc_id, text, label).
+def fit(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -> Index | None:
+    """The index of up to about ``examples`` documents of each label.
 
-    The sample's terms are all that reaches the driver.
+    ``docs`` has doc_id and text, ``labels`` has doc_id and label. Labels are sampled before
+    texts are looked up, so no text is shuffled; the sample's terms are all that reaches the driver.
     """
-    ship_package(labelled.sparkSession)
-    known = labelled.filter("label in (0, 1)").select("doc_id", "text", F.col("label").cast("int"))
+    ship_package(docs.sparkSession)
+    known = labels.filter("label in (0, 1)").select("doc_id", F.col("label").cast("int"))
     counts = dict(known.groupBy("label").count().collect())
     if not counts:
         return None
@@ -196,7 +197,8 @@ def fit(labelled: DataFrame, examples: int = EXAMPLES) -> Index | None:
                     pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(times))],
                     names=["doc_id", "label", "terms", "times"])
 
-    sample = bounded_sample_of_each(known, examples, "label", "doc_id").select("doc_id", "label", "text").mapInArrow(
+    picked = F.broadcast(bounded_sample_of_each(known, examples, "label", "doc_id"))
+    sample = docs.select("doc_id", "text").join(picked, "doc_id").select("doc_id", "label", "text").mapInArrow(
         read, "doc_id long, label int, terms array<long>, times array<long>").toArrow().combine_chunks().sort_by("doc_id")
     ids, labels = sample["doc_id"].to_numpy(), sample["label"].to_numpy()
     if not len(ids):

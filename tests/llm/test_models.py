@@ -171,13 +171,13 @@ def test_toxic_examples_are_found_exactly(spark):
             for i in range(400)] + [(400, None), (401, ""), (402, "?!"), (403, _prose(rng, 60_000)), (3, "ka zut")]
     docs = _docs(spark, rows)
     labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(300)] + [(300, None)], "doc_id long, label int")
-    index = toxicity.fit(docs.filter("text != 'ka zut'").join(labels, "doc_id"))
+    index = toxicity.fit(docs.filter("text != 'ka zut'"), labels)
     scored = toxicity.score(docs, index).collect()
     scores = {r.doc_id: r.score for r in scored}
     assert len(scored) == len(rows) and all((scores[i] >= 0.5) == (i % 4 == 0) for i in range(300, 400))
     assert scores[400] == scores[401] == scores[402] == index.prior == 0.25 and 0 <= scores[403] <= 1
     assert toxicity.score(docs.limit(0), index).isEmpty()
-    none = toxicity.fit(docs.join(labels.limit(0), "doc_id"))
+    none = toxicity.fit(docs, labels.limit(0))
     assert {r.score for r in toxicity.score(docs, none).collect()} == {0.0}
 
 

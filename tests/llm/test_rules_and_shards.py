@@ -83,6 +83,16 @@ def test_written_shards_hold_every_row_once(spark, tmp_path):
     assert sorted(r.text for r in back.collect()) == sorted(f"text {i}" for i in range(100))
 
 
+def test_sharded_documents_keep_their_texts_and_columns(spark, tmp_path):
+    docs = _docs(spark, ODD * 3)
+    placed = sharding.shard_documents(docs, shards=4, bucket_rows=10)
+    assert placed.columns == [*docs.columns, "shard", "slot"]
+    assert sorted(map(str, placed.drop("shard", "slot").collect())) == sorted(map(str, docs.collect()))
+    sharding.write_shards(docs, str(tmp_path / "out"), shards=4)
+    back = spark.read.parquet(str(tmp_path / "out")).select(docs.columns)
+    assert sorted(map(str, back.collect())) == sorted(map(str, docs.collect()))
+
+
 QUESTION = "Anna has 12 apples and gives 5 apples to Boris while Clara eats 3 of them today"
 
 

@@ -141,25 +141,18 @@ class CompiledTrees:
             return phi, pred
         if L * (2 ** D) * D > TABLE_CELLS:
             return self._edge_sums().contributions(X, n_inputs), self.predict(X)
-        pad = self.path_feat < 0
-        feat = np.where(pad, 0, self.path_feat)
-        onehot = np.zeros((L * D, n_inputs), dtype=np.float64)
-        flat = self.path_feat.reshape(-1)
-        keep = flat >= 0
-        onehot[np.nonzero(keep)[0], flat[keep]] = 1.0
-        table = self._pattern_table()
-        leaves = np.arange(L)
-        weights = (1 << np.arange(D)).astype(np.int64)
-        block = max(1, SHAP_CELLS // max(1, L * D))
+        feature, low, high, slots, per_input = self._pattern_plan(n_inputs)
+        full = (1 << D) - 1
+        block = max(1, SHAP_CELLS // L)
         for s in range(0, n, block):
-            xb = X[s:s + block]
-            b = xb.shape[0]
-            xv = xb[:, feat]                                   # (b, L, D)
-            o = ((xv > self.path_lo) & (xv <= self.path_hi)) | pad
-            code = o.astype(np.int64) @ weights                 # (b, L)
-            pred[s:s + b] = (code == (1 << D) - 1).astype(np.float64) @ self.leaf_value
-            terms = table[leaves[None, :], code]                # (b, L, D)
-            phi[s:s + b] = terms.reshape(b, L * D) @ onehot
+            x = X[s:s + block].T[feature]                      # (conditions, b)
+            met = ((x > low) & (x <= high) | (feature < 0)[:, None]).astype(np.min_scalar_type(full))
+            code = met[slots[:, 0]]                            # (L, b)
+            for d in range(1, D):
+                code |= met[slots[:, d]] << d
+            pred[s:s + block] = self.leaf_value @ (code == full)
+            for i, (leaves, starts, table) in per_input.items():
+                phi[s:s + block, i] = table.take(starts + code[leaves]).sum(0)
         return phi, pred
 
     def _edge_sums(self) -> EdgeSums:
@@ -188,11 +181,29 @@ class CompiledTrees:
         integral = (before * after) @ wq                            # (..., L, D)
         return self.leaf_value[:, None] * (o - z) * integral
 
+    def _pattern_plan(self, n_inputs: int) -> tuple:
+        """What doesn't depend on a row: conditions, each path's conditions, each input's terms.
+
+        Leaves share most of their conditions, so each distinct one is tried once for a row. An
+        input's terms lie together, so a block of rows reads one leaf's patterns at a time.
+        """
+        cached = getattr(self, "_plan", None)
+        if cached is None:
+            L, D = self.path_feat.shape
+            conditions, slots = np.unique(np.stack([self.path_feat, self.path_lo, self.path_hi], -1).reshape(-1, 3),
+                                          axis=0, return_inverse=True)
+            table, per_input = self._pattern_table(), {}
+            for i in range(n_inputs):
+                leaves, places = np.nonzero(self.path_feat == i)
+                if len(leaves):
+                    starts = np.arange(len(leaves))[:, None] << D
+                    per_input[i] = leaves, starts, table[leaves, :, places].ravel()
+            cached = self._plan = (conditions[:, 0].astype(np.int64), conditions[:, 1:2], conditions[:, 2:],
+                                   slots.reshape(L, D), per_input)
+        return cached
+
     def _pattern_table(self) -> np.ndarray:
         """(L, 2^D, D) Shapley terms for every pattern of met path conditions."""
-        cached = getattr(self, "_table", None)
-        if cached is not None:
-            return cached
         L, D = self.path_feat.shape
         codes = np.arange(2 ** D)
         bits = ((codes[:, None] >> np.arange(D)) & 1).astype(np.float64)   # (C, D)
@@ -200,7 +211,6 @@ class CompiledTrees:
         for c in codes:
             o = np.broadcast_to(bits[c], (L, D))
             table[:, c, :] = self._quadrature_terms(o)
-        self._table = table
         return table
 
 

@@ -201,3 +201,16 @@ def test_undefined_parts_give_null_results_not_failures(spark):
     assert trees.compile_trees(no_child, names, "m").undefined_parts == 1
     no_root = FIXTURE_NODES[FIXTURE_NODES.node_id != 0]
     assert np.isnan(trees.compile_trees(no_root, names, "m").predict(X)).all()
+
+
+def test_conditions_shared_by_leaves_are_tried_once():
+    rows = [("a", 0.0, 1, 2), ("b", 1.0, 3, 4), ("b", 2.0, 5, 6)] + [(None, None, None, None)] * 4
+    nodes = pd.DataFrame(rows, columns=["feature", "threshold", "left_child", "right_child"], dtype=object)
+    nodes = nodes.assign(model_name="m", tree_id=0, node_id=range(7), tree_weight=1.0,
+                         cover=[8.0, 5.0, 3.0, 2.0, 3.0, 1.0, 2.0], value=[None, None, None, 1.0, 2.0, 4.0, 8.0])
+    model = trees.compile_trees(nodes, ["a", "b"], "m")
+    conditions, *_, slots, per_input = model._pattern_plan(2)
+    assert len(conditions) == 6 and slots.shape == (4, 2) and set(per_input) == {0, 1}
+    phi, predicted = model.shapley(np.array([[0.0, 1.0], [1.0, 3.0], [np.nan, 0.0]]), 2)
+    assert predicted.tolist() == [1.0, 8.0, 0.0]
+    np.testing.assert_allclose(phi[:2].sum(1) + model.base_value, predicted[:2])

@@ -7,9 +7,11 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from panelcast.plans.features import write_matrix
 from panelcast.schema import SchemaError
 from panelcast.sources.schedules import ingest_schedules, load_schedules
 from panelcast.sources.stats import ingest_stats, load_stats
+from panelcast.streaming.landing import land_stats_stream
 
 
 def test_stats_ingest_keeps_rows_and_reruns_replace(spark, data_root):
@@ -55,3 +57,26 @@ def test_schedules_ingest_keeps_duplicates_and_order(spark, data_root):
     clean = load_schedules(spark, table, landed=True)
     lines = [r[0] for r in clean.select("total_line").collect()]
     assert not any(isinstance(v, float) and math.isnan(v) for v in lines)
+
+
+def _write_plans(spark, do):
+    """The physical plans of the statements that write files while ``do`` runs."""
+    store, bus = spark._jsparkSession.sharedState().statusStore(), spark._jsc.sc().listenerBus()
+    bus.waitUntilEmpty()
+    before = store.executionsCount()
+    do()
+    bus.waitUntilEmpty()
+    new = store.executionsList(before, 100)
+    plans = [new.apply(i).physicalPlanDescription() for i in range(new.size())]
+    return [p for p in plans if "WriteFiles" in p]
+
+
+def test_season_partitions_are_written_without_sorting(spark, data_root):
+    src = os.path.join(data_root, "sf0.001", "weekly_stats.parquet")
+    folder = tempfile.mkdtemp(prefix="run-")
+    plans = _write_plans(spark, lambda: ingest_stats(spark, src, f"{folder}/stats"))
+    plans += _write_plans(spark, lambda: write_matrix(spark.read.parquet(src), f"{folder}/matrix"))
+    assert len(plans) == 2 and not any("Sort" in p for p in plans)
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", "0") == "0"
+    streamed = land_stats_stream(spark, src, f"{folder}/stream", f"{folder}/checkpoint")
+    assert streamed.count() == spark.read.parquet(f"{folder}/stats").count()

@@ -63,6 +63,21 @@ def test_waterfall_steps_chain_to_the_prediction(spark):
         assert list(shown.phi.abs()) == sorted(shown.phi.abs())
 
 
+def test_waterfall_steps_are_shuffled_once(spark):
+    rows = [(key, f"f{i:02}", float(i), (-1) ** i * (i // 2 + key) / 8, 5.0) for key in (1, 2) for i in range(16)]
+    long = spark.createDataFrame(rows, "request_id long, feature string, value double, phi double, base_value double")
+    steps = attr.waterfall_steps(long)
+    assert steps._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    for key in (1, 2):
+        inputs = sorted((r for r in rows if r[0] == key), key=lambda r: (-abs(r[3]), r[1]))
+        want = [("7 other features", None, sum(r[3] for r in inputs[9:])), *(r[1:4] for r in reversed(inputs[:9]))]
+        found = steps.where(f"request_id = {key}").orderBy("step").collect()
+        at = 5.0
+        for step, (r, (label, value, phi)) in enumerate(zip(found, want, strict=True), 1):
+            assert tuple(r) == (key, step, label, value, phi, at, at + phi)
+            at += phi
+
+
 def test_selectors(spark):
     stats, games = golden_tables(spark)
     matrix = feat.build_features(stats, games)

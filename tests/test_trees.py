@@ -214,3 +214,15 @@ def test_conditions_shared_by_leaves_are_tried_once():
     phi, predicted = model.shapley(np.array([[0.0, 1.0], [1.0, 3.0], [np.nan, 0.0]]), 2)
     assert predicted.tolist() == [1.0, 8.0, 0.0]
     np.testing.assert_allclose(phi[:2].sum(1) + model.base_value, predicted[:2])
+
+
+def test_neighbouring_leaves_are_read_together():
+    level = [int(np.log2(node + 1)) for node in range(63)]
+    splits = [("r", 0, n, f"x{level[n]}", n / 31, 2 * n + 1, 2 * n + 2, 2.0 ** (5 - level[n]), None, 1.0) for n in range(31)]
+    leaves = [("r", 0, n, None, None, None, None, 1.0, float(n % 7), 1.0) for n in range(31, 63)]
+    nodes, names = pd.DataFrame(splits + leaves, columns=FIXTURE_NODES.columns), [f"x{i}" for i in range(5)]
+    model, x = trees.compile_trees(nodes, names, "r"), np.random.default_rng(9).random((20, 5))
+    phi, predicted = model.shapley(x, 5)
+    assert len(model._group_plan(5)[3]) == 8      # for 32 leaves
+    np.testing.assert_allclose(predicted, model.predict(x))
+    np.testing.assert_allclose(phi[0], brute_force(nodes, x[0], names)[0], atol=1e-9)
